@@ -419,3 +419,133 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     cal = calendar_columns(days, "day")
     return cal.select("day", "month_start", "week_start_sunday", "week_start_monday", "year_month",
                       "quarter", "weekday", "day_name", "is_workday")
+
+
+# --------------------------------------------------------------------------- scenarios and forecasts
+
+def scenario_inputs_of(hist: DataFrame, start="2025-01-01", h: int = 12, uplift: float = 1.05) -> DataFrame:
+    """Future price and discount per series and month under two scenarios.
+
+    'Forecast 1': mean price (rounded up to the next 100) and mean discount (0 dp)
+    over the series' months in [m-12, m-1], else over all its history.
+    'Forecast 2': max price x ``uplift`` rounded up to 100 and the overall mean
+    discount, the same for every month. The look-back is an equi-join on the
+    series plus a month-range condition, so each future month meets at most
+    12 history rows.
+    """
+    start = _date(start)
+    p = hist.select("serie", "mes", F.col("precio_promedio").alias("P"), F.col("desc_porcentaje").alias("D"))
+    overall = p.groupBy("serie").agg(F.avg("P").alias("_allP"), F.avg("D").alias("_allD"), F.max("P").alias("_maxP"))
+    future = overall.select("serie", F.explode(F.sequence(F.lit(start), F.add_months(F.lit(start), h - 1),
+                                                          F.expr("interval 1 month"))).alias("m"))
+    look = (future.join(p.withColumnRenamed("serie", "_s"),
+                        (F.col("serie") == F.col("_s")) & (F.col("mes") >= F.add_months("m", -12))
+                        & (F.col("mes") <= F.add_months("m", -1)), "left")
+            .groupBy("serie", "m").agg(F.count("mes").alias("_n"), F.avg("P").alias("_wP"), F.avg("D").alias("_wD")))
+    x = look.join(overall, "serie")
+    use_all = F.col("_n") == 0
+    f1 = x.select("serie", F.col("m").alias("mes"), F.lit("Forecast 1").alias("origen"),
+                  (F.ceil(F.when(use_all, F.col("_allP")).otherwise(F.col("_wP")) / 100) * 100).cast("double")
+                  .alias("avg_precio_lista"),
+                  F.round(F.when(use_all, F.col("_allD")).otherwise(F.col("_wD")), 0).cast("double")
+                  .alias("avg_desc_porcentaje"))
+    f2 = x.select("serie", F.col("m").alias("mes"), F.lit("Forecast 2").alias("origen"),
+                  (F.ceil(F.col("_maxP") * F.lit(uplift) / 100) * 100).cast("double").alias("avg_precio_lista"),
+                  F.round(F.col("_allD"), 0).cast("double").alias("avg_desc_porcentaje"))
+    return f1.unionByName(f2)
+
+
+def sales_scenario_inputs(spark: SparkSession, root: str, start="2025-01-01") -> DataFrame:
+    return scenario_inputs_of(monthly_sales(spark, root), start)
+
+
+def volume_forecast_of(hist: DataFrame, scenarios: DataFrame, min_months: int = 12) -> DataFrame:
+    """Per series: trend + yearly seasonality + price/discount regressors, one fit per scenario.
+
+    Groups are one series' monthly history cogrouped with its 24 future input
+    rows, so every Python task sees a single short series.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from ledgerline.operators import timeseries as ts
+
+    h_in = hist.select("serie", "mes", F.col("m3_vendidos").alias("y"), F.col("precio_promedio").alias("price"),
+                       F.col("desc_porcentaje").alias("disc"))
+    schema = ("serie string, mes date, origen string, m3 double, lower double, upper double, "
+              "status string")
+
+    def fit(hpdf: pd.DataFrame, fpdf: pd.DataFrame) -> pd.DataFrame:
+        if hpdf.empty:
+            return pd.DataFrame(columns=schema_cols)
+        hpdf = hpdf.sort_values("mes")
+        serie = hpdf["serie"].iloc[0]
+        y = hpdf["y"].to_numpy(dtype=float)
+        regs = hpdf[["price", "disc"]].to_numpy(dtype=float)
+        regs = np.where(np.isnan(regs), np.nanmean(regs, axis=0) if np.isfinite(np.nanmean(regs)) else 0.0, regs)
+        regs = np.nan_to_num(regs)
+        months = pd.to_datetime(hpdf["mes"]).dt.month.to_numpy()
+        if len(y) < min_months or fpdf.empty:
+            return pd.DataFrame({"serie": [serie], "mes": [None], "origen": [None], "m3": [None], "lower": [None],
+                                 "upper": [None], "status": ["insufficient"]})
+        out = []
+        for origen, part in fpdf.sort_values("mes").groupby("origen"):
+            fm = pd.to_datetime(part["mes"]).dt.month.to_numpy()
+            fr = np.nan_to_num(part[["avg_precio_lista", "avg_desc_porcentaje"]].to_numpy(dtype=float))
+            try:
+                res = ts.fit_trend_seasonal(y, months, regs, fm, fr)
+                fc = np.maximum(res["forecast"], 0.0)
+                lo = np.minimum(np.maximum(res["lower"], 0.0), fc)
+                hi = np.maximum(res["upper"], fc)
+                status = "ok"
+            except Exception:
+                fc = lo = hi = np.full(len(part), np.nan)
+                status = "failed"
+            out.append(pd.DataFrame({"serie": serie, "mes": part["mes"].to_numpy(), "origen": origen, "m3": fc,
+                                     "lower": lo, "upper": hi, "status": status}))
+        return pd.concat(out, ignore_index=True)
+
+    schema_cols = [c.split()[0] for c in schema.split(", ")]
+    fut = scenarios.select(F.col("serie").alias("_fserie"), "mes", "origen", "avg_precio_lista",
+                           "avg_desc_porcentaje")
+    fc = h_in.groupBy("serie").cogroup(fut.groupBy("_fserie")).applyInPandas(fit, schema)
+    insufficient = fc.filter(F.col("status") == "insufficient")
+    fc = fc.filter(F.col("mes").isNotNull())
+    history = h_in.select("serie", "mes", F.lit("Historico").alias("origen"), F.col("y").alias("m3"),
+                          F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+                          F.lit("history").alias("status"))
+    stacked = history.unionByName(fc)
+    # pct_change within serie and origin; the first forecast compares with the last actual
+    last_actual = history.groupBy("serie").agg(F.max_by("m3", "mes").alias("_last"))
+    w = Window.partitionBy("serie", "origen").orderBy("mes")
+    prev = F.coalesce(F.lag("m3").over(w), F.when(F.col("origen") != "Historico", F.col("_last")))
+    out = stacked.join(last_actual, "serie", "left").withColumn(
+        "pct_change", safe_ratio(F.lit(100.0) * (F.col("m3") - prev), prev)).drop("_last")
+    return out.select("serie", "mes", "origen", "m3", "lower", "upper", "pct_change", "status").unionByName(
+        insufficient.select("serie", "mes", "origen", "m3", "lower", "upper",
+                            F.lit(None).cast("double").alias("pct_change"), "status"))
+
+
+def sales_volume_forecast(spark: SparkSession, root: str, start="2025-01-01") -> DataFrame:
+    hist = monthly_sales(spark, root).cache()
+    return volume_forecast_of(hist, scenario_inputs_of(hist, start))
+
+
+PROFILE_FEATURES = ["tickets_totales", "promedio_tickets_por_mes", "total_cantidades", "total_facturado",
+                    "promedio_descuentos_totales", "promedio_margen_total", "numero_productos_distintos",
+                    "frecuencia_compra_dias", "porcentaje_transacciones_con_descuento"]
+
+
+def customer_segments(spark: SparkSession, root: str, ks=range(2, 9), seed: int = 42) -> DataFrame:
+    """k-means on the standardised purchase profile; k by the smallest cost ratio."""
+    from ledgerline.operators import ml
+    prof = customer_profile(spark, root)
+    feats = prof.select("cliente_id", *[F.col(c).cast("double").alias(c) for c in PROFILE_FEATURES])
+    means = feats.agg(*[F.avg(c).alias(c) for c in PROFILE_FEATURES]).first()
+    feats = feats.fillna({c: means[c] for c in PROFILE_FEATURES if means[c] is not None})
+    scaled, _ = ml.standardize(feats, PROFILE_FEATURES, "_z")
+    zcols = [c + "_z" for c in PROFILE_FEATURES]
+    scaled = scaled.select("cliente_id", *zcols).withColumn("_rid", F.col("cliente_id")).cache()
+    k, assigned, _, _ = ml.choose_k_by_cost_ratio(scaled, zcols, ks, seed)
+    return assigned.select("cliente_id", F.col("cluster").cast("int"), F.lit(k).alias("k"),
+                           F.sqrt("sq_distance").alias("distance"))
