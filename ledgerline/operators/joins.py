@@ -1,9 +1,11 @@
 """Join operators: enrichment, reference checks, as-of and interval joins.
 
-Broadcasting is only done behind a row-count check (``bounded``): a side is
-broadcast when it provably holds at most ``max_rows`` rows, otherwise the join
-is left to a shuffle join, where adaptive execution can still split skewed
-partitions.
+Broadcast decisions are size-checked. By default they are left to Spark's
+planner, which broadcasts a side only when its measured size (file statistics
+at planning time, shuffle statistics at run time under adaptive execution) is
+below ``spark.sql.autoBroadcastJoinThreshold``; larger sides get a shuffle
+join, where adaptive execution can still split skewed partitions. ``bounded``
+can additionally force a broadcast behind an explicit row-count check.
 """
 
 from __future__ import annotations
@@ -20,13 +22,21 @@ def row_bound(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side of checked size; the plain frame otherwise."""
+def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A join side whose broadcast is size-checked.
+
+    Without ``max_rows`` the frame is returned as is and Spark's planner decides
+    by measured size. With ``max_rows`` a broadcast hint is added only when the
+    frame provably has at most that many rows (a bounded count that stops at
+    ``max_rows + 1``).
+    """
+    if max_rows is None:
+        return df
     return F.broadcast(df) if row_bound(df, max_rows) else df
 
 
 def enrich(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           max_rows: int | None = None) -> DataFrame:
     """Left (or inner) equi-join of a fact to a dimension, broadcast when small."""
     return fact.join(bounded(dim, max_rows), on, how)
 
@@ -60,7 +70,7 @@ def validity_intervals(history: DataFrame, key: str, ts: str, order_col: str) ->
 
 def asof_join(facts: DataFrame, history: DataFrame, key: str, fact_ts: str, hist_ts: str,
               order_col: str, how: str = "left", prefix: str = "",
-              max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              max_rows: int | None = None) -> DataFrame:
     """Attach the history row in force at ``fact_ts``: latest ``hist_ts`` <= it.
 
     Implemented as an equi-join on ``key`` plus a range condition on the
@@ -88,7 +98,7 @@ def interval_days(ranges: DataFrame, start: str, end: str, day_col: str = "dia")
 
 
 def interval_join(facts: DataFrame, ranges: DataFrame, fact_ts: str, start: str, end: str,
-                  how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  how: str = "left", max_rows: int | None = None) -> DataFrame:
     """Ranges active on each fact's date (both ends inclusive): day expansion + equi-join."""
     days = interval_days(ranges, start, end, "_iv_day")
     return facts.join(bounded(days, max_rows), F.col(fact_ts) == F.col("_iv_day"), how).drop("_iv_day")

@@ -144,9 +144,8 @@ def credit_income_bins(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
 
 def credit_trailing_weekly(spark: SparkSession, root: str, months: int = 17) -> DataFrame:
     apps = applications(spark, root)
-    latest = apps.agg(F.max("fecha_solicitud")).first()[0]
-    start = (pd.Timestamp(latest).to_period("M").to_timestamp() - pd.DateOffset(months=months)).date()
-    window = apps.filter(F.col("fecha_solicitud") >= F.lit(start))
+    start = apps.agg(F.add_months(F.trunc(F.max("fecha_solicitud"), "month"), -months)).scalar()
+    window = apps.filter(F.col("fecha_solicitud") >= start)
     d = F.col("solicitud_credito")
     agg = window.groupBy(week_start("fecha_solicitud", "monday").alias("inicio_semana")).agg(
         F.count(F.lit(1)).alias("total"), F.count(d).alias("revisadas"), F.count_if(d == 1).alias("aprobadas"),

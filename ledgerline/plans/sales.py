@@ -33,8 +33,18 @@ def _date(value) -> dt.date:
 # --------------------------------------------------------------------------- lines
 
 def sale_lines(sales: DataFrame) -> DataFrame:
-    """One row per sale (``venta_id``); re-sent copies collapse."""
-    return sales.dropDuplicates(["venta_id"])
+    """One row per sale (``venta_id``): its first delivery (smallest ``loaded_at``).
+
+    Re-sent copies collapse; when deliveries of one sale disagree, the first
+    one is authoritative. ``min_by`` is an aggregate with partial aggregation,
+    so a hot key never lands whole in one task.
+    """
+    if "loaded_at" not in sales.columns:
+        return sales.dropDuplicates(["venta_id"])
+    others = [c for c in sales.columns if c != "venta_id"]
+    picked = sales.groupBy("venta_id").agg(
+        F.min_by(F.struct(*others), F.struct("loaded_at", *[c for c in others if c != "loaded_at"])).alias("_r"))
+    return picked.select("venta_id", *[F.col("_r." + c).alias(c) for c in others])
 
 
 def brand_products(products: DataFrame, brand: str | None) -> DataFrame:
@@ -77,12 +87,13 @@ def line_amounts(df: DataFrame) -> DataFrame:
 
 
 def _last_complete_month_filter(t: Tables, as_of) -> F.Column:
-    """Drop the latest sale month when it is the month of ``as_of``."""
-    last = t.drink_sales.agg(F.max("fecha")).first()[0]
+    """Drop the latest sale month (over all sales) when it is the month of ``as_of``.
+
+    The latest month is a scalar subquery, so the plan stays lazy.
+    """
     as_of = _date(as_of)
-    if last is not None and (last.year, last.month) == (as_of.year, as_of.month):
-        return F.col("mes") < F.lit(dt.date(last.year, last.month, 1))
-    return F.lit(True)
+    last_month = t.drink_sales.agg(F.trunc(F.max("fecha"), "month")).scalar()
+    return (F.col("mes") != last_month) | (last_month != F.lit(dt.date(as_of.year, as_of.month, 1)))
 
 
 # --------------------------------------------------------------------------- reports
@@ -151,14 +162,14 @@ def upsert_customers(feed: DataFrame) -> DataFrame:
 def channel_conversion(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND) -> DataFrame:
     """Distinct buyers of the brand per channel and city, over all customers in the feed."""
     t = Tables(spark, root)
-    all_customers = t.drink_customers.agg(F.count_distinct("cliente_id")).first()[0]
+    all_customers = t.drink_customers.agg(F.count_distinct("cliente_id")).scalar()
     cities = upsert_customers(t.drink_customers).select("cliente_id", "ciudad")
     lines = product_lines(t, brand).select("cliente_id", "canal_id", "marca")
     buyers = lines.select("canal_id", "cliente_id").distinct()
     out = (buyers.join(cities, "cliente_id", "left")
            .groupBy("canal_id", "ciudad").agg(F.count(F.lit(1)).alias("clientes_facturados")))
     return out.select("canal_id", F.lit(brand).alias("marca"), "ciudad", "clientes_facturados",
-                      safe_ratio(F.col("clientes_facturados"), F.lit(all_customers)).alias("tasa_conversion"))
+                      safe_ratio(F.col("clientes_facturados"), all_customers).alias("tasa_conversion"))
 
 
 def average_ticket(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND) -> DataFrame:
@@ -262,7 +273,7 @@ def price_features(spark: SparkSession, root: str) -> DataFrame:
 def sales_price_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each priced sale line with the price row in force on its date."""
     t = Tables(spark, root)
-    lines = sale_lines(t.drink_sales.select("venta_id", "fecha", "producto_id"))
+    lines = sale_lines(t.drink_sales.select("venta_id", "fecha", "producto_id", "loaded_at"))
     out = priced(lines, t.price_history, how="inner")
     return out.select("venta_id", "fecha", "producto_id", "historico_precio_id",
                       "fecha_actualizacion", "precio_base", "costo_variable")
@@ -360,7 +371,7 @@ def customer_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed:
     under any partitioning and never splits a customer.
     """
     t = Tables(spark, root)
-    lines = earliest_copy(t.drink_sales, "venta_id", "loaded_at")
+    lines = sale_lines(t.drink_sales)
     return lines.filter(hash_fraction(F.col("cliente_id"), seed) < F.lit(fraction))
 
 
@@ -373,7 +384,7 @@ def hash_fraction(key: F.Column, seed: int) -> F.Column:
 def sales_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Sale lines whose customer or product is missing from its dimension."""
     t = Tables(spark, root)
-    lines = sale_lines(t.drink_sales.select("venta_id", "cliente_id", "producto_id"))
+    lines = sale_lines(t.drink_sales.select("venta_id", "cliente_id", "producto_id", "loaded_at"))
     cust = t.drink_customers.select("cliente_id").distinct().withColumn("_c", F.lit(True))
     prod = bounded(t.drink_products.select("producto_id").distinct().withColumn("_p", F.lit(True)))
     flagged = lines.join(cust, "cliente_id", "left").join(prod, "producto_id", "left")
@@ -386,8 +397,7 @@ def customer_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the customer drop file(s) with the greatest date in the name."""
     t = Tables(spark, root)
     dated = file_dates(t.drink_customers)
-    latest = dated.agg(F.max("file_date")).first()[0]
-    return dated.filter(F.col("file_date") == F.lit(latest))
+    return dated.filter(F.col("file_date") == dated.agg(F.max("file_date")).scalar())
 
 
 def load_reconcile(spark: SparkSession, root: str, tables=None) -> DataFrame:
@@ -413,9 +423,8 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     bounds = (t.drink_sales.select(F.col("fecha").alias("d"))
               .unionByName(t.stock_snapshots.select(F.col("fecha_actualizacion").alias("d")))
-              .agg(F.min("d"), F.max("d")).first())
-    lo, hi = bounds[0], bounds[1]
-    days = spark.range((hi - lo).days + 1).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("day"))
+              .agg(F.min("d").alias("lo"), F.max("d").alias("hi")))
+    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     cal = calendar_columns(days, "day")
     return cal.select("day", "month_start", "week_start_sunday", "week_start_monday", "year_month",
                       "quarter", "weekday", "day_name", "is_workday")
