@@ -36,7 +36,7 @@ def _stamped(log: DataFrame) -> DataFrame:
 def _first_versions(log: DataFrame) -> DataFrame:
     """Each record's original version (smallest effective stamp): fixes its identity columns."""
     s = _stamped(log)
-    picked = s.groupBy("ID").agg(F.min_by(F.struct(*IDENTITY), F.col("_eff")).alias("_first"))
+    picked = s.groupBy("ID").agg(F.min_by(F.struct(*IDENTITY), F.struct("_eff", *IDENTITY)).alias("_first"))
     return picked.select("ID", *[F.col("_first." + c).alias("_orig_" + c) for c in IDENTITY])
 
 
@@ -54,7 +54,8 @@ def current_register_of(log: DataFrame) -> DataFrame:
     """One row per ID: the valid version with the greatest effective stamp."""
     v = _valid_versions(log).filter("_valid")
     others = [c for c in REGISTER_COLUMNS if c != "ID"]
-    picked = v.groupBy("ID").agg(F.max_by(F.struct(*others), F.col("_eff")).alias("_cur"))
+    # latest effective stamp; equal stamps should be copies, otherwise the greatest row wins
+    picked = v.groupBy("ID").agg(F.max_by(F.struct(*others), F.struct("_eff", *others)).alias("_cur"))
     return picked.select("ID", *[F.col("_cur." + c).alias(c) for c in others])
 
 
