@@ -376,3 +376,40 @@ def sentiment_breakdown(spark: SparkSession, root: str) -> DataFrame:
     tot = F.sum("cases").over(Window.partitionBy("sentiment"))
     return agg.select("sentiment", "issue_classification", "cases",
                       (F.lit(100.0) * F.col("cases") / tot).alias("share_pct"))
+
+
+# ----------------------------------------------------------------- interval report
+
+def parse_number(c) -> F.Column:
+    """'87,5%' / '1.234,5' / ' 12 ' -> double; junk -> NULL (decimal comma, thousands dot, percent sign)."""
+    s = trim_all(F.col(c) if isinstance(c, str) else c)
+    s = F.regexp_replace(s, "%", "")
+    s = F.when(s.contains(","), F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")).otherwise(s)
+    return s.try_cast("double")
+
+
+def interval_report_csat(report: DataFrame, date_fmt: str = "dd/MM/yyyy") -> DataFrame:
+    """Typed half-hourly interval report with interval CSAT.
+
+    ``report`` carries text columns as exported by the contact-centre tool:
+    Fecha, Intervalo (HH:mm), Inflow, Cierres, % SLA, AHT (Min), % Reopen and
+    survey counts (Enviadas, Respondidas, Positivas, Neutras, Negativas).
+    Numbers take a decimal comma and may end in '%'; they are rounded to 2 dp.
+    interval_csat = 100 x (positive + neutral) / answered surveys, 1 dp; 0 without surveys.
+    """
+    fecha = F.try_to_date(trim_all("Fecha"), date_fmt)
+    stamp = F.try_to_timestamp(F.concat_ws(" ", F.date_format(fecha, "yyyy-MM-dd"), trim_all("Intervalo")),
+                               F.lit("yyyy-MM-dd HH:mm"))
+    typed = report.select(
+        fecha.alias("fecha"), stamp.alias("interval_start"),
+        F.round(parse_number("Inflow"), 2).alias("inflow"), F.round(parse_number("Cierres"), 2).alias("closed"),
+        F.round(parse_number("% SLA"), 2).alias("sla_pct"), F.round(parse_number("AHT (Min)"), 2).alias("aht_min"),
+        F.round(parse_number("% Reopen"), 2).alias("reopen_pct"),
+        parse_number("Enviadas").cast("long").alias("surveys_sent"),
+        parse_number("Respondidas").cast("long").alias("surveys_answered"),
+        parse_number("Positivas").cast("long").alias("positive"), parse_number("Neutras").cast("long").alias("neutral"),
+        parse_number("Negativas").cast("long").alias("negative"))
+    csat = F.when(F.coalesce(F.col("surveys_answered"), F.lit(0)) > 0,
+                  F.round(F.lit(100.0) * (F.coalesce("positive", F.lit(0)) + F.coalesce("neutral", F.lit(0)))
+                          / F.col("surveys_answered"), 1)).otherwise(F.lit(0.0))
+    return typed.withColumn("interval_csat", csat)

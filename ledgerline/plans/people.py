@@ -424,3 +424,8 @@ def smote(df: DataFrame, cols: list[str], label: str, k: int = 5, seed: int = 42
     new_cols = {c: (F.col("va")[i] + F.col("_g") * (F.col("vb")[i] - F.col("va")[i])) for i, c in enumerate(cols)}
     rows = synth.select(*[new_cols[c].alias(c) if c in cols else F.col(f"a.{c}").alias(c) for c in df.columns])
     return df.unionByName(rows)
+
+
+def training_completion_from(training: DataFrame) -> DataFrame:
+    """Public entry for a training-plan table (employee_id, plan_year, status, ...)."""
+    return training_completion_of(training)
