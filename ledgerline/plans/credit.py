@@ -314,3 +314,10 @@ def approval_rate_forecast(spark: SparkSession, root: str, h: int = 12) -> DataF
     hist = summary.select("fecha_mes", F.lit("historico").alias("origen"), "value",
                           F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
     return hist.unionByName(fc)
+
+
+def credit_predicted_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted approvals/rejections/rate among pending applications, by week and overall (NULL week)."""
+    model, threshold, _, _ = train_logistic(spark, root)
+    prepared = credit_prepare(spark, root)
+    return predicted_summary(score_pending(prepared, model, threshold), prepared)

@@ -250,3 +250,8 @@ def hazard_share(reg: DataFrame, types: DataFrame) -> DataFrame:
     agg = joined.groupBy(cls.alias("clase")).agg(_tons().alias("toneladas"))
     total = F.sum("toneladas").over(Window.partitionBy())
     return agg.withColumn("pct_masa", F.lit(100.0) * F.col("toneladas") / total)
+
+
+def waste_rejected_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Change-log versions that alter a non-editable column (reported, not applied)."""
+    return rejected_edits(Tables(spark, root).waste_records)
