@@ -304,9 +304,11 @@ def customer_profile(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND)
         F.round(F.try_divide(F.lit(100.0) * (F.col("r") - F.col("costo_variable") * F.col("cantidad")),
                              F.col("r")), 1))
     lines = lines.withColumn("margin", margin).withColumn("mes", month_start("fecha"))
+    # Distinct counts of bounded-cardinality attributes (channels, the brand's products and
+    # categories, months) as set sizes: one partially aggregated pass, no row expansion.
     agg = lines.groupBy("cliente_id").agg(
         F.count(F.lit(1)).alias("tickets_totales"),
-        F.count_distinct("mes").alias("_months"),
+        F.size(F.collect_set("mes")).alias("_months"),
         F.sum("cantidad").cast("long").alias("total_cantidades"),
         F.avg("disc").alias("promedio_descuentos_totales"),
         F.sum("r").alias("total_facturado"),
@@ -314,9 +316,9 @@ def customer_profile(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND)
         F.mode("canal_id", True).alias("canal_mas_frecuente"),
         F.mode("producto_id", True).alias("producto_mas_frecuente"),
         F.mode("categoria", True).alias("categoria_mas_frecuente"),
-        F.count_distinct("canal_id").alias("numero_canales_distintos"),
-        F.count_distinct("producto_id").alias("numero_productos_distintos"),
-        F.count_distinct("categoria").alias("numero_categorias_distintas"),
+        F.size(F.collect_set("canal_id")).cast("long").alias("numero_canales_distintos"),
+        F.size(F.collect_set("producto_id")).cast("long").alias("numero_productos_distintos"),
+        F.size(F.collect_set("categoria")).cast("long").alias("numero_categorias_distintas"),
         F.min("fecha").alias("_first"), F.max("fecha").alias("_last"),
         F.count_if(F.col("disc") > 0).alias("_discounted"))
     months = F.col("_months")

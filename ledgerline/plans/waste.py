@@ -89,27 +89,30 @@ def waste_register_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def waste_tonnage_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    """Tonnes per dimension in one pass: a grouping-sets aggregate over the register."""
+    """Tonnes per dimension in one pass: a single grouping-sets aggregate.
+
+    Each output row's dimension and keys are read off ``grouping_id()``, so the
+    aggregate is computed once and never re-scanned per dimension.
+    """
     reg = _register(spark, root).filter(F.col("Cantidad").isNotNull())
-    sets = ", ".join("({})".format(", ".join(k for k in (k1, k2) if k)) for _, k1, k2 in BREAKDOWNS)
-    reg.createOrReplaceTempView("_register_for_breakdown")
     cols = sorted({k for _, k1, k2 in BREAKDOWNS for k in (k1, k2) if k})
-    gid = ", ".join(f"grouping({c}) AS g_{c}" for c in cols)
-    agg = reg.sparkSession.sql(
-        f"SELECT {', '.join(cols)}, {gid}, sum(Cantidad) / 1000.0 AS toneladas "
-        f"FROM _register_for_breakdown GROUP BY GROUPING SETS ({sets})")
-    parts = []
+    sets = [[k for k in (k1, k2) if k] for _, k1, k2 in BREAKDOWNS]
+    agg = reg.groupingSets(sets, *cols).agg(F.grouping_id(*cols).alias("_gid"), _tons().alias("toneladas"))
+
+    def gid(keys):  # grouping_id bit i (from the left) is 1 when column i is aggregated away
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    dim = key1 = key2 = None
     for name, k1, k2 in BREAKDOWNS:
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & (F.col(f"g_{c}") == (0 if c in (k1, k2) else 1))
-        part = agg.filter(cond).select(F.lit(name).alias("dimension"), F.col(k1).alias("key_1"),
-                                       (F.col(k2) if k2 else F.lit(None).cast("int")).alias("key_2"), "toneladas")
-        part = part.filter(F.col("key_1").isNotNull() & (F.col("key_2").isNotNull() if k2 else F.lit(True)))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        hit = F.col("_gid") == gid([k for k in (k1, k2) if k])
+        dim = F.when(hit, F.lit(name)) if dim is None else dim.when(hit, F.lit(name))
+        key1 = F.when(hit, F.col(k1)) if key1 is None else key1.when(hit, F.col(k1))
+        if k2:
+            key2 = F.when(hit, F.col(k2)) if key2 is None else key2.when(hit, F.col(k2))
+    out = agg.select(dim.alias("dimension"), key1.cast("int").alias("key_1"), key2.cast("int").alias("key_2"),
+                     "toneladas")
+    pair = F.col("dimension") == "establecimiento_residuo"
+    out = out.filter(F.col("key_1").isNotNull() & (~pair | F.col("key_2").isNotNull()))
     w = Window.partitionBy("dimension").orderBy(F.col("toneladas").desc(), "key_1", "key_2")
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
