@@ -104,7 +104,7 @@ def kmeans_starts(df: DataFrame, cols: list[str], ks, seed: int = 42) -> dict[in
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(df.select(*cols)).cache()
     out = {}
     for k in ks:
-        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=10).fit(vec)
+        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=100, tol=1e-9).fit(vec)
         out[k] = [list(map(float, c)) for c in model.clusterCenters()]
     vec.unpersist()
     return out
