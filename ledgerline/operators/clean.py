@@ -131,3 +131,93 @@ def rule_violations(df: DataFrame, rules: list[tuple[str, str, F.Column]]) -> Da
                         F.col(f"v{i}").alias("violations"))
                for i, (r, c, _) in enumerate(rules)]
     return wide.select(F.inline(F.array(*structs)), F.col("_rows").alias("rows"))
+
+
+def conform(df: DataFrame, schema: str | T.StructType, by: str = "name", required: list[str] | None = None,
+            on_missing: str = "fail") -> DataFrame:
+    """Select, rename, case-fold and cast to ``schema``; match columns by name (case-blind) or position.
+
+    Missing required columns fail (``on_missing='fail'``) or come back NULL (``'null'``).
+    """
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    if by == "position":
+        src = df.toDF(*[f.name for f in st.fields][:len(df.columns)] + df.columns[len(st.fields):])
+        lookup = {c: c for c in src.columns}
+    else:
+        src = df
+        lookup = {c.strip().lower(): c for c in df.columns}
+    missing = [f.name for f in st.fields if (f.name.lower() if by != "position" else f.name) not in lookup]
+    need = set(required or [f.name for f in st.fields])
+    if on_missing == "fail" and need & set(missing):
+        raise ValueError(f"missing required columns: {sorted(need & set(missing))}")
+    cols = []
+    for f in st.fields:
+        k = f.name.lower() if by != "position" else f.name
+        if k in lookup:
+            cols.append(F.col(f"`{lookup[k]}`").try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return src.select(*cols)
+
+
+def recode(df: DataFrame, col: str, mapping: dict, default=None, out: str | None = None) -> DataFrame:
+    """Lookup with a default (e.g. 1/0/NULL -> approved/rejected/pending)."""
+    expr = None
+    for k, v in mapping.items():
+        cond = F.col(col).isNull() if k is None else F.col(col) == F.lit(k)
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    expr = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    return df.withColumn(out or col, expr)
+
+
+def trailing_period(df: DataFrame, date_col: str, months: int | None = None, days: int | None = None) -> DataFrame:
+    """Rows from the table's latest date back ``months`` (to that month's first day) or ``days``."""
+    latest = df.agg(F.max(date_col)).scalar()
+    if months is not None:
+        start = F.add_months(F.trunc(latest, "month"), -months)
+    else:
+        start = F.date_sub(latest, days or 0)
+    return df.filter(F.col(date_col) >= start)
+
+
+def complete_months(df: DataFrame, date_col: str, as_of) -> DataFrame:
+    """Drop the latest month only when it is the month of ``as_of``."""
+    last = df.agg(F.trunc(F.max(date_col), "month")).scalar()
+    return df.filter((F.trunc(F.col(date_col), "month") != last) | (last != F.trunc(F.lit(as_of).cast("date"), "month")))
+
+
+def rule_flags(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
+    """Boolean columns from named rule expressions (NULL-safe: a NULL rule is false)."""
+    out = df
+    for name, cond in rules.items():
+        out = out.withColumn(name, F.coalesce(cond, F.lit(False)))
+    return out
+
+
+def impute_by_rule(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
+    """Ordered fills: each (column, fill expression) runs after the previous ones."""
+    out = df
+    for col, fill in rules:
+        out = out.withColumn(col, F.coalesce(F.col(col), fill))
+    return out
+
+
+def sample_rows(df: DataFrame, key: str, fraction: float, seed: int = 42) -> DataFrame:
+    """Rows whose key falls in a seeded hash fraction: whole groups in or out, any partitioning."""
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    return df.filter(u < F.lit(fraction))
+
+
+def parse_datetimes(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Typed dates/timestamps: {column: format}; 'epoch_ms' / 'epoch_us' formats read numbers; bad -> NULL."""
+    out = df
+    for c, fmt in cols.items():
+        if fmt == "epoch_ms":
+            out = out.withColumn(c, F.timestamp_millis(F.col(c).cast("long")))
+        elif fmt == "epoch_us":
+            out = out.withColumn(c, F.timestamp_micros(F.col(c).cast("long")))
+        elif any(x in fmt for x in ("H", "m:", "s")):
+            out = out.withColumn(c, F.try_to_timestamp(F.col(c).cast("string"), F.lit(fmt)))
+        else:
+            out = out.withColumn(c, F.try_to_date(F.col(c).cast("string"), fmt))
+    return out

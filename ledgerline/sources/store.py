@@ -1,10 +1,12 @@
-"""Parquet table store with snapshot versions and append-only logs.
+"""Parquet table store with snapshot versions, appended rows and run logs.
 
 Parquet has no transactions, so a table is never overwritten while it may be
-read: each replacement writes a new ``v=<n>`` folder and readers take the
-highest complete version. Run histories (metrics, counts) are append-only
-folders. Inserts of unseen keys append a new part folder, so existing rows are
-never rewritten. One writer per table is assumed.
+read. A table is its latest complete snapshot (``v=<n>``, written whole by
+``replace``) plus the rows appended after that snapshot (``rows/after=<n>``,
+written by ``add``). Inserts of unseen keys only append, so a large fact table
+is never rewritten by a daily load; full rewrites (upserts, deletions) write
+the next snapshot. Run histories (metrics, counts) are append-only logs. One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -52,13 +54,25 @@ class TableStore:
         v = self.versions(name)
         return f"{self.table_dir(name)}/v={v[-1]}" if v else None
 
+    def _rows_dir(self, name: str) -> str:
+        v = self.versions(name)
+        return f"{self.table_dir(name)}/rows/after={v[-1] if v else 0}"
+
     def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame | None:
+        """Latest snapshot plus rows appended after it (None, or an empty frame of ``schema``)."""
         path = self.current_path(name)
-        if path is None:
-            if schema is None:
-                return None
+        base = self.spark.read.parquet(path) if path else None
+        rows = self._rows_dir(name)
+        if self._list(rows):
+            extra = self.spark.read.parquet(rows)
+            base = extra if base is None else base.unionByName(extra, allowMissingColumns=True)
+        if base is None and schema is not None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return base
+
+    def add(self, name: str, df: DataFrame) -> None:
+        """Append rows to table ``name`` (after its latest snapshot)."""
+        df.write.mode("append").parquet(self._rows_dir(name))
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next snapshot version of ``name``; returns its path."""
@@ -94,17 +108,15 @@ def insert_new(store: TableStore, name: str, batch: DataFrame, key: str,
                order: list[str] | None = None) -> DataFrame:
     """Insert rows whose key is not stored yet; stored rows never change.
 
-    The first copy of a repeated key in the batch wins (by ``order``). The
-    inserted rows are written as a new snapshot version (previous rows plus the
-    new ones) and returned.
+    The first copy of a repeated key in the batch wins (by ``order``). Only the
+    new rows are appended (no rewrite of the stored table); they are returned.
     """
     fresh = first_per_key(batch, key, order)
     stored = store.read(name)
     if stored is not None:
         fresh = fresh.join(stored.select(key), key, "left_anti")
     fresh = fresh.checkpoint()
-    combined = fresh if stored is None else stored.unionByName(fresh, allowMissingColumns=True)
-    store.replace(name, combined)
+    store.add(name, fresh)
     return fresh
 
 
@@ -136,3 +148,56 @@ def evolve_schema(df: DataFrame, columns: dict[str, tuple[str, object]]) -> Data
         if c not in out.columns:
             out = out.withColumn(c, F.lit(default).cast(typ))
     return out
+
+
+def update_by_key(store: TableStore, name: str, changes: DataFrame, key: str, allowed: list[str],
+                  stamp_col: str | None = "UpdatedAt", stamp=None) -> DataFrame:
+    """Set allow-listed columns of stored rows from ``changes`` (matched by key) and stamp them.
+
+    Columns outside ``allowed`` are never changed; the result is written as a new snapshot.
+    """
+    stored = store.read(name)
+    upd = changes.select(key, *[F.col(c).alias("_new_" + c) for c in allowed]).withColumn("_hit", F.lit(True))
+    joined = stored.join(upd, key, "left")
+    cols = []
+    for c in stored.columns:
+        if c in allowed:
+            cols.append(F.when(F.col("_hit"), F.col("_new_" + c)).otherwise(F.col(c)).alias(c))
+        elif stamp_col and c == stamp_col:
+            cols.append(F.when(F.col("_hit"), F.lit(stamp).cast(stored.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    path = store.replace(name, joined.select(*cols))
+    return store.spark.read.parquet(path)
+
+
+def assign_ids(batch: DataFrame, start_after: int, order: list[str], id_col: str = "ID",
+               code_col: str | None = None, prefix: str = "GR-", width: int = 8) -> DataFrame:
+    """Number new rows after the stored maximum, in ``order``, with an optional padded code.
+
+    Positions come from a range-partitioned rank (no single-partition window).
+    """
+    from ledgerline.operators.ordering import global_rank
+    ranked = global_rank(batch, order, rank_col="_pos")
+    out = ranked.withColumn(id_col, (F.lit(start_after) + F.col("_pos")).cast("long")).drop("_pos")
+    if code_col:
+        digits = F.col(id_col).cast("string")
+        out = out.withColumn(code_col, F.concat(F.lit(prefix), F.when(F.length(digits) >= width, digits)
+                                                .otherwise(F.lpad(digits, width, "0"))))
+    return out
+
+
+def reconcile_counts(frames: dict[str, DataFrame], keys: dict[str, str] | None = None) -> DataFrame:
+    """Rows (and distinct keys) per named frame plus a total row, in one union of aggregates."""
+    parts = []
+    for name, df in frames.items():
+        aggs = [F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")]
+        aggs.append(F.count_distinct(keys[name]).alias("distinct_keys") if keys and name in keys
+                    else F.lit(None).cast("long").alias("distinct_keys"))
+        parts.append(df.agg(*aggs))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    total = out.agg(F.lit("ALL").alias("table_name"), F.sum("rows").alias("rows"),
+                    F.sum("distinct_keys").alias("distinct_keys"))
+    return out.unionByName(total)
