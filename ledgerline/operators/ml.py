@@ -237,3 +237,89 @@ def upsample_copies(df: DataFrame, key: str, label: str) -> DataFrame:
     majority_out = df.filter(F.col(label) == maj).select(key, F.col(label).cast("int").alias("label"),
                                                           F.lit(1).alias("copies"))
     return majority_out.unionByName(minority_out)
+
+
+def cluster_quality(assigned: DataFrame, cols: list[str], cluster: str = "cluster",
+                    squared: bool = True) -> dict:
+    """Silhouette (MLlib evaluator; squared or plain Euclidean), Davies-Bouldin and mean squared
+    distance to the own centroid. Centroid statistics come from one aggregate; DB is computed
+    on the k x k centroid table on the driver."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    vec = VectorAssembler(inputCols=cols, outputCol="_f").transform(assigned)
+    sil = ClusteringEvaluator(featuresCol="_f", predictionCol=cluster,
+                              distanceMeasure="squaredEuclidean" if squared else "cosine").evaluate(vec) \
+        if squared else None
+    cents = assigned.groupBy(cluster).agg(*[F.avg(c).alias(c) for c in cols]).collect()
+    centers = {r[cluster]: [r[c] for c in cols] for r in cents}
+    dist = F.sqrt(sum((F.col(c) - F.col("_c" + c)) ** 2 for c in cols))
+    cdf = assigned.sparkSession.createDataFrame([(k, *v) for k, v in centers.items()],
+                                                [cluster] + ["_c" + c for c in cols])
+    scat = {r[cluster]: (r["s"], r["m"]) for r in assigned.join(F.broadcast(cdf), cluster).groupBy(cluster).agg(
+        F.avg(dist).alias("s"), F.avg(dist * dist).alias("m")).collect()}
+    ks = sorted(centers)
+    db = 0.0
+    for i in ks:
+        worst = 0.0
+        for j in ks:
+            if i == j:
+                continue
+            sep = math.dist(centers[i], centers[j])
+            if sep > 0:
+                worst = max(worst, (scat[i][0] + scat[j][0]) / sep)
+        db += worst
+    db = db / len(ks) if ks else float("nan")
+    msd = sum(scat[k][1] for k in ks) / len(ks) if ks else float("nan")
+    return {"silhouette": sil, "davies_bouldin": db, "mean_sq_distance": msd}
+
+
+def cluster_profile(df: DataFrame, cluster: str, cols: list[str], label: str | None = None,
+                    predicted: str | None = None) -> DataFrame:
+    """Size, mean and sd per cluster; approval rate from the actual label, else the predicted one;
+    means also rescaled 0-100 over the data's range."""
+    aggs = [F.count(F.lit(1)).alias("size")]
+    for c in cols:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd")]
+    if label:
+        y = F.coalesce(F.col(label), F.col(predicted)) if predicted else F.col(label)
+        aggs.append(F.avg(y).alias("approval_rate"))
+    out = df.groupBy(cluster).agg(*aggs)
+    bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    for c in cols:
+        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        scaled = F.lit(0.0) if lo is None or hi == lo else (F.col(f"{c}_mean") - F.lit(lo)) / F.lit(hi - lo) * 100
+        out = out.withColumn(f"{c}_scaled", scaled)
+    return out
+
+
+def grade_classifier(recall: float, f1: float, auc: float) -> str:
+    """good: recall > .85, F1 > .7, AUC > .8; acceptable: >= .7, .5, .6; else poor."""
+    if recall > 0.85 and f1 > 0.7 and auc > 0.8:
+        return "good"
+    if recall >= 0.7 and f1 >= 0.5 and auc >= 0.6:
+        return "acceptable"
+    return "poor"
+
+
+def grade_forecast(r2: float, smape: float) -> str:
+    """good: R2 >= .8 and sMAPE < 20; acceptable: R2 >= .5 or sMAPE < 30; else poor."""
+    if r2 >= 0.8 and smape < 20:
+        return "good"
+    if r2 >= 0.5 or smape < 30:
+        return "acceptable"
+    return "poor"
+
+
+def select_features(df: DataFrame, label: str, features: list[str], keep: int = 8, seed: int = 42) -> list[str]:
+    """Backward elimination: refit a forest and drop the least important feature until ``keep`` remain."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+    current = list(features)
+    data = df.select(label, *features).cache()
+    while len(current) > keep:
+        vec = VectorAssembler(inputCols=current, outputCol="_f", handleInvalid="keep").transform(data)
+        model = RandomForestClassifier(labelCol=label, featuresCol="_f", numTrees=30, seed=seed).fit(vec)
+        imp = list(model.featureImportances.toArray())
+        current.pop(int(min(range(len(imp)), key=lambda i: (imp[i], -i))))
+    data.unpersist()
+    return current

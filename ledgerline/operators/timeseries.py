@@ -501,3 +501,26 @@ def adf_pvalue_band(res: dict) -> float:
 
 def month_range(start: pd.Timestamp, count: int) -> list:
     return [(start + pd.DateOffset(months=i)).date() for i in range(count)]
+
+
+def residual_diagnostics(actual, fitted, lags: int = 12, last: int = 12) -> dict:
+    """Residuals over the last ``last`` periods, standardised, and their autocorrelations."""
+    a, f = np.asarray(actual, dtype=float), np.asarray(fitted, dtype=float)
+    r = (a - f)[-last:]
+    sd = np.std(r, ddof=1) if len(r) > 1 else float("nan")
+    z = (r - r.mean()) / sd if sd and sd > 0 else np.zeros_like(r)
+    acf = []
+    denom = float(np.sum((r - r.mean()) ** 2))
+    for k in range(1, min(lags, len(r) - 1) + 1):
+        acf.append(float(np.sum((r[k:] - r.mean()) * (r[:-k] - r.mean())) / denom) if denom > 0 else float("nan"))
+    return {"residuals": r.tolist(), "standardized": z.tolist(), "acf": acf}
+
+
+def forecast_summary(yhat, lower, upper, flat_pct: float = 2.0) -> dict:
+    """Mean, first, last, % trend (flat within +-flat_pct) and mean band width % of one forecast."""
+    y, lo, hi = (np.asarray(v, dtype=float) for v in (yhat, lower, upper))
+    trend = 100.0 * (y[-1] - y[0]) / y[0] if y[0] else float("nan")
+    label = "flat" if abs(trend) <= flat_pct else ("up" if trend > 0 else "down")
+    band = float(np.mean(np.where(y != 0, 100.0 * (hi - lo) / np.abs(y), np.nan)))
+    return {"mean": float(y.mean()), "first": float(y[0]), "last": float(y[-1]), "trend_pct": trend,
+            "trend": label, "band_width_pct": band}
