@@ -88,3 +88,72 @@ def lag_features(df: DataFrame, key: str, order: str, y: str, lags: int = 12, wi
     for c in cols[1:]:
         complete = complete & F.col(c).isNotNull()
     return out.filter(complete)
+
+
+FEATURE_COLS = ["month", "quarter", "year", "month_sin", "month_cos", "ma_3", "std_3", "ma_6", "std_6", "ma_12",
+                "std_12"]
+
+
+def _step_features(grid: DataFrame, keys: list[str], period: str, lags: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(period)
+    f = grid.withColumn("lags", F.array(*[F.lag("_y", i).over(w) for i in range(1, lags + 1)]))
+    d = F.col(period)
+    f = f.withColumn("month", F.month(d)).withColumn("quarter", F.quarter(d)).withColumn("year", F.year(d)) \
+        .withColumn("month_sin", F.sin(F.lit(2 * 3.141592653589793) * F.col("month") / 12)) \
+        .withColumn("month_cos", F.cos(F.lit(2 * 3.141592653589793) * F.col("month") / 12))
+    for n in (3, 6, 12):
+        prev = w.rowsBetween(-n, -1)
+        f = f.withColumn(f"ma_{n}", F.avg("_y").over(prev)).withColumn(
+            f"std_{n}", F.when(F.count("_y").over(prev) == 1, F.lit(0.0)).otherwise(F.stddev_samp("_y").over(prev)))
+    return f
+
+
+def boosted_forecast(series: DataFrame, key: str, period: str, y: str, h: int, cutoffs=(None,), seed: int = 42,
+                     lags: int = 12, max_iter: int = 30) -> DataFrame:
+    """Pooled gradient-boosted trees on lag/calendar/rolling features, forecast recursively.
+
+    For each cutoff (None = all data) one model is trained on every series'
+    periods before it; the recursions of all cutoffs run together, keyed by
+    (cutoff index, series). Each of the ``h`` steps appends one predicted period
+    per series and recomputes its features from actual + predicted values, so
+    rolling features do not freeze. Returns (origin, key, period, yhat, step).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+    from ledgerline.session import scratch_root
+
+    scratch_root(series.sparkSession)
+    base = series.select(key, period, F.col(y).cast("double").alias("_y"))
+    asm = VectorAssembler(inputCols=["_lagv"] + FEATURE_COLS, outputCol="_f")
+    models, parts = {}, []
+    for i, cut in enumerate(cutoffs):
+        hist = base if cut is None else base.filter(F.col(period) < F.lit(cut))
+        feats = lag_features(hist, key, period, "_y", lags)
+        train = asm.transform(feats.withColumn("_lagv", array_to_vector("lags"))).cache()
+        models[i] = GBTRegressor(featuresCol="_f", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed).fit(train)
+        parts.append(hist.withColumn("origin", F.lit(i)))
+    known = parts[0]
+    for p in parts[1:]:
+        known = known.unionByName(p)
+    known = known.checkpoint()
+    keys = ["origin", key]
+    out = None
+    for step in range(1, h + 1):
+        nxt = known.groupBy(*keys).agg(F.add_months(F.max(period), 1).alias(period))
+        grid = known.unionByName(nxt.withColumn("_y", F.lit(None).cast("double")))
+        # the rows to predict are exactly the appended ones (target still NULL)
+        f = _step_features(grid, keys, period, lags).filter(F.col("_y").isNull()) \
+            .filter(~F.exists("lags", lambda x: x.isNull()))
+        vec = asm.transform(f.withColumn("_lagv", array_to_vector("lags")))
+        preds = None
+        for i, model in models.items():
+            p = model.transform(vec.filter(F.col("origin") == i)).select(*keys, period,
+                                                                          F.col("prediction").alias("_y"))
+            preds = p if preds is None else preds.unionByName(p)
+        preds = preds.checkpoint()
+        # the series feeds both sides of the next step, so its lineage is cut every step
+        known = known.unionByName(preds).checkpoint()
+        step_rows = preds.select(*keys, period, F.col("_y").alias("yhat"), F.lit(step).alias("step"))
+        out = step_rows if out is None else out.unionByName(step_rows)
+    return out

@@ -192,9 +192,8 @@ def _candidates():
     return {"holt_winters": hw, "sarima": sarima, "trend_seasonal": regression, "drift": drift}
 
 
-def overtime_forecast(spark: SparkSession, root: str, h: int = 12) -> DataFrame:
-    """Per department: backtest candidates, keep the lowest composite score, refit and forecast."""
-    series = _series_groups(monthly_series_of(Tables(spark, root)))
+def _pandas_candidates(series: DataFrame, h: int) -> DataFrame:
+    """Backtest metrics and a refit forecast for each per-series candidate (one group per department)."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_start")
@@ -202,42 +201,101 @@ def overtime_forecast(spark: SparkSession, root: str, h: int = 12) -> DataFrame:
         y = pdf["y"].dropna().to_numpy(dtype=float)
         last = pd.Timestamp(pdf["month_start"].iloc[-1])
         months = ts.month_range(last + pd.DateOffset(months=1), h)
-        sd = float(np.std(y, ddof=1)) if len(y) > 1 else float("nan")
-        scores = {}
-        metrics = {}
+        out = []
         for name, fn in _candidates().items():
             try:
                 rows = _backtest_series(y, fn)
+                fc = np.asarray(fn(y, h), dtype=float)
+                status = "ok" if np.all(np.isfinite(fc)) else "failed"
             except Exception:
-                rows = []
-            if rows:
-                m = {k: _mean_finite(rows, k) for k in ("rmse", "mae", "mape", "smape", "r2", "mase")}
-                metrics[name] = m
-                scores[name] = ts.composite_score(m, sd)
-        status = "ok"
-        if scores:
-            best = min(scores, key=lambda k: (scores[k], k))
-        else:
-            best, status = "drift", "fallback"
-        try:
-            fc = _candidates()[best](y, h)
-            fitted_resid = y[1:] - y[:-1]
-            u = float(np.std(fitted_resid, ddof=1)) if len(fitted_resid) > 1 else 0.0
-        except Exception:
-            fc, u, status = ts.drift_forecast(y, h), 0.0, "fallback"
-        fc = np.maximum(0.0, np.asarray(fc, dtype=float))
-        steps = np.sqrt(np.arange(1, h + 1))
-        lower = np.maximum(0.0, fc - ts.Z95 * u * steps)
-        upper = fc + ts.Z95 * u * steps
-        m = metrics.get(best, {})
-        on_target = bool(m) and m.get("mape", 99) <= 10 and m.get("smape", 99) <= 10
-        return pd.DataFrame({"department": dept, "month_start": months, "yhat": fc, "lower": lower, "upper": upper,
-                             "model": best, "composite": scores.get(best, float("nan")),
-                             "on_target": on_target, "status": status})
+                rows, fc, status = [], np.full(h, np.nan), "failed"
+            m = {k: _mean_finite(rows, k) for k in ("rmse", "mae", "mape", "smape", "r2", "mase")} if rows else {}
+            out.append(pd.DataFrame({"department": dept, "month_start": months, "step": np.arange(1, h + 1),
+                                     "yhat": fc, "model": name, "folds": len(rows), "status": status,
+                                     **{k: m.get(k, np.nan) for k in ("rmse", "mae", "mape", "smape", "mase")}}))
+        return pd.concat(out, ignore_index=True)
 
     return series.groupBy("department").applyInPandas(
-        run, "department string, month_start date, yhat double, lower double, upper double, model string, "
-             "composite double, on_target boolean, status string")
+        run, "department string, month_start date, step int, yhat double, model string, folds int, status string, "
+             "rmse double, mae double, mape double, smape double, mase double")
+
+
+def _boosted_candidate(series: DataFrame, h: int, folds: int = 3, test: int = 6, min_train: int = 24) -> DataFrame:
+    """Pooled boosted-tree candidate: expanding-window backtest per department, then a refit forecast.
+
+    One model per fold origin plus one on all data; their recursions run together.
+    """
+    months = [r[0] for r in series.select("month_start").distinct().orderBy("month_start").collect()]
+    cuts = []
+    for f in range(1, folds + 1):
+        end = len(months) - test * (folds - f)
+        start = end - test
+        if start >= min_train and end <= len(months):
+            cuts.append((f, months[start], months[end - 1]))
+    origins = [c for _, c, _ in cuts] + [None]
+    fc = windows.boosted_forecast(series, "department", "month_start", "y", h, cutoffs=origins)
+    refit_origin = len(origins) - 1
+    out = fc.filter(F.col("origin") == refit_origin).select(
+        "department", "month_start", "step", "yhat", F.lit("boosted_trees").alias("model"), F.lit("ok").alias("status"))
+    if not cuts:
+        return out.select("*", F.lit(0).alias("folds"), *[F.lit(None).cast("double").alias(c)
+                                                           for c in ("rmse", "mae", "mape", "smape", "mase")])
+    stops = {i: stop for i, (_, _, stop) in enumerate(cuts)}
+    in_test = None
+    for i, stop in stops.items():
+        cond = (F.col("origin") == i) & (F.col("month_start") <= F.lit(stop))
+        in_test = cond if in_test is None else in_test | cond
+    errs = fc.filter(in_test).join(series, ["department", "month_start"]).withColumnRenamed("origin", "fold")
+    err = F.col("y") - F.col("yhat")
+    per_fold = errs.groupBy("department", "fold").agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+        (100 * F.avg(F.try_divide(F.abs(err), F.abs("y")))).alias("mape"),
+        (100 * F.avg(F.try_divide(2 * F.abs(err), F.abs("y") + F.abs("yhat")))).alias("smape"))
+    scale = series.withColumn("_d", F.abs(F.col("y") - F.lag("y").over(
+        Window.partitionBy("department").orderBy("month_start")))).groupBy("department").agg(F.avg("_d").alias("_s"))
+    m = per_fold.groupBy("department").agg(F.count(F.lit(1)).cast("int").alias("folds"),
+                                           *[F.avg(c).alias(c) for c in ("rmse", "mae", "mape", "smape")]) \
+        .join(scale, "department", "left").withColumn("mase", F.try_divide(F.col("mae"), F.col("_s"))).drop("_s")
+    return out.join(m, "department", "left")
+
+
+def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
+    """Per department: score every candidate by backtest composite, keep the lowest, forecast 12 months.
+
+    Candidates: Holt-Winters, seasonal ARIMA, trend + seasonality regression, drift (per-series
+    numpy kernels) and pooled boosted trees (MLlib). Bounds: +-1.96 u sqrt(step) with u the sd of
+    one-step differences of the series; lower floored at 0.
+    """
+    series = _series_groups(monthly_series_of(Tables(spark, root))).filter(F.col("y").isNotNull()).cache()
+    cands = _pandas_candidates(series, h)
+    if boosted:
+        cands = cands.unionByName(_boosted_candidate(series, h))
+    stats_ = series.withColumn("_dy", F.col("y") - F.lag("y").over(Window.partitionBy("department").orderBy("month_start"))) \
+        .groupBy("department").agg(F.stddev_samp("y").alias("_sd"), F.stddev_samp("_dy").alias("_u"))
+    c = cands.join(stats_, "department")
+
+    def cap(x):
+        return F.least(F.coalesce(x, F.lit(1.0)), F.lit(1.0))
+
+    composite = (0.2 * cap(F.try_divide(F.col("rmse"), F.col("_sd"))) + 0.2 * cap(F.try_divide(F.col("mae"), F.col("_sd")))
+                 + 0.3 * cap(F.col("mape") / 20) + 0.2 * cap(F.col("smape") / 20) + 0.1 * cap(F.col("mase") / 2))
+    scored = c.withColumn("composite", F.when(F.col("folds") > 0, composite))
+    per_model = scored.groupBy("department", "model").agg(
+        F.first("composite", ignorenulls=True).alias("composite"), F.min(F.col("status") == "ok").alias("_ok"),
+        F.first("mape", ignorenulls=True).alias("_mape"), F.first("smape", ignorenulls=True).alias("_smape"))
+    rank = Window.partitionBy("department").orderBy(F.col("_ok").desc(), F.col("composite").asc_nulls_last(),
+                                                    F.col("model"))
+    best = per_model.withColumn("_r", F.row_number().over(rank)).filter(F.col("_r") == 1).select(
+        "department", "model", "_mape", "_smape", F.col("_ok"))
+    chosen = scored.join(best, ["department", "model"])
+    yhat = F.greatest(F.coalesce(F.col("yhat"), F.lit(0.0)), F.lit(0.0))
+    width = F.lit(ts.Z95) * F.coalesce(F.col("_u"), F.lit(0.0)) * F.sqrt(F.col("step").cast("double"))
+    on_target = F.coalesce((F.col("_mape") <= 10) & (F.col("_smape") <= 10), F.lit(False))
+    status = F.when(F.col("_ok") & F.col("composite").isNotNull(), "ok").when(F.col("_ok"), "unscored") \
+        .otherwise("fallback")
+    return chosen.select("department", "month_start", yhat.alias("yhat"),
+                         F.greatest(yhat - width, F.lit(0.0)).alias("lower"), (yhat + width).alias("upper"),
+                         "model", "composite", on_target.alias("on_target"), status.alias("status"))
 
 
 # ----------------------------------------------------------------- surveys
