@@ -229,14 +229,15 @@ def resolve_keys(batch: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> tu
     """Natural names -> dimension ids before insert.
 
     ``dims`` maps a batch name column to (dimension table with ID and Nombre, id column to fill).
-    Returns (resolved rows with ids, unresolved rows with the failing column).
+    Names match trimmed and case-blind; a NULL name gives a NULL id. Returns (resolved rows with
+    ids, rows with a name that matches no dimension row, listing the failing columns).
     """
     out = batch.withColumn("_missing", F.array().cast("array<string>"))
     for name_col, (dim, id_col) in dims.items():
         d = dim.select(F.col("ID").alias(id_col), F.lower(trim_all("Nombre")).alias("_k_" + name_col))
         out = out.withColumn("_n_" + name_col, F.lower(trim_all(name_col))).join(
             F.broadcast(d), F.col("_n_" + name_col) == F.col("_k_" + name_col), "left")
-        out = out.withColumn("_missing", F.when(F.col(id_col).isNull(),
+        out = out.withColumn("_missing", F.when(F.col(id_col).isNull() & F.col(name_col).isNotNull(),
                                                 F.array_union("_missing", F.array(F.lit(name_col))))
                              .otherwise(F.col("_missing"))).drop("_n_" + name_col, "_k_" + name_col)
     ok = out.filter(F.size("_missing") == 0).drop("_missing")

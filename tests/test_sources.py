@@ -114,3 +114,10 @@ def test_update_assign_and_archive(spark):
                                stamp).collect()
     kept = store.read("reg").collect()
     assert [r.ID for r in gone] == [1] and [r.ID for r in kept] == [2]
+
+
+def test_parse_number_decimal_comma(spark):
+    from ledgerline.plans.contact import parse_number
+    df = spark.createDataFrame([("87,5%",), ("1.234,5",), (" 12 ",), ("n/a",), (None,)], "s string")
+    got = [r.v for r in df.select(parse_number("s").alias("v")).collect()]
+    assert got == [87.5, 1234.5, 12.0, None, None]
