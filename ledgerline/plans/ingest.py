@@ -66,7 +66,10 @@ def load_sales(spark: SparkSession, batch: DataFrame, products: DataFrame, store
     valid, rejected = sales_rejects(batch, products)
     rejected = rejected.withColumn("run_ts", F.lit(run_ts))
     store.append("sales_quarantine", rejected)
-    fresh = insert_new(store, "sales_curated", sale_lines(valid), "venta_id")
+    # the curated table is partitioned by sale month, which a sale never changes, so the
+    # "already stored?" check reads only the months present in this delivery
+    lines = sale_lines(valid).withColumn("sale_month", F.trunc("fecha", "month"))
+    fresh = insert_new(store, "sales_curated", lines, "venta_id", partition_by="sale_month")
     counts = batch.agg(F.count(F.lit(1)).alias("read"), F.count_distinct("venta_id").alias("keys")).first()
     report = {"rows_read": counts["read"], "inserted": fresh.count(),
               "duplicate": counts["read"] - counts["keys"], "rejected": rejected.count()}

@@ -70,14 +70,21 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return base
 
-    def add(self, name: str, df: DataFrame) -> None:
-        """Append rows to table ``name`` (after its latest snapshot)."""
-        df.write.mode("append").parquet(self._rows_dir(name))
+    def add(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Append rows to table ``name`` (after its latest snapshot), optionally partitioned."""
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self._rows_dir(name))
 
     def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot version of ``name``; returns its path."""
-        v = self.versions(name)
-        path = f"{self.table_dir(name)}/v={(v[-1] + 1) if v else 1}"
+        """Write ``df`` as the next snapshot version of ``name``; returns its path.
+
+        Numbering skips every existing version folder, complete or not, so a write that
+        died half-way (no ``_SUCCESS``) is never reused and stays invisible to readers.
+        """
+        taken = [int(e[2:]) for e in self._list(self.table_dir(name)) if e.startswith("v=") and e[2:].isdigit()]
+        path = f"{self.table_dir(name)}/v={max(taken) + 1 if taken else 1}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -105,18 +112,25 @@ def first_per_key(batch: DataFrame, key: str, order: list[str] | None = None) ->
 
 
 def insert_new(store: TableStore, name: str, batch: DataFrame, key: str,
-               order: list[str] | None = None) -> DataFrame:
+               order: list[str] | None = None, partition_by: str | None = None) -> DataFrame:
     """Insert rows whose key is not stored yet; stored rows never change.
 
     The first copy of a repeated key in the batch wins (by ``order``). Only the
     new rows are appended (no rewrite of the stored table); they are returned.
+    With ``partition_by`` (a column whose value never changes for a key, such as
+    a sale's month) rows are stored partitioned by it and the stored keys are
+    read only from the partitions present in the batch, so a daily load does not
+    scan the whole history.
     """
     fresh = first_per_key(batch, key, order)
     stored = store.read(name)
     if stored is not None:
-        fresh = fresh.join(stored.select(key), key, "left_anti")
+        keys = stored.select(key, *([partition_by] if partition_by else []))
+        if partition_by:
+            keys = keys.join(fresh.select(partition_by).distinct(), partition_by, "left_semi")
+        fresh = fresh.join(keys.select(key), key, "left_anti")
     fresh = fresh.checkpoint()
-    store.add(name, fresh)
+    store.add(name, fresh, partition_by)
     return fresh
 
 

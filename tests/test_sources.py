@@ -121,3 +121,13 @@ def test_parse_number_decimal_comma(spark):
     df = spark.createDataFrame([("87,5%",), ("1.234,5",), (" 12 ",), ("n/a",), (None,)], "s string")
     got = [r.v for r in df.select(parse_number("s").alias("v")).collect()]
     assert got == [87.5, 1234.5, 12.0, None, None]
+
+
+def test_half_written_snapshot_is_skipped(spark):
+    root = _tmp()
+    store = TableStore(spark, root)
+    store.replace("t", spark.createDataFrame([(1,)], "k int"))
+    os.makedirs(os.path.join(root, "t", "v=2"))  # a write that died before committing
+    assert store.versions("t") == [1]
+    path = store.replace("t", spark.createDataFrame([(2,)], "k int"))
+    assert path.endswith("v=3") and [r.k for r in store.read("t").collect()] == [2]
