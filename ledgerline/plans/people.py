@@ -450,40 +450,60 @@ def impute_performance(df: DataFrame, seed: int = 42) -> DataFrame:
     return pred.drop("_pf", "prediction")
 
 
-def smote(df: DataFrame, cols: list[str], label: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Synthetic minority rows between near neighbours (Chawla et al. 2002), until classes balance.
-
-    Neighbours come from an LSH similarity join on the minority class, bounded
-    per row to the ``k`` nearest; new rows interpolate at a seeded fraction.
+def smote(df: DataFrame, cols: list[str], label: str, k: int = 5, seed: int = 42, projections: int = 3,
+          block: int = 1000) -> DataFrame:
+    """Synthetic minority rows between near neighbours (Chawla et al. 2002) until classes balance.
+
+    Neighbour candidates are bounded per row: minority rows (standardised) are
+    projected on a few seeded random directions, each projection is ordered with
+    a range-partitioned rank, and the ``k`` rows on either side inside blocks of
+    ``block`` consecutive ranks become candidates. The ``k`` nearest candidates
+    by Euclidean distance are the neighbours; new rows interpolate at a seeded
+    fraction between a row and one of its neighbours.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from ledgerline.operators.ordering import global_rank
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(counts) < 2:
         return df
-    (maj, big), (mino, small) = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+    (_, big), (mino, small) = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
     need = big - small
     if need <= 0 or small < 2:
         return df
     minority = df.filter(F.col(label) == mino).withColumn("_mid", F.monotonically_increasing_id())
-    minority = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="skip").transform(minority).cache()
-    lsh = BucketedRandomProjectionLSH(inputCol="_v", outputCol="_h", bucketLength=2.0, numHashTables=3, seed=seed)
-    model = lsh.fit(minority)
-    pairs = model.approxSimilarityJoin(minority, minority, float("inf"), distCol="_d") \
-        .filter(F.col("datasetA._mid") != F.col("datasetB._mid"))
-    w = Window.partitionBy(F.col("datasetA._mid")).orderBy("_d", F.col("datasetB._mid"))
-    near = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    minority = minority.fillna({c: 0.0 for c in cols}).checkpoint()
+    z, _ = ml.standardize(minority.select("_mid", *cols), cols, "_z")
+    zcols = [c + "_z" for c in cols]
+    z = z.select("_mid", *zcols).cache()
+    cands = None
+    for p_i in range(projections):
+        direction = np.random.default_rng(seed + p_i).normal(size=len(zcols))
+        proj = sum((F.col(c) * F.lit(float(direction[i])) for i, c in enumerate(zcols)), F.lit(0.0))
+        ranked = global_rank(z.select("_mid", proj.alias("_proj")), ["_proj", "_mid"], rank_col="_r")
+        ranked = ranked.withColumn("_blk", F.floor((F.col("_r") - 1) / block))
+        w = Window.partitionBy("_blk").orderBy("_r")
+        near = F.array(*[F.lag("_mid", j).over(w) for j in range(1, k + 1)],
+                       *[F.lead("_mid", j).over(w) for j in range(1, k + 1)])
+        part = ranked.select("_mid", near.alias("_near")) \
+            .select("_mid", F.explode("_near").alias("_other")).filter(F.col("_other").isNotNull())
+        cands = part if cands is None else cands.unionByName(part)
+    a = z.select("_mid", *[F.col(c).alias("a_" + c) for c in zcols])
+    b = z.select(F.col("_mid").alias("_other"), *[F.col(c).alias("b_" + c) for c in zcols])
+    dist = sum((F.col("a_" + c) - F.col("b_" + c)) ** 2 for c in zcols)
+    pairs = cands.distinct().join(a, "_mid").join(b, "_other").withColumn("_d", dist)
+    nearest = pairs.withColumn("_nr", F.row_number().over(Window.partitionBy("_mid").orderBy("_d", "_other"))) \
+        .filter(F.col("_nr") <= k).select("_mid", "_other", "_nr")
     per_row = int(math.ceil(need / small))
-    synth = near.filter(F.col("_r") <= per_row).select(
-        F.col("datasetA").alias("a"), vector_to_array("datasetA._v").alias("va"),
-        vector_to_array("datasetB._v").alias("vb"),
-        ml.hash_unit(F.concat_ws(":", F.col("datasetA._mid").cast("string"), F.col("datasetB._mid").cast("string")),
-                     seed).alias("_g")).limit(need)
-    new_cols = {c: (F.col("va")[i] + F.col("_g") * (F.col("vb")[i] - F.col("va")[i])) for i, c in enumerate(cols)}
-    rows = synth.select(*[new_cols[c].alias(c) if c in cols else F.col(f"a.{c}").alias(c) for c in df.columns])
+    raw_a = minority.select("_mid", *[F.col(c).alias("va_" + c) for c in cols], *[c for c in df.columns if c not in cols])
+    raw_b = minority.select(F.col("_mid").alias("_other"), *[F.col(c).alias("vb_" + c) for c in cols])
+    # sample s of a row uses its ((s mod neighbours) + 1)-th nearest neighbour with its own random gap
+    have = nearest.groupBy("_mid").agg(F.max("_nr").alias("_kk"))
+    samples = have.select("_mid", "_kk", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_s")) \
+        .withColumn("_nr", (F.pmod(F.col("_s"), F.col("_kk")) + 1).cast("int"))
+    chosen = samples.join(nearest, ["_mid", "_nr"]).join(raw_a, "_mid").join(raw_b, "_other") \
+        .withColumn("_g", ml.hash_unit(F.concat_ws(":", F.col("_mid").cast("string"), F.col("_other").cast("string"),
+                                                   F.col("_s").cast("string")), seed))
+    # exactly ``need`` synthetic rows, chosen by a seeded order
+    chosen = chosen.orderBy("_g", "_mid", "_s").limit(need)
+    new_cols = {c: F.col("va_" + c) + F.col("_g") * (F.col("vb_" + c) - F.col("va_" + c)) for c in cols}
+    rows = chosen.select(*[new_cols[c].alias(c) if c in cols else F.col(c) for c in df.columns])
     return df.unionByName(rows)
-
-
-def training_completion_from(training: DataFrame) -> DataFrame:
-    """Public entry for a training-plan table (employee_id, plan_year, status, ...)."""
-    return training_completion_of(training)

@@ -113,3 +113,18 @@ def test_naive_bayes_recovers_planted_words(spark):
     assert metrics["accuracy"] >= 0.9
     r = scored.filter("id = 0").first()
     assert math.isclose(r.p_positive + r.p_neutral + r.p_negative, 1.0, abs_tol=1e-9)
+
+
+def test_smote_balances_with_interpolated_rows(spark):
+    from ledgerline.plans.people import smote
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.normal()), float(rng.normal()), 0) for _ in range(60)]
+    rows += [(float(5 + rng.normal(0, 0.2)), float(5 + rng.normal(0, 0.2)), 1) for _ in range(12)]
+    df = spark.createDataFrame(rows, "x double, y double, label int")
+    out = smote(df, ["x", "y"], "label", k=3)
+    counts = {r.label: r["count"] for r in out.groupBy("label").count().collect()}
+    assert counts == {0: 60, 1: 60}
+    minority = out.filter("label = 1").agg(F.min("x"), F.max("x")).first()
+    lo = min(r[0] for r in rows if r[2] == 1)
+    hi = max(r[0] for r in rows if r[2] == 1)
+    assert lo - 1e-9 <= minority[0] and minority[1] <= hi + 1e-9
