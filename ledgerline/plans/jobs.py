@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import ml
-from ledgerline.plans import contact, credit, sales, waste
+from ledgerline.plans import contact, credit, people, sales, waste
 from ledgerline.sources.store import TableStore, assign_ids, replace_by_key, update_by_key
 from ledgerline.sources.tables import read_table
 
@@ -157,3 +157,36 @@ def append_load_counts(spark: SparkSession, root: str, store: TableStore, run_ts
     counts = sales.load_reconcile(spark, root)
     store.append("load_counts", counts, run_ts or _now())
     return counts
+
+
+def publish_attrition(spark: SparkSession, root: str, store: TableStore, model_dir: str, run_ts=None) -> dict:
+    """Grade and log the attrition model (minute stamp), upsert predictions, write the stayer-risk
+    summary and save the model with its indicator levels."""
+    model, threshold, metrics, scored = people.train_attrition(spark, root)
+    grade = ml.grade_classifier(metrics["recall"], metrics["f1"], metrics["auc"])
+    stamp = (run_ts or _now()).replace(second=0, microsecond=0)
+    rows = [(k, round(float(v), 4)) for k, v in metrics.items()]
+    store.append("attrition_metrics", spark.createDataFrame(rows, "metric string, value double")
+                 .withColumn("grade", F.lit(grade)), stamp)
+    preds = scored.select("employee_id", "probability",
+                          (F.col("probability") >= F.lit(threshold)).cast("int").alias("predicted"),
+                          people.risk_level(F.col("probability")).alias("risk_level"))
+    replace_by_key(store, "attrition_predictions", preds, "employee_id")
+    store.replace("attrition_risk_summary", people.attrition_risk_summary(scored))
+    model.write().overwrite().save(model_dir)
+    return {"grade": grade, **metrics}
+
+
+def publish_sales_forecast(spark: SparkSession, root: str, store: TableStore, run_ts=None) -> dict:
+    """Replace the volume forecast table, append per-run counts, and reconcile rows written with
+    rows expected (history rows + 12 per scenario for every series with enough history)."""
+    hist = sales.monthly_sales(spark, root).cache()
+    fc = sales.volume_forecast_of(hist, sales.scenario_inputs_of(hist))
+    path = store.replace("sales_volume_forecast", fc.filter(F.col("mes").isNotNull()))
+    written = spark.read.parquet(path).count()
+    series_ok = fc.filter(F.col("origen").isin("Forecast 1", "Forecast 2")).select("serie").distinct().count()
+    expected = hist.count() + series_ok * 2 * 12
+    counts = {"rows_written": written, "rows_expected": expected, "series_forecast": series_ok,
+              "reconciled": written == expected}
+    store.append("sales_forecast_runs", spark.createDataFrame([counts]), run_ts or _now())
+    return counts

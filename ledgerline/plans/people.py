@@ -397,8 +397,8 @@ def staff_sentiment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return scored
 
 
-def attrition_model(spark: SparkSession, root: str, as_of: str = AS_OF, seed: int = 42) -> DataFrame:
-    """Boosted-tree attrition probability per employee with a best-F1 (recall >= 0.85) threshold."""
+def train_attrition(spark: SparkSession, root: str, as_of: str = AS_OF, seed: int = 42):
+    """Fit the attrition model; returns (model, threshold, hold-out metrics, every employee scored)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -423,15 +423,42 @@ def attrition_model(spark: SparkSession, root: str, as_of: str = AS_OF, seed: in
                VectorAssembler(inputCols=num + [c + "_o" for c in cats], outputCol="features", handleInvalid="keep"),
                GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)]
     model = Pipeline(stages=stages).fit(train)
-    hold = model.transform(test).withColumn("p", vector_to_array("probability")[1])
+    hold = model.transform(test).withColumn("p", vector_to_array("probability")[1]).cache()
     threshold = ml.best_f1_threshold(hold, "turnover", "p", grid=[round(0.05 * i, 2) for i in range(1, 20)],
                                      min_recall=0.85)
-    scored = model.transform(f).withColumn("probability_", vector_to_array("probability")[1])
-    risk = F.when(F.col("probability_") >= 0.90, "High").when(F.col("probability_") >= 0.70, "Moderate") \
-        .otherwise("No Risk")
-    return scored.select("employee_id", F.col("probability_").alias("probability"),
-                         (F.col("probability_") >= F.lit(threshold)).cast("int").alias("predicted"),
-                         risk.alias("risk_level"))
+    m = ml.confusion_metrics(hold.withColumn("pred", (F.col("p") >= threshold).cast("int")), "turnover", "pred").first()
+    auc = ml.binary_auc(hold.withColumn("p4", F.round("p", 4)), "turnover", "p4")
+    metrics = {"auc": auc, "recall": m["recall"], "f1": m["f1"], "precision": m["precision"],
+               "accuracy": m["accuracy"], "threshold": threshold}
+    scored = model.transform(f).select("employee_id", "turnover", vector_to_array("probability")[1].alias("probability"))
+    return model, threshold, metrics, scored
+
+
+def risk_level(p: F.Column) -> F.Column:
+    """'High' at >= 0.90, 'Moderate' at >= 0.70, otherwise (NULL too) 'No Risk'."""
+    return F.when(p >= 0.90, "High").when(p >= 0.70, "Moderate").otherwise("No Risk")
+
+
+def attrition_model(spark: SparkSession, root: str, as_of: str = AS_OF, seed: int = 42) -> DataFrame:
+    """Boosted-tree attrition probability per employee with a best-F1 (recall >= 0.85) threshold."""
+    _, threshold, _, scored = train_attrition(spark, root, as_of, seed)
+    return scored.select("employee_id", "probability",
+                         (F.col("probability") >= F.lit(threshold)).cast("int").alias("predicted"),
+                         risk_level(F.col("probability")).alias("risk_level"))
+
+
+def attrition_risk_summary(scored: DataFrame) -> DataFrame:
+    """Stayers at >= 0.75 and >= 0.90 (count and % of stayers) and the mean probability of leavers
+    the model flags (true positives at 0.5)."""
+    stay = F.col("turnover") == 0
+    return scored.agg(
+        F.count_if(stay).alias("stayers"),
+        F.count_if(stay & (F.col("probability") >= 0.75)).alias("stayers_at_075"),
+        F.count_if(stay & (F.col("probability") >= 0.90)).alias("stayers_at_090"),
+        F.avg(F.when((F.col("turnover") == 1) & (F.col("probability") >= 0.5), F.col("probability")))
+        .alias("mean_probability_true_positives")) \
+        .withColumn("pct_stayers_at_075", F.try_divide(100.0 * F.col("stayers_at_075"), F.col("stayers"))) \
+        .withColumn("pct_stayers_at_090", F.try_divide(100.0 * F.col("stayers_at_090"), F.col("stayers")))
 
 
 def impute_performance(df: DataFrame, seed: int = 42) -> DataFrame:

@@ -45,3 +45,21 @@ def test_credit_cluster_job_writes_quality_and_profiles(spark, small_dir):
     chosen = [r for r in costs if r.chosen]
     assert n > 0 and len(chosen) == 1 and chosen[0].davies_bouldin is not None
     assert store.read("credit_cluster_profiles").count() == chosen[0].k
+
+
+def test_sales_forecast_job_reconciles(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
+    counts = jobs.publish_sales_forecast(spark, small_dir, store)
+    assert counts["reconciled"] and counts["rows_written"] > 0
+    fc = store.read("sales_volume_forecast")
+    assert fc.filter((F.col("origen") != "Historico") & ~((F.col("lower") <= F.col("m3"))
+                                                          & (F.col("m3") <= F.col("upper")))).count() == 0
+
+
+def test_attrition_job_logs_and_upserts(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
+    out = jobs.publish_attrition(spark, small_dir, store, os.path.join(tempfile.mkdtemp(prefix="model-"), "m"))
+    assert out["grade"] in ("good", "acceptable", "poor")
+    preds = store.read("attrition_predictions")
+    assert preds.count() == preds.select("employee_id").distinct().count() > 0
+    assert store.read("attrition_risk_summary").count() == 1
