@@ -190,3 +190,50 @@ def publish_sales_forecast(spark: SparkSession, root: str, store: TableStore, ru
               "reconciled": written == expected}
     store.append("sales_forecast_runs", spark.createDataFrame([counts]), run_ts or _now())
     return counts
+
+
+def publish_waste_deletes(spark: SparkSession, store: TableStore, keys: DataFrame | None = None,
+                          deleted_at=None) -> int:
+    """Archive the selected register rows (default: NULL or zero quantity) with a deletion stamp and
+    keep the rest as the next snapshot; deleting the same keys again archives nothing."""
+    from ledgerline.sources.store import delete_with_archive
+    reg = store.read("waste_register")
+    keys = keys if keys is not None else waste.delete_keys_default(reg)
+    gone = delete_with_archive(store, "waste_register", "waste_archive", keys, "ID",
+                               deleted_at or dt.datetime(2025, 1, 1))
+    return gone.count()
+
+
+def publish_customer_upsert(spark: SparkSession, root: str, store: TableStore) -> int:
+    """Replace stored customers by key with their latest accepted feed row (new snapshot)."""
+    current = sales.upsert_customers(read_table(spark, root, "drink_customers"))
+    out = replace_by_key(store, "customers_current", current, "cliente_id")
+    return out.count()
+
+
+def publish_customer_segments(spark: SparkSession, root: str, store: TableStore, ks=range(2, 9), seed: int = 42,
+                              run_ts=None) -> int:
+    """Cost and quality per k, cluster profiles, and assignments stamped with the run time."""
+    prof = sales.customer_profile(spark, root)
+    cols = sales.PROFILE_FEATURES
+    feats = prof.select("cliente_id", *[F.col(c).cast("double").alias(c) for c in cols])
+    means = feats.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    feats = feats.fillna({c: means[c] for c in cols if means[c] is not None})
+    scaled, scaler = ml.standardize(feats, cols, "_z")
+    zcols = [c + "_z" for c in cols]
+    scaled = scaled.withColumn("_rid", F.col("cliente_id")).cache()
+    k, assigned, centers, table = ml.choose_k_by_cost_ratio(scaled, zcols, ks, seed)
+    quality = ml.cluster_quality(assigned, zcols)
+    store.replace("segment_costs", spark.createDataFrame(
+        [(kk, cost, score, chosen, quality["silhouette"] if chosen else None,
+          quality["davies_bouldin"] if chosen else None) for kk, cost, score, chosen in table],
+        "k int, cost double, cost_ratio double, chosen boolean, silhouette double, davies_bouldin double"))
+    store.replace("segment_scaler", spark.createDataFrame([(c, m, s) for c, (m, s) in scaler.items()],
+                                                          "feature string, mean double, sd double"))
+    store.replace("segment_centres", spark.createDataFrame(
+        [(i, *map(float, c)) for i, c in enumerate(centers)], ["cluster"] + zcols))
+    store.replace("segment_profiles", ml.cluster_profile(assigned, "cluster", cols))
+    stamped = assigned.select("cliente_id", F.col("cluster").cast("int"), F.lit(k).alias("k"),
+                              F.lit(run_ts or _now()).cast("timestamp").alias("run_ts"))
+    path = store.replace("segment_assignments", stamped)
+    return spark.read.parquet(path).count()

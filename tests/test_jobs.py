@@ -63,3 +63,16 @@ def test_attrition_job_logs_and_upserts(spark, small_dir):
     preds = store.read("attrition_predictions")
     assert preds.count() == preds.select("employee_id").distinct().count() > 0
     assert store.read("attrition_risk_summary").count() == 1
+
+
+def test_delete_upsert_and_segment_jobs(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
+    jobs.publish_waste_register(spark, small_dir, store)
+    before = store.read("waste_register").count()
+    gone = jobs.publish_waste_deletes(spark, store)
+    assert gone > 0 and store.read("waste_register").count() == before - gone
+    assert jobs.publish_waste_deletes(spark, store) == 0
+    n1 = jobs.publish_customer_upsert(spark, small_dir, store)
+    assert jobs.publish_customer_upsert(spark, small_dir, store) == n1
+    assert jobs.publish_customer_segments(spark, small_dir, store, ks=range(2, 4)) > 0
+    assert store.read("segment_costs").filter("chosen").count() == 1
