@@ -237,3 +237,17 @@ def publish_customer_segments(spark: SparkSession, root: str, store: TableStore,
                               F.lit(run_ts or _now()).cast("timestamp").alias("run_ts"))
     path = store.replace("segment_assignments", stamped)
     return spark.read.parquet(path).count()
+
+
+def publish_overtime_forecast(spark: SparkSession, root: str, store: TableStore, run_ts=None,
+                              boosted: bool = True) -> int:
+    """Append every candidate's backtest metrics with the run time, replace the forecast table and
+    write the per-department forecast summary."""
+    scored = people.overtime_candidates(spark, root, boosted=boosted).checkpoint()
+    metrics = scored.groupBy("department", "model").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("folds", "rmse", "mae", "mape", "smape", "mase", "composite")])
+    store.append("overtime_model_metrics", metrics, run_ts or _now())
+    forecast = people.choose_overtime_forecast(scored)
+    path = store.replace("overtime_forecast", forecast)
+    store.replace("overtime_forecast_summary", people.forecast_summaries(spark.read.parquet(path)))
+    return spark.read.parquet(path).count()

@@ -259,12 +259,12 @@ def _boosted_candidate(series: DataFrame, h: int, folds: int = 3, test: int = 6,
     return out.join(m, "department", "left")
 
 
-def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
-    """Per department: score every candidate by backtest composite, keep the lowest, forecast 12 months.
+def overtime_candidates(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
+    """Every candidate's 12-month forecast rows with its backtest metrics and composite score.
 
     Candidates: Holt-Winters, seasonal ARIMA, trend + seasonality regression, drift (per-series
-    numpy kernels) and pooled boosted trees (MLlib). Bounds: +-1.96 u sqrt(step) with u the sd of
-    one-step differences of the series; lower floored at 0.
+    numpy kernels) and pooled boosted trees (MLlib). composite = .2 RMSE/sd + .2 MAE/sd +
+    .3 MAPE/20 + .2 sMAPE/20 + .1 MASE/2, each ratio capped at 1.
     """
     series = _series_groups(monthly_series_of(Tables(spark, root))).filter(F.col("y").isNotNull()).cache()
     cands = _pandas_candidates(series, h)
@@ -279,7 +279,18 @@ def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool
 
     composite = (0.2 * cap(F.try_divide(F.col("rmse"), F.col("_sd"))) + 0.2 * cap(F.try_divide(F.col("mae"), F.col("_sd")))
                  + 0.3 * cap(F.col("mape") / 20) + 0.2 * cap(F.col("smape") / 20) + 0.1 * cap(F.col("mase") / 2))
-    scored = c.withColumn("composite", F.when(F.col("folds") > 0, composite))
+    return c.withColumn("composite", F.when(F.col("folds") > 0, composite))
+
+
+def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
+    """Per department: keep the candidate with the lowest backtest composite and forecast 12 months.
+
+    Bounds: +-1.96 u sqrt(step), u the sd of one-step differences of the series; lower floored at 0.
+    """
+    return choose_overtime_forecast(overtime_candidates(spark, root, h, boosted))
+
+
+def choose_overtime_forecast(scored: DataFrame) -> DataFrame:
     per_model = scored.groupBy("department", "model").agg(
         F.first("composite", ignorenulls=True).alias("composite"), F.min(F.col("status") == "ok").alias("_ok"),
         F.first("mape", ignorenulls=True).alias("_mape"), F.first("smape", ignorenulls=True).alias("_smape"))
@@ -298,6 +309,18 @@ def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool
                          "model", "composite", on_target.alias("on_target"), status.alias("status"))
 
 
+def forecast_summaries(forecast: DataFrame) -> DataFrame:
+    """Per department: mean, first, last, trend % (flat within +-2) and mean band width % of the forecast."""
+    first_last = forecast.groupBy("department", "model").agg(
+        F.avg("yhat").alias("mean"), F.min_by("yhat", "month_start").alias("first"),
+        F.max_by("yhat", "month_start").alias("last"),
+        F.avg(F.try_divide(100.0 * (F.col("upper") - F.col("lower")), F.abs("yhat"))).alias("band_width_pct"))
+    trend = F.try_divide(100.0 * (F.col("last") - F.col("first")), F.col("first"))
+    return first_last.withColumn("trend_pct", trend).withColumn(
+        "trend", F.when(F.abs(F.col("trend_pct")) <= 2, "flat").when(F.col("trend_pct") > 0, "up")
+        .when(F.col("trend_pct") < 0, "down"))
+
+
 # ----------------------------------------------------------------- surveys
 
 def staff_issue_mix(spark: SparkSession, root: str, keywords=None) -> DataFrame:

@@ -76,3 +76,14 @@ def test_delete_upsert_and_segment_jobs(spark, small_dir):
     assert jobs.publish_customer_upsert(spark, small_dir, store) == n1
     assert jobs.publish_customer_segments(spark, small_dir, store, ks=range(2, 4)) > 0
     assert store.read("segment_costs").filter("chosen").count() == 1
+
+
+def test_overtime_forecast_job_logs_candidates(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
+    n = jobs.publish_overtime_forecast(spark, small_dir, store, boosted=False)
+    fc = store.read("overtime_forecast")
+    assert n == fc.count() > 0
+    assert fc.filter(~((F.col("lower") <= F.col("yhat")) & (F.col("yhat") <= F.col("upper")))).count() == 0
+    models = store.read_log("overtime_model_metrics").select("model").distinct().count()
+    assert models == 4
+    assert store.read("overtime_forecast_summary").count() == fc.select("department").distinct().count()
