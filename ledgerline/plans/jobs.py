@@ -251,3 +251,22 @@ def publish_overtime_forecast(spark: SparkSession, root: str, store: TableStore,
     path = store.replace("overtime_forecast", forecast)
     store.replace("overtime_forecast_summary", people.forecast_summaries(spark.read.parquet(path)))
     return spark.read.parquet(path).count()
+
+
+def publish_staff_clusters(spark: SparkSession, root: str, store: TableStore, ks=range(2, 9), seed: int = 42) -> int:
+    """Explained variance and loadings per component, silhouette and grade of the chosen k,
+    cost per k, and the assignments."""
+    assigned, k, explained, loadings, table, pcols = people.staff_cluster_model(spark, root, ks, seed)
+    store.replace("staff_pca_variance", spark.createDataFrame(
+        explained, "component int, variance_share double, cumulative_share double"))
+    store.replace("staff_pca_loadings", spark.createDataFrame(loadings, "component int, feature string, loading double"))
+    quality = ml.cluster_quality(assigned, pcols)
+    sil = quality["silhouette"]
+    grade = "good" if sil is not None and sil >= 0.5 else "acceptable" if sil is not None and sil >= 0.3 else "poor"
+    store.replace("staff_cluster_costs", spark.createDataFrame(
+        [(kk, cost, score, chosen, sil if chosen else None, grade if chosen else None)
+         for kk, cost, score, chosen in table],
+        "k int, cost double, drop_ratio double, chosen boolean, silhouette double, grade string"))
+    path = store.replace("staff_clusters", assigned.select("employee_id", F.col("cluster").cast("int"),
+                                                           F.lit(k).alias("k")))
+    return spark.read.parquet(path).count()

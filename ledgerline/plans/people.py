@@ -358,31 +358,13 @@ def employee_features(t: Tables, as_of: str = AS_OF) -> DataFrame:
     return out.withColumn("tenure_years", tenure_years("hire_date", "termination_date", as_of))
 
 
-def staff_clusters(spark: SparkSession, root: str, ks=range(2, 9), seed: int = 42) -> DataFrame:
-    """PCA (80% variance) on standardised features, then k-means with the largest drop-ratio elbow."""
-    t = Tables(spark, root)
-    f = employee_features(t)
-    num = ["age", "salary", "performance_score", "tenure_years", "avg_hours_worked", "avg_overtime_hours",
-           "avg_satisfaction_score"]
-    meds = f.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in num]).first()
-    for c in num:
-        f = f.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(meds[c])))
-    depts = [r[0] for r in f.select("department").distinct().orderBy("department").collect()]
-    for d in depts:
-        f = f.withColumn(f"dept_{d}", F.when(F.col("department") == d, 1.0).otherwise(0.0))
-    cols = num + [f"dept_{d}" for d in depts]
-    scaled, _ = ml.standardize(f, cols, "_z")
-    zcols = [c + "_z" for c in cols]
-    comps = pca_scores(scaled.select("employee_id", *zcols), zcols, 0.8)
-    pcols = [c for c in comps.columns if c.startswith("pc")]
-    comps = comps.withColumn("_rid", F.col("employee_id")).cache()
-    k, assigned, _, _ = ml.choose_k_by_cost_ratio(comps, pcols, ks, seed, rule="drops")
-    return assigned.select("employee_id", F.col("cluster").cast("int"), F.lit(k).alias("k"))
+def pca_fit(df: DataFrame, cols: list[str], variance: float = 0.8, k: int | None = None):
+    """Principal components from one covariance aggregate (a p x p matrix on the driver).
 
-
-def pca_scores(df: DataFrame, cols: list[str], variance: float = 0.8, k: int | None = None) -> DataFrame:
-    """Principal-component scores: covariance from one aggregate, eigen-decomposed on the driver
-    (a p x p matrix), scores computed as column expressions."""
+    Returns (scores DataFrame with pc1..pck, explained [(component, variance share, cumulative)],
+    loadings [(component, column, loading = vector x sqrt(eigenvalue))]). Component signs are
+    fixed so the largest-magnitude entry is positive; k is fixed or the fewest reaching ``variance``.
+    """
     p = len(cols)
     aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)]
@@ -393,19 +375,56 @@ def pca_scores(df: DataFrame, cols: list[str], variance: float = 0.8, k: int | N
             cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
-    vals, vecs = vals[order], vecs[:, order]
-    share = np.cumsum(vals) / vals.sum() if vals.sum() > 0 else np.ones(p)
+    vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
+    total = vals.sum()
+    share = vals / total if total > 0 else np.zeros(p)
+    cum = np.cumsum(share)
     if k is None:
-        k = int(np.searchsorted(share, variance - 1e-12) + 1)
+        k = int(np.searchsorted(cum, variance - 1e-12) + 1)
     k = max(1, min(k, p))
     means = [row[f"m{i}"] for i in range(p)]
-    exprs = []
+    exprs, loadings = [], []
     for j in range(k):
         v = vecs[:, j] * (1 if vecs[np.argmax(np.abs(vecs[:, j])), j] >= 0 else -1)
         e = sum(((F.col(c) - F.lit(means[i])) * F.lit(float(v[i])) for i, c in enumerate(cols)), F.lit(0.0))
         exprs.append(e.alias(f"pc{j + 1}"))
+        loadings += [(j + 1, c, float(v[i] * np.sqrt(vals[j]))) for i, c in enumerate(cols)]
     keep = [c for c in df.columns if c not in cols]
-    return df.select(*keep, *exprs)
+    explained = [(j + 1, float(share[j]), float(cum[j])) for j in range(p)]
+    return df.select(*keep, *exprs), explained, loadings
+
+
+def pca_scores(df: DataFrame, cols: list[str], variance: float = 0.8, k: int | None = None) -> DataFrame:
+    """Principal-component scores (see :func:`pca_fit`)."""
+    return pca_fit(df, cols, variance, k)[0]
+
+
+def staff_cluster_model(spark: SparkSession, root: str, ks=range(2, 9), seed: int = 42):
+    """(assigned rows, k, explained variance, loadings, cost table, component columns) for staff clusters."""
+    t = Tables(spark, root)
+    f = employee_features(t)
+    num = ["age", "salary", "performance_score", "tenure_years", "avg_hours_worked", "avg_overtime_hours",
+           "avg_satisfaction_score"]
+    meds = f.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in num]).first()
+    for c in num:
+        f = f.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(meds[c])))
+    depts = [r[0] for r in f.select("department").distinct().orderBy("department").collect()]
+    for d in depts:
+        f = f.withColumn(f"dept_{d}", F.when(F.col("department") == d, 1.0).otherwise(0.0))
+    cols = num + [f"dept_{d}" for d in depts]
+    scaled, _ = ml.standardize(f, cols, "_z")
+    zcols = [c + "_z" for c in cols]
+    comps, explained, loadings = pca_fit(scaled.select("employee_id", *zcols), zcols, 0.8)
+    pcols = [c for c in comps.columns if c.startswith("pc")]
+    comps = comps.withColumn("_rid", F.col("employee_id")).cache()
+    k, assigned, _, table = ml.choose_k_by_cost_ratio(comps, pcols, ks, seed, rule="drops")
+    return assigned, k, explained, loadings, table, pcols
+
+
+def staff_clusters(spark: SparkSession, root: str, ks=range(2, 9), seed: int = 42) -> DataFrame:
+    """PCA (80% variance) on standardised features, then k-means with the largest drop-ratio elbow."""
+    assigned, k, _, _, _, _ = staff_cluster_model(spark, root, ks, seed)
+    return assigned.select("employee_id", F.col("cluster").cast("int"), F.lit(k).alias("k"))
 
 
 def staff_sentiment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -87,3 +87,11 @@ def test_overtime_forecast_job_logs_candidates(spark, small_dir):
     models = store.read_log("overtime_model_metrics").select("model").distinct().count()
     assert models == 4
     assert store.read("overtime_forecast_summary").count() == fc.select("department").distinct().count()
+
+
+def test_staff_cluster_job_writes_pca_tables(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
+    n = jobs.publish_staff_clusters(spark, small_dir, store, ks=range(2, 5))
+    var = store.read("staff_pca_variance").orderBy("component").collect()
+    assert n > 0 and abs(var[-1].cumulative_share - 1.0) < 1e-9
+    assert store.read("staff_cluster_costs").filter("chosen").count() == 1
