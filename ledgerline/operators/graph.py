@@ -191,17 +191,14 @@ def louvain(edges: DataFrame, max_levels: int = 10, max_moves: int = 20) -> Data
                                 (F.col("k_in") - F.coalesce(F.col("k_own"), F.lit(0.0)))
                                 - F.col("k") * (F.col("tot") - (F.col("tot_own") - F.col("k"))) / F.lit(m2)))
             best = cand.filter(F.col("gain") > 1e-12).groupBy("node").agg(
-                F.max_by("c", F.struct("gain", F.col("c"))).alias("best"))
-            best = best.filter(F.pmod(F.xxhash64("node", F.lit(rnd)), F.lit(2)) == 0)
-            n_moves = best.count()
-            if n_moves == 0:
-                if rnd > 0 and not moved_any:
-                    break
-                if rnd > 1:
-                    break
-                continue
+                F.max_by("c", F.struct("gain", F.col("c"))).alias("best")).checkpoint()
+            if best.limit(1).count() == 0:
+                break  # no node gains by moving: a local optimum of this level
+            # move a seeded random half per round so two neighbours do not swap back and forth
+            half = best.filter(F.pmod(F.xxhash64("node", F.lit(rnd)), F.lit(2)) == 0)
+            moving = half if half.limit(1).count() > 0 else best
             moved_any = True
-            comm = _checkpointed(comm.join(best, "node", "left")
+            comm = _checkpointed(comm.join(moving, "node", "left")
                                  .select("node", F.coalesce("best", "comm").alias("comm")))
         if not moved_any:
             break
