@@ -327,7 +327,7 @@ def staff_issue_mix(spark: SparkSession, root: str, keywords=None) -> DataFrame:
     surveys = Tables(spark, root).staff_surveys.filter(F.col("response").isNotNull())
     cls = F.when(F.col("satisfaction_score") <= 2, "negative").when(F.col("satisfaction_score") == 3, "neutral")
     docs = surveys.withColumn("class", cls).filter(F.col("class").isNotNull())
-    docs = docs.withColumn("tokens", text.tokens(F.col("response")))
+    docs = docs.withColumn("tokens", text.tokens(F.col("response"))).filter(F.size("tokens") > 0)
     tagged = text.tag_issues(docs, "tokens", keywords or STAFF_ISSUE_KEYWORDS)
     agg = tagged.groupBy("class", "issue").agg(F.count(F.lit(1)).alias("responses"))
     return agg.withColumn("share_pct", F.lit(100.0) * F.col("responses") / F.sum("responses").over(
