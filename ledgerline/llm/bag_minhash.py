@@ -103,20 +103,15 @@ def signatures(keys: np.ndarray, texts: np.ndarray, weights: np.ndarray, n: int,
     return np.where(np.isinf(best), _NONE, best.astype(np.float32).view(np.uint32))
 
 
-def occurrences(keys: np.ndarray) -> np.ndarray:
-    """Sorted numbers that stand for a text's shingles, the second occurrence of one apart from its first, and so on.
+def occurrences(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For the shingles of texts one after another, numbers that tell a text's second occurrence of one from its first.
 
-    The overlap of two such sets is the overlap of the multisets.
+    The overlap of two texts' sets of numbers is the overlap of their multisets.
     """
-    keys = np.sort(keys)
-    first = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1]) if len(keys) else np.zeros(0, int)
+    order = np.lexsort((keys, owner))
+    keys, owner = keys[order], owner[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
     nth = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
-    return np.sort(mix(keys + nth.astype(np.uint64) * _GOLD))
-
-
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts from their :func:`occurrences`."""
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    common = int((both[1:] == both[:-1]).sum())
-    return common / max(1, len(both) - common)
+    return mix(keys + nth.astype(np.uint64) * _GOLD)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bag_minhash import mix, occurrences, shingles, signatures, similarity, weighted
+from ledgerline.llm.bag_minhash import mix, occurrences, shingles, signatures, weighted
 from ledgerline.llm.common import connected_components, read, written
 
 THRESHOLD = 0.8
@@ -30,6 +30,7 @@ PLANES = 3
 #: Standard errors by which a signature may miss the threshold.
 SLACK = 4.0
 _CHUNK_WORDS = 1_000_000
+_COMPARED = ("id", "part", "bands", "planes", "bag")
 
 
 def _words(text: Column) -> Column:
@@ -89,31 +90,25 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, words, ends in _lists(batch.column("words")):
             keys, owner = shingles(words, ends)
-            cuts = np.searchsorted(owner, np.arange(1, len(ends)))
+            found, sizes = occurrences(keys, owner), np.bincount(owner, minlength=len(ends))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(rows.start, rows.stop - rows.start),
-                 pa.array([occurrences(k).tobytes() for k in np.split(keys, cuts)], pa.binary())], ["id", "bag"])
+                 pa.ListArray.from_arrays(offsets, pa.array(found.view(np.int64)))], ["id", "bag"])
 
 
-def _verified(threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            real = [similarity(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
-                    >= threshold for x, y in zip(batch.column("bag_a"), batch.column("bag_b"))]
-            yield batch.select(["a", "b"]).filter(pa.array(real, pa.bool_()))
-
-    return run
+def _bags(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The word-run multiset (``bag``) of each text in ``ids``, as a set of numbers."""
+    return written(texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"])
+                   .select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+                   .mapInArrow(_occurrences, "id long, bag array<long>"))
 
 
-def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts really overlap enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = written(texts.join(ids, "doc_id", "left_semi")
-                   .select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
-                   .mapInArrow(_occurrences, "id long, bag binary"))
-    both = (pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-            .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b"))
-    return written(both.select("a", "b", "bag_a", "bag_b").mapInArrow(_verified(threshold), "a long, b long"))
+def _overlaps(a: str, b: str, threshold: float) -> Column:
+    """Whether two bags have a Jaccard similarity of ``threshold`` or more."""
+    common = F.size(F.array_intersect(a, b))
+    return common >= threshold * (F.size(a) + F.size(b) - common)
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -145,7 +140,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     near_centre = written(members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                           .distinct().join(planes, "a").join(others, "b")
                           .filter(_possible("pa", "pb", threshold)).select("a", "b"))
-    links = _links(near_centre, texts, threshold)
+    bags = _bags(near_centre.select(F.explode(F.array("a", "b")).alias("id")), texts)
+    links = written(near_centre.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
+                    .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
+                    .filter(_overlaps("bag_a", "bag_b", threshold)).select("a", "b"))
     components = connected_components(links)
 
     # what is still apart in a group of three or more, except for its largest part, against the whole group
@@ -154,18 +152,17 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     parts = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
     apart = written(parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("largest"),
                                               F.count("*").alias("k")).filter("k > 1").select("band", "largest"))
-    rest = written(placed.join(apart, "band").filter("id <> centre").join(known, "id")
-                   .select("band", "id", "part", "largest", "bands", "planes"))
-    one = rest.filter("part <> largest").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"),
-                                                F.col("bands").alias("bands_a"), F.col("planes").alias("pa"))
-    two = rest.select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "largest",
-                      F.col("bands").alias("bands_b"), F.col("planes").alias("pb"))
-    first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True)
-    pairs = written(one.alias("l").join(
-        two.alias("r"), (F.col("l.band") == F.col("r.band")) & (F.col("part_a") != F.col("part_b"))
-        & ((F.col("part_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & _possible("pa", "pb", threshold)
-        & (F.element_at("bands_a", first_common.cast("int")) == F.col("l.band"))).select("a", "b"))
-    links = links.unionByName(_links(pairs, texts, threshold))
+    rest = written(placed.join(apart, "band").filter("id <> centre").select("band", "id", "part", "largest"))
+    rest = (rest.join(known, "id").join(_bags(rest, texts), "id"))
+    one = rest.filter("part <> largest").select("band", *[F.col(c).alias(f"{c}_a") for c in _COMPARED])
+    two = rest.select(F.col("band").alias("band_b"), "largest", *[F.col(c).alias(f"{c}_b") for c in _COMPARED])
+    first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True).cast("int")
+    found = written(one.join(
+        two, (F.col("band") == F.col("band_b")) & (F.col("part_a") != F.col("part_b"))
+        & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
+        & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band"))
+        & _overlaps("bag_a", "bag_b", threshold)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    links = links.unionByName(found)
     components = connected_components(links)
 
     classes = written(same.join(components, F.col("first") == F.col("node"), "left")
