@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def strip_prefix(c, pattern: str) -> Column:
 
 
 def _escape(sep: str) -> str:
-    return "".join("\\\\" + ch if ch in ".^$*+?()[]{}|\\\\" else ch for ch in sep)
+    return re.sub(r"([.^$*+?()\[\]{}|\\])", r"\\\1", sep)
 
 
 def path_features(c, sep: str = ",") -> dict[str, Column]:

@@ -160,10 +160,11 @@ def louvain(edges: DataFrame, max_levels: int = 10, max_moves: int = 20) -> Data
     """
     und = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
     und = und.groupBy("a", "b").agg(F.sum("weight").cast("double").alias("w"))
-    sym = und.select(F.col("a").alias("u"), F.col("b").alias("v"), "w") \
+    loop = F.when(F.col("a") == F.col("b"), 2.0).otherwise(1.0)  # both ends of a self-loop are at its node
+    sym = und.select(F.col("a").alias("u"), F.col("b").alias("v"), (F.col("w") * loop).alias("w")) \
         .union(und.filter(F.col("a") != F.col("b")).select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
     sym = _checkpointed(sym)
-    m2 = sym.agg(F.sum("w")).first()[0] or 0.0  # = 2m counting both directions (self-loops once)
+    m2 = sym.agg(F.sum("w")).first()[0] or 0.0  # = 2m counting both ends of every edge
     membership = _checkpointed(sym.select(F.col("u").alias("node")).distinct()
                                .withColumn("comm", F.col("node")))
     level_graph = sym

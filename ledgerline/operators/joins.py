@@ -4,8 +4,7 @@ Broadcast decisions are size-checked. By default they are left to Spark's
 planner, which broadcasts a side only when its measured size (file statistics
 at planning time, shuffle statistics at run time under adaptive execution) is
 below ``spark.sql.autoBroadcastJoinThreshold``; larger sides get a shuffle
-join, where adaptive execution can still split skewed partitions. ``bounded``
-can additionally force a broadcast behind an explicit row-count check.
+join, where adaptive execution can still split skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,32 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def row_bound(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops reading at max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """A join side whose broadcast is size-checked.
-
-    Without ``max_rows`` the frame is returned as is and Spark's planner decides
-    by measured size. With ``max_rows`` a broadcast hint is added only when the
-    frame provably has at most that many rows (a bounded count that stops at
-    ``max_rows + 1``).
-    """
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if row_bound(df, max_rows) else df
-
-
-def enrich(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_rows: int | None = None) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Left (or inner) equi-join of a fact to a dimension, broadcast when small."""
-    return fact.join(bounded(dim, max_rows), on, how)
+    return fact.join(dim, on, how)
 
 
 def check_references(child: DataFrame, parent: DataFrame, child_key: str,
@@ -69,8 +46,7 @@ def validity_intervals(history: DataFrame, key: str, ts: str, order_col: str) ->
 
 
 def asof_join(facts: DataFrame, history: DataFrame, key: str, fact_ts: str, hist_ts: str,
-              order_col: str, how: str = "left", prefix: str = "",
-              max_rows: int | None = None) -> DataFrame:
+              order_col: str, how: str = "left", prefix: str = "") -> DataFrame:
     """Attach the history row in force at ``fact_ts``: latest ``hist_ts`` <= it.
 
     Implemented as an equi-join on ``key`` plus a range condition on the
@@ -85,7 +61,7 @@ def asof_join(facts: DataFrame, history: DataFrame, key: str, fact_ts: str, hist
     cond = ((F.col(key) == F.col("_asof_key"))
             & (F.col(fact_ts) >= F.col("valid_from"))
             & (F.col("valid_to").isNull() | (F.col(fact_ts) < F.col("valid_to"))))
-    return facts.join(bounded(iv, max_rows), cond, how).drop("_asof_key", "valid_from", "valid_to")
+    return facts.join(iv, cond, how).drop("_asof_key", "valid_from", "valid_to")
 
 
 def interval_days(ranges: DataFrame, start: str, end: str, day_col: str = "dia") -> DataFrame:
@@ -98,7 +74,7 @@ def interval_days(ranges: DataFrame, start: str, end: str, day_col: str = "dia")
 
 
 def interval_join(facts: DataFrame, ranges: DataFrame, fact_ts: str, start: str, end: str,
-                  how: str = "left", max_rows: int | None = None) -> DataFrame:
+                  how: str = "left") -> DataFrame:
     """Ranges active on each fact's date (both ends inclusive): day expansion + equi-join."""
     days = interval_days(ranges, start, end, "_iv_day")
-    return facts.join(bounded(days, max_rows), F.col(fact_ts) == F.col("_iv_day"), how).drop("_iv_day")
+    return facts.join(days, F.col(fact_ts) == F.col("_iv_day"), how).drop("_iv_day")

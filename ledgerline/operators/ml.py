@@ -57,8 +57,8 @@ def _nearest(cols: list[str], centers: list[list[float]]) -> F.Column:
     return F.array_min(cands)
 
 
-def lloyd_many(df: DataFrame, cols: list[str], starts: dict[int, list[list[float]]], max_iter: int = 100,
-               tol: float = 1e-12):
+def lloyd_many(df: DataFrame, cols: list[str], starts: dict[int, list[list[float]]],
+               tol: float = 1e-9):
     """Lloyd iterations for several k at once: one aggregate per round for every k.
 
     Each row is expanded into one (k, nearest cluster) entry per candidate k,
@@ -69,10 +69,7 @@ def lloyd_many(df: DataFrame, cols: list[str], starts: dict[int, list[list[float
     """
     centers = {k: [list(map(float, c)) for c in v] for k, v in starts.items()}
     done: dict[int, float] = {}
-    for _ in range(max_iter):
-        todo = [k for k in centers if k not in done]
-        if not todo:
-            break
+    while todo := [k for k in centers if k not in done]:
         entries = F.array(*[F.struct(F.lit(k).alias("kk"), _nearest(cols, centers[k]).alias("n")) for k in todo])
         agg = (df.select(*cols, F.explode(entries).alias("e"))
                .groupBy(F.col("e.kk").alias("kk"), F.col("e.n.k").alias("c"))
@@ -90,10 +87,6 @@ def lloyd_many(df: DataFrame, cols: list[str], starts: dict[int, list[list[float
             centers[k] = new
             if same:
                 done[k] = cost
-    for k in centers:
-        if k not in done:
-            row = df.select(_nearest(cols, centers[k]).alias("n")).agg(F.sum("n.d")).first()
-            done[k] = float(row[0] or 0.0)
     return {k: (centers[k], done[k]) for k in centers}
 
 

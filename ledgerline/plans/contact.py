@@ -17,7 +17,6 @@ from ledgerline.functions.arith import pct, safe_ratio
 from ledgerline.functions.calendar import month_start, week_start
 from ledgerline.operators import graph, stats, text
 from ledgerline.operators.clean import quality_report, trim_all
-from ledgerline.operators.joins import bounded
 from ledgerline.operators.ordering import global_rank
 from ledgerline.sources.tables import Tables
 
@@ -223,8 +222,8 @@ def case_box_stats(spark: SparkSession, root: str, value: str = "aht", by: str =
                               F.avg(value).alias("mean"))
     q = q.select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"), "mean")
-    fences = bounded(q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                              (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi")))
+    fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+                              (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     counts = cases.join(fences, by).groupBy(by).agg(
         F.count_if(F.col(value) < F.col("_lo")).alias("low_outliers"),
         F.count_if(F.col(value) > F.col("_hi")).alias("high_outliers"))
@@ -297,7 +296,7 @@ def anderson_darling(df: DataFrame, cols: list[str]) -> DataFrame:
     ln_phi, ln_sf = stats.log_normal_tails(z)
     i, n = F.col("i").cast("double"), F.col("n").cast("double")
     term = (2 * i - 1) * ln_phi + (2 * n + 1 - 2 * i) * ln_sf
-    summed = (ranked.join(bounded(mom), "column_name")
+    summed = (ranked.join(mom, "column_name")
               .filter(F.col("_sd") > 0)
               .groupBy("column_name").agg(F.sum(term).alias("_s")))
     out = mom.join(summed, "column_name", "left")
@@ -378,6 +377,38 @@ def sentiment_breakdown(spark: SparkSession, root: str) -> DataFrame:
                       (F.lit(100.0) * F.col("cases") / tot).alias("share_pct"))
 
 
+# ----------------------------------------------------------------- service limits
+
+#: Minutes in which a case of each channel should be resolved.
+SLA_LIMITS = {"chatbot": 10, "phone": 30, "email": 1440}
+
+
+def sla_limit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded SLA flags against each channel's time limit, and attainment by the limit.
+
+    One row per channel with a limit and one for ``ALL`` of them. Times and flags
+    count as recorded.
+    """
+    limits = F.create_map(*[F.lit(x) for pair in SLA_LIMITS.items() for x in pair])
+    raw = Tables(spark, root).support_cases.select("case_id", "channel", "resolution_time_min", "resolved_in_sla")
+    cases = (raw.dropDuplicates(["case_id"]).withColumn("channel", F.lower(F.trim("channel")))
+             .withColumn("limit_min", F.try_element_at(limits, F.col("channel"))).filter("limit_min is not null"))
+    time, flag = F.col("resolution_time_min"), F.col("resolved_in_sla")
+    timed = time.isNotNull() & ~F.isnan(time)
+    within = timed & (time <= F.col("limit_min"))
+    counts = cases.groupBy("channel", "limit_min").agg(
+        F.count("*").alias("cases"), F.count_if(timed).alias("timed"), F.count_if(within).alias("within_limit"),
+        F.count_if(within & (flag == 0)).alias("flagged_late"),
+        F.count_if(timed & ~within & (flag == 1)).alias("flagged_met"))
+    sums = ["cases", "timed", "within_limit", "flagged_late", "flagged_met"]
+    total = (counts.groupBy().agg(*[F.sum(c).alias(c) for c in sums]).filter("cases is not null")
+             .select(F.lit("ALL").alias("channel"), F.lit(None).cast("int").alias("limit_min"), *sums))
+    return (counts.unionByName(total)
+            .select("channel", "limit_min", "cases", "timed", "within_limit",
+                    F.try_divide(100.0 * F.col("within_limit"), F.col("timed")).alias("sla_pct"),
+                    "flagged_late", "flagged_met"))
+
+
 # ----------------------------------------------------------------- interval report
 
 def parse_number(c) -> F.Column:

@@ -18,7 +18,7 @@ from ledgerline.operators.joins import check_references
 from ledgerline.plans.sales import sale_lines
 from ledgerline.session import scratch_path
 from ledgerline.sources.store import TableStore, first_per_key, insert_new
-from ledgerline.sources.tables import KEYS, SCHEMAS, read_table
+from ledgerline.sources.tables import KEYS, SCHEMAS, read_table, table_path
 
 REQUIRED = {
     "employees": ["employee_id", "department", "status", "hire_date"],
@@ -39,6 +39,12 @@ def check_columns(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def checked_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The typed table, after a look at the columns that its files really have."""
+    check_columns(spark.read.parquet(table_path(root, name)), name)
+    return read_table(spark, root, name)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -80,7 +86,7 @@ def load_sales(spark: SparkSession, batch: DataFrame, products: DataFrame, store
 def sales_daily_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Run the daily load of all delivered lines into a curated table and return that table."""
     store = TableStore(spark, store_root or scratch_path(spark, "sales_daily_load", unique=True))
-    load_sales(spark, read_table(spark, root, "drink_sales"), read_table(spark, root, "drink_products"), store)
+    load_sales(spark, checked_table(spark, root, "drink_sales"), read_table(spark, root, "drink_products"), store)
     return store.read("sales_curated").select(*[c.split()[0] for c in SCHEMAS["drink_sales"].split(", ")])
 
 
@@ -120,6 +126,6 @@ def load_people(spark: SparkSession, batches: dict[str, DataFrame], store: Table
 def hr_ingest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Daily people ingest into a fresh store; returns the per-table counts."""
     store = TableStore(spark, store_root or scratch_path(spark, "hr_ingest", unique=True))
-    batches = {n: read_table(spark, root, n) for n in ("employees", "time_entries", "staff_surveys")}
+    batches = {n: checked_table(spark, root, n) for n in ("employees", "time_entries", "staff_surveys")}
     report = load_people(spark, batches, store)
     return spark.createDataFrame(report.collect(), report.schema)

@@ -15,8 +15,8 @@ from ledgerline.operators import ml, text
 from ledgerline.operators import timeseries as ts
 from ledgerline.operators import windows
 from ledgerline.operators.clean import trim_all
-from ledgerline.operators.joins import bounded, check_references
-from ledgerline.sources.tables import Tables
+from ledgerline.operators.joins import check_references
+from ledgerline.sources.tables import Tables, read_table
 
 AS_OF = "2025-01-01"
 
@@ -285,7 +285,7 @@ def overtime_candidates(spark: SparkSession, root: str, h: int = 12, boosted: bo
 def overtime_forecast(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
     """Per department: keep the candidate with the lowest backtest composite and forecast 12 months.
 
-    Bounds: +-1.96 u sqrt(step), u the sd of one-step differences of the series; lower floored at 0.
+    Bounds: +-1.96 u, u the sd of one-step differences of the series; lower floored at 0.
     """
     return choose_overtime_forecast(overtime_candidates(spark, root, h, boosted))
 
@@ -300,7 +300,7 @@ def choose_overtime_forecast(scored: DataFrame) -> DataFrame:
         "department", "model", "_mape", "_smape", F.col("_ok"))
     chosen = scored.join(best, ["department", "model"])
     yhat = F.greatest(F.coalesce(F.col("yhat"), F.lit(0.0)), F.lit(0.0))
-    width = F.lit(ts.Z95) * F.coalesce(F.col("_u"), F.lit(0.0)) * F.sqrt(F.col("step").cast("double"))
+    width = F.lit(ts.Z95) * F.coalesce(F.col("_u"), F.lit(0.0))
     on_target = F.coalesce((F.col("_mape") <= 10) & (F.col("_smape") <= 10), F.lit(False))
     status = F.when(F.col("_ok") & F.col("composite").isNotNull(), "ok").when(F.col("_ok"), "unscored") \
         .otherwise("fallback")
@@ -342,6 +342,11 @@ def training_completion_of(training: DataFrame) -> DataFrame:
     return agg.withColumn("completion_pct", pct("completed", "courses", default=0.0, digits=2))
 
 
+def training_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Completion of the planned courses per employee and plan year; re-sent rows count once."""
+    return training_completion_of(read_table(spark, root, "training_records").dropDuplicates(["training_id"]))
+
+
 # ----------------------------------------------------------------- models
 
 def tenure_years(start: str, end: str | None, as_of: str) -> F.Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.arith import ratio_if_positive, safe_ratio
 from ledgerline.functions.calendar import month_diff, month_start
 from ledgerline.operators.clean import earliest_copy, latest_by_order, trim_all
-from ledgerline.operators.joins import asof_join, bounded, interval_days
+from ledgerline.operators.joins import asof_join, interval_days
 from ledgerline.sources.tables import KEYS, Tables
 
 DEFAULT_BRAND = "Norvale"
@@ -36,15 +36,14 @@ def sale_lines(sales: DataFrame) -> DataFrame:
     """One row per sale (``venta_id``): its first delivery (smallest ``loaded_at``).
 
     Re-sent copies collapse; when deliveries of one sale disagree, the first
-    one is authoritative. ``min_by`` is an aggregate with partial aggregation,
-    so a hot key never lands whole in one task.
+    one is authoritative, and rows of one delivery are copies. One ``min_by``
+    per column keeps the aggregate hash-based and lets the scan skip columns
+    that a report does not use.
     """
     if "loaded_at" not in sales.columns:
         return sales.dropDuplicates(["venta_id"])
     others = [c for c in sales.columns if c != "venta_id"]
-    picked = sales.groupBy("venta_id").agg(
-        F.min_by(F.struct(*others), F.struct("loaded_at", *[c for c in others if c != "loaded_at"])).alias("_r"))
-    return picked.select("venta_id", *[F.col("_r." + c).alias(c) for c in others])
+    return sales.groupBy("venta_id").agg(*[F.min_by(c, "loaded_at").alias(c) for c in others])
 
 
 def brand_products(products: DataFrame, brand: str | None) -> DataFrame:
@@ -57,7 +56,7 @@ def product_lines(t: Tables, brand: str | None = None) -> DataFrame:
     The product filter runs before de-duplication so the shuffle only carries
     the brand's lines.
     """
-    prods = bounded(brand_products(t.drink_products, brand))
+    prods = brand_products(t.drink_products, brand)
     lines = t.drink_sales.join(prods.select("producto_id"), "producto_id", "left_semi")
     return sale_lines(lines).join(prods, "producto_id", "inner")
 
@@ -69,7 +68,7 @@ def priced(lines: DataFrame, prices: DataFrame, promotions: DataFrame | None = N
                                          "precio_base", "costo_variable"),
                     "producto_id", "fecha", "fecha_actualizacion", "historico_precio_id", how=how)
     if promotions is not None:
-        promo = bounded(promotions.select("promocion_id", "descuento_porcentaje"))
+        promo = promotions.select("promocion_id", "descuento_porcentaje")
         out = out.join(promo, "promocion_id", "left")
     return out
 
@@ -228,8 +227,7 @@ def price_elasticity(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND)
 def inventory_turnover(spark: SparkSession, root: str, brand: str = DEFAULT_BRAND) -> DataFrame:
     """Units sold in each stock count's month over the stock counted."""
     t = Tables(spark, root)
-    prods = bounded(brand_products(t.drink_products, brand)
-                    .select("producto_id", "categoria", "nombre_producto"))
+    prods = brand_products(t.drink_products, brand).select("producto_id", "categoria", "nombre_producto")
     sold = (product_lines(t, brand).withColumn("mes", month_start("fecha"))
             .groupBy("producto_id", "region_id", "mes").agg(F.sum("cantidad").alias("ventas")))
     stock = (t.stock_snapshots.filter(F.col("stock").isNotNull())
@@ -370,11 +368,11 @@ def customer_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed:
     """All lines of a seeded ~``fraction`` of customers, chosen by a hash of (seed, customer).
 
     The choice depends only on the seed and the customer id, so it is stable
-    under any partitioning and never splits a customer.
+    under any partitioning and never splits a customer. All copies of a sale
+    name the same customer, so the choice comes before de-duplication.
     """
-    t = Tables(spark, root)
-    lines = sale_lines(t.drink_sales)
-    return lines.filter(hash_fraction(F.col("cliente_id"), seed) < F.lit(fraction))
+    sales = Tables(spark, root).drink_sales
+    return sale_lines(sales.filter(hash_fraction(F.col("cliente_id"), seed) < F.lit(fraction)))
 
 
 def hash_fraction(key: F.Column, seed: int) -> F.Column:
@@ -388,7 +386,7 @@ def sales_orphans(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = sale_lines(t.drink_sales.select("venta_id", "cliente_id", "producto_id", "loaded_at"))
     cust = t.drink_customers.select("cliente_id").distinct().withColumn("_c", F.lit(True))
-    prod = bounded(t.drink_products.select("producto_id").distinct().withColumn("_p", F.lit(True)))
+    prod = t.drink_products.select("producto_id").distinct().withColumn("_p", F.lit(True))
     flagged = lines.join(cust, "cliente_id", "left").join(prod, "producto_id", "left")
     no_c, no_p = F.col("_c").isNull(), F.col("_p").isNull()
     reason = F.when(no_c & no_p, "both").when(no_c, "customer").when(no_p, "product")

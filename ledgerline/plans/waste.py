@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.arith import safe_ratio
 from ledgerline.operators import windows
 from ledgerline.operators.clean import trim_all
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import Tables, read_table
 
 EDITABLE = ["Cantidad", "Certificado", "Descripcion", "UpdatedAt"]
 IDENTITY = ["Codigo", "FechaRegistro", "CiudadID", "EstablecimientoID", "ProcesoGeneradorID", "ResiduoID",
@@ -236,7 +236,7 @@ def resolve_keys(batch: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> tu
     for name_col, (dim, id_col) in dims.items():
         d = dim.select(F.col("ID").alias(id_col), F.lower(trim_all("Nombre")).alias("_k_" + name_col))
         out = out.withColumn("_n_" + name_col, F.lower(trim_all(name_col))).join(
-            F.broadcast(d), F.col("_n_" + name_col) == F.col("_k_" + name_col), "left")
+            d, F.col("_n_" + name_col) == F.col("_k_" + name_col), "left")
         out = out.withColumn("_missing", F.when(F.col(id_col).isNull() & F.col(name_col).isNotNull(),
                                                 F.array_union("_missing", F.array(F.lit(name_col))))
                              .otherwise(F.col("_missing"))).drop("_n_" + name_col, "_k_" + name_col)
@@ -248,7 +248,7 @@ def resolve_keys(batch: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> tu
 def hazard_share(reg: DataFrame, types: DataFrame) -> DataFrame:
     """% of register mass per hazard class of the waste type (case-blind substring match)."""
     t = types.select(F.col("ID").alias("ResiduoID"), F.lower("GradoPeligrosidad").alias("_g"))
-    joined = reg.filter(F.col("Cantidad").isNotNull()).join(F.broadcast(t), "ResiduoID", "left")
+    joined = reg.filter(F.col("Cantidad").isNotNull()).join(t, "ResiduoID", "left")
     cls = F.when(F.col("_g").contains("no peligroso"), "no peligroso").when(
         F.col("_g").contains("peligroso"), "peligroso").otherwise("sin clasificar")
     agg = joined.groupBy(cls.alias("clase")).agg(_tons().alias("toneladas"))
@@ -259,3 +259,33 @@ def hazard_share(reg: DataFrame, types: DataFrame) -> DataFrame:
 def waste_rejected_edits(spark: SparkSession, root: str) -> DataFrame:
     """Change-log versions that alter a non-editable column (reported, not applied)."""
     return rejected_edits(Tables(spark, root).waste_records)
+
+
+#: The register's dimensions; each has its key in the column of that name plus ``ID``.
+DIMENSIONS = ("Ciudad", "Establecimiento", "ProcesoGenerador", "Residuo", "Presentacion", "Gestor", "Mecanismo")
+
+
+def named_register(register: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """The register with every dimension key replaced by its name; unknown and missing keys give NULL names."""
+    out = register
+    for name in DIMENSIONS:
+        extra = {"Nombre": name} | ({c: c for c in ("TipoResiduo", "GradoPeligrosidad")} if name == "Residuo" else {})
+        names = dimensions.filter(F.col("Dimension") == name).groupBy(F.col("Clave").alias("_key")).agg(
+            F.min_by(F.struct(*extra), "dimension_id").alias("_row"))
+        out = (out.join(names, F.col(f"{name}ID") == F.col("_key"), "left")
+               .select(*out.columns, *[F.col("_row")[c].alias(to) for c, to in extra.items()]))
+    return out.select("ID", "Codigo", "FechaRegistro", "Ciudad", "Establecimiento", "ProcesoGenerador", "Residuo",
+                      "TipoResiduo", "GradoPeligrosidad", "Presentacion", "Gestor", "Mecanismo", "Descripcion", "Cantidad",
+                      "Certificado")
+
+
+def waste_register_named(spark: SparkSession, root: str) -> DataFrame:
+    """The current register with names in place of keys, the table that register reports read."""
+    return named_register(waste_register_current(spark, root), read_table(spark, root, "waste_dimensions"))
+
+
+def waste_hazard_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the register's mass per hazard class (``TipoResiduo``) of its waste type."""
+    types = (read_table(spark, root, "waste_dimensions").filter(F.col("Dimension") == "Residuo")
+             .select(F.col("Clave").alias("ID"), F.col("TipoResiduo").alias("GradoPeligrosidad")))
+    return hazard_share(waste_register_current(spark, root), types)

@@ -3,13 +3,12 @@
 Jobs never pick a machine-local folder on their own: intermediate tables,
 checkpoints and model files go under ``spark.checkpoint.dir``, which a cluster
 points at shared storage. Only when that setting is absent (a laptop or a test
-run) is a fresh temporary folder created and registered in its place.
+run) is a fresh folder made in its place, on Hadoop's default file system.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +41,18 @@ def get_session(master: str | None = None, app: str = "ledgerline",
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job tables: ``spark.checkpoint.dir``.
 
-    When the session has no checkpoint directory, one is created in the local
-    temporary area and registered, so later calls agree on it.
+    When the session has no checkpoint directory, one is made under
+    ``hadoop.tmp.dir`` on the default file system and registered, so later calls
+    agree on it. On a cluster that is a store all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="ledgerline-")
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        base = hadoop.get("hadoop.tmp.dir") or "/tmp"
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/ledgerline-{uuid.uuid4().hex[:12]}")
+        root = place.getFileSystem(hadoop).makeQualified(place).toString()
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
