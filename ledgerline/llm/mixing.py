@@ -46,7 +46,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """Learn domains from ``labels`` (``doc_id``, ``domain``); rows without a domain teach nothing."""
     chosen = (labels.filter("domain is not null and doc_id is not null").select("doc_id", "domain")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("domain", word_shapes(F.col("text")).alias("_shapes"))
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` short rows
+                     .select("domain", word_shapes(F.col("text")).alias("_shapes")))
     stages = [StringIndexer(inputCol="domain", outputCol="_label", stringOrderType="alphabetAsc"),
               HashingTF(inputCol="_shapes", outputCol="_counts", numFeatures=FEATURES),
               Normalizer(inputCol="_counts", outputCol="_features", p=1.0),

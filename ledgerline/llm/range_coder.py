@@ -82,7 +82,9 @@ class _Reader(_Lanes):
         self.size = np.full(len(blocks), 2)
 
     def shift(self, lanes, _) -> None:
-        self.code[lanes] = self.code[lanes] << _WORD | self.words[lanes, self.size[lanes]]
+        # a damaged block can ask for more words than it has; its checksum then tells
+        at = np.minimum(self.size[lanes], self.words.shape[1] - 1)
+        self.code[lanes] = self.code[lanes] << _WORD | self.words[lanes, at]
         self.size[lanes] += 1
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read
+from ledgerline.llm.common import read, written
 
 THRESHOLD = 0.3
 #: Most labelled rows that training reads; beyond it, those with the smallest hash of ``doc_id``.
@@ -125,8 +125,9 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions=EXCEPTIONS, rows: int =
     """
     chosen = (labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = (docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
-              .groupBy("text").agg(F.max("toxic").alias("toxic"))).persist()
+    sample = written(docs.select("doc_id", F.col("text").cast("string"))
+                     .join(F.broadcast(chosen), "doc_id")  # at most ``rows`` short rows
+                     .groupBy("text").agg(F.max("toxic").alias("toxic")))
     clean, toxic = (sample.filter(F.col("toxic") == k).count() for k in (0, 1))
     terms = {}
     if clean and toxic:
@@ -139,7 +140,6 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions=EXCEPTIONS, rows: int =
     model = ToxicityModel(terms, tuple(fold(e) for e in exceptions))
     scored = sample.select(F.lit(None).cast("long").alias("doc_id"), "text", "toxic")
     pairs = np.array([(r.density, r.toxic) for r in _densities(scored, model, "toxic int").collect()] or [(0.0, 0)])
-    sample.unpersist()
     slope, offset = fit_curve(pairs[:, 0], pairs[:, 1])
     return ToxicityModel(terms, model.exceptions, slope, offset)
 
