@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read, written
 
 #: Share of the tokens that each domain of the labelled table should have.
-TARGETS = {"high": 0.9, "low": 0.1}
+TARGETS = {"high": 0.95, "low": 0.05}
 #: Most labelled rows that training reads; beyond it, those with the smallest hash of ``doc_id``.
 TRAINING_ROWS = 10_000
 FEATURES = 1024
