@@ -30,7 +30,10 @@ PLANES = 3
 #: Standard errors by which a signature may miss the threshold.
 SLACK = 4.0
 _CHUNK_WORDS = 1_000_000
+#: Texts on each side of one block of comparisons.
+BLOCK = 128
 _COMPARED = ("id", "part", "bands", "planes", "bag")
+_BLOCK_KEYS = ["band", "block_a", "block_b"]
 
 
 def _words(text: Column) -> Column:
@@ -111,6 +114,18 @@ def _overlaps(a: str, b: str, threshold: float) -> Column:
     return common >= threshold * (F.size(a) + F.size(b) - common)
 
 
+def _dealt(members: DataFrame, side: str, other: str) -> DataFrame:
+    """Band members dealt to blocks of their own side, once for each block of the other side.
+
+    A band group of any size becomes many blocks of about ``BLOCK`` texts a side,
+    so that no task holds a whole group.
+    """
+    return (members
+            .withColumn(f"block_{side}", F.pmod(F.xxhash64("id"), F.col(f"blocks_{side}")).cast("int"))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)))
+            .repartition(*_BLOCK_KEYS))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``kept``.
 
@@ -150,16 +165,20 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     placed = written(members.filter("n > 2").join(components, F.col("id") == F.col("node"), "left")
                      .select("band", "centre", "id", F.coalesce("component", "id").alias("part")))
     parts = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
+    blocks = [F.ceil(n / BLOCK).cast("int") for n in (F.sum("n") - F.max("n"), F.sum("n"))]
     apart = written(parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("largest"),
-                                              F.count("*").alias("k")).filter("k > 1").select("band", "largest"))
-    rest = written(placed.join(apart, "band").filter("id <> centre").select("band", "id", "part", "largest"))
+                                              F.count("*").alias("k"), blocks[0].alias("blocks_a"),
+                                              blocks[1].alias("blocks_b"))
+                    .filter("k > 1").drop("k"))
+    rest = written(placed.join(apart, "band").filter("id <> centre")
+                   .select("band", "id", "part", "largest", "blocks_a", "blocks_b"))
     rest = (rest.join(known, "id").join(_bags(rest, texts), "id"))
-    one = rest.filter("part <> largest").select("band", *[F.col(c).alias(f"{c}_a") for c in _COMPARED])
-    two = rest.select(F.col("band").alias("band_b"), "largest", *[F.col(c).alias(f"{c}_b") for c in _COMPARED])
+    one = _dealt(rest.filter("part <> largest"), "a", "b").select(*_BLOCK_KEYS, *[F.col(c).alias(f"{c}_a") for c in _COMPARED])
+    two = _dealt(rest, "b", "a").select(*_BLOCK_KEYS, "largest", *[F.col(c).alias(f"{c}_b") for c in _COMPARED])
     first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True).cast("int")
     found = written(one.join(
-        two, (F.col("band") == F.col("band_b")) & (F.col("part_a") != F.col("part_b"))
-        & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
+        two, _BLOCK_KEYS).filter(
+        (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
         & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band"))
         & _overlaps("bag_a", "bag_b", threshold)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     links = links.unionByName(found)
