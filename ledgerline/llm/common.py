@@ -24,10 +24,12 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"),
-                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-    return row.n, row.h
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one link up and none down, or only links down."""
+    ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter(
+        "up > 1 or up = 1 and down = 1").agg(F.count("*")).first()[0] == 0
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -45,8 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = written(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                     .distinct())
-    seen = _fingerprint(stars)
-    while seen[0]:
+    while not _only_stars(stars):
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(_lowest(both), "u").filter("v > u")
                  .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
@@ -55,9 +56,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
         stars = written(small)
-        now = _fingerprint(stars)
-        if now == seen:
-            break
-        seen = now
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -180,12 +180,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         two, _BLOCK_KEYS).filter(
         (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
         & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band"))
-        & _overlaps("bag_a", "bag_b", threshold)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    links = links.unionByName(found)
-    components = connected_components(links)
+        & _overlaps("bag_a", "bag_b", threshold)).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    merged = connected_components(found).toDF("part", "merged")
 
     classes = written(same.join(components, F.col("first") == F.col("node"), "left")
-                      .select("words_md5", F.coalesce("component", "first").alias("class_id")))
+                      .select("words_md5", F.coalesce("component", "first").alias("part"))
+                      .join(merged, "part", "left")
+                      .select("words_md5", F.coalesce("merged", "part").alias("class_id")))
     return (signed.select("doc_id", "words_md5").join(classes, "words_md5", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
