@@ -104,7 +104,7 @@ def _bags(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """The word-run multiset (``bag``) of each text in ``ids``, as a set of numbers."""
     return written(texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"])
-                   .select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+                   .select("doc_id", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
                    .mapInArrow(_occurrences, "id long, bag array<long>"))
 
 
@@ -137,8 +137,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``doc_id`` are left out.
     """
     texts = (docs.filter("doc_id is not null")
-             .select(F.col("doc_id").cast("long"), _words(F.col("text").cast("string")).alias("words")))
-    signed = written(texts.select("doc_id", F.unhex(F.md5(F.array_join("words", " "))).alias("words_md5"),
+             .select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    signed = written(texts.select("doc_id", _words(F.col("text")).alias("words"))
+                     .select("doc_id", F.unhex(F.md5(F.array_join("words", " "))).alias("words_md5"),
                                   F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
                      .mapInArrow(_sign, "doc_id long, words_md5 binary, bands array<long>, planes array<long>"))
     no_words = F.unhex(F.md5(F.lit("").cast("binary")))

@@ -87,7 +87,9 @@ def jaccard(a, b):
     return common / (sum(bags[0].values()) + sum(bags[1].values()) - common)
 
 
-def test_near_classes_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 2])
+def test_near_classes_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng, texts = random.Random(4), []
     for family in range(8):
         base = words(200, family)
