@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,8 +30,27 @@ _SENTENCE = re.compile(r"\S.*?(?:[.!?…。！？]+(?=\s|$)|(?=\n)|$)", re.M)
 _WORD = re.compile(r"\S+")
 
 
+def _cuts(sentence: str) -> Iterator[int]:
+    """Numbers of words after which a long sentence is cut: at the word of least hash in each ``LONG_SENTENCE`` words.
+
+    Only the words around a cut decide on it, so a passage gets the same cuts
+    wherever in a sentence it begins, apart from its outermost words.
+    """
+    words = " ".join(sentence.lower().split()).encode("utf-8", "surrogatepass").split(b" ")
+    marks = list(map(zlib.crc32, words))
+    at = -1
+    for i in range(LONG_SENTENCE - 1, len(marks)):
+        if at <= i - LONG_SENTENCE:
+            at = min(range(i, i - LONG_SENTENCE, -1), key=marks.__getitem__)
+        elif marks[i] <= marks[at]:
+            at = i
+        else:
+            continue
+        yield at + 1
+
+
 def sentences(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, words) of each sentence; long ones in pieces of ``LONG_SENTENCE`` words."""
+    """(start, end, words) of each sentence; long ones in pieces of at most ``LONG_SENTENCE`` words."""
     found = []
     for m in _SENTENCE.finditer(text):
         start, end = m.span()
@@ -38,9 +59,9 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
             found.append((start, end, words))
             continue
         starts = [w.start() for w in _WORD.finditer(text, start, end)]
-        cuts = [*starts[::LONG_SENTENCE], end]
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            found.append((a, b, min(LONG_SENTENCE, len(starts) - k * LONG_SENTENCE)))
+        cuts = [0, *(c for c in _cuts(text[start:end]) if c < len(starts)), len(starts)]
+        starts.append(end)
+        found += [(starts[a], starts[b], b - a) for a, b in zip(cuts, cuts[1:])]
     return found
 
 
@@ -65,8 +86,8 @@ def runs(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, byte
 
 
 def _partition_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["span", "doc_id", "first", "length"]
-    types = [pa.binary(), pa.int64(), pa.int32(), pa.int32()]
+    names = ["span", "span_rest", "doc_id", "first", "length"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
 
     def packed(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -75,7 +96,7 @@ def _partition_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
             key = doc_id.as_py()
-            rows += [(h, key, first, n) for first, n, h in runs(text.as_py() or "")]
+            rows += [(*struct.unpack("<qq", h), key, first, n) for first, n, h in runs(text.as_py() or "")]
             if len(rows) > 100_000:
                 yield packed(rows)
                 rows = []
@@ -123,11 +144,14 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = written(rows.filter("doc_id is not null and text is not null")
-                    .mapInArrow(_partition_runs, "span binary, doc_id long, first int, length int"))
-    place = F.struct("doc_id", "first")
-    repeated = written(found.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-                       .filter("origin <> latest").select("span", "origin"))
-    covered = (found.join(repeated, "span").filter(F.struct("doc_id", "first") != F.col("origin"))
+                    .mapInArrow(_partition_runs, "span long, span_rest long, doc_id long, first int, length int"))
+    # most runs occur once; counts of half the hash set them aside before whole rows are compared
+    several = written(found.groupBy("span").count().filter("count > 1").select("span"))
+    found = written(found.join(several, "span", "left_semi"))
+    span, place = ["span", "span_rest"], F.struct("doc_id", "first")
+    repeated = written(found.groupBy(*span).agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+                       .filter("origin <> latest").select(*span, "origin"))
+    covered = (found.join(repeated, span).filter(F.struct("doc_id", "first") != F.col("origin"))
                .groupBy("doc_id").agg(F.collect_set(F.struct("first", "length")).alias("spans")))
     return (rows.join(covered, "doc_id", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, text string, removed int, places array<struct<start:int,end:int>>"))

@@ -76,6 +76,17 @@ def test_repeated_passage_leaves_only_its_first_place(spark):
     assert long_sentence[:40] not in out[7].text and out[4].text is None and out[5].text == ""
 
 
+def test_passage_inside_a_sentence_is_found_after_any_number_of_words(spark):
+    passage = words(60, 50)
+    texts = [" ".join([*words(before, 100 + before), *passage, *words(9, 200 + before)]) for before in range(14)]
+    out = {r.doc_id: r for r in sentence_spans.remove_repeated_spans(table(spark, texts)).collect()}
+    assert out[1].text == texts[0]
+    edge = sentence_spans.LONG_SENTENCE
+    for i, text in enumerate(texts[1:], 2):
+        left = set(out[i].text.split())
+        assert not left & set(passage[edge:-edge - sentence_spans.MIN_WORDS]) and set(text.split()) - set(passage) <= left
+
+
 # ------------------------------------------------------------------ near copies
 
 def jaccard(a, b):
