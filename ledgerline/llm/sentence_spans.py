@@ -1,9 +1,10 @@
 """Substring deduplication by sliding spans of sentences.
 
-Each text is cut into sentences; every run of several consecutive sentences
-that holds enough words is hashed. Runs are joined over the whole corpus, and
-the sentences under any occurrence of a repeated run but its first (by
-``doc_id``, then position) are removed.
+Each text is cut into sentences; the shortest runs of several consecutive
+sentences that hold enough words are hashed, from every sentence on and up to
+every sentence. Runs are joined over the whole corpus, and the sentences under
+any occurrence of a repeated run but its first (by ``doc_id``, then position)
+are removed.
 """
 
 from __future__ import annotations
@@ -66,23 +67,28 @@ def sentences(text: str) -> list[tuple[int, int, int]]:
 
 
 def runs(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """(first sentence, number of sentences, 128-bit hash) of each run, from every sentence that can begin one.
+    """(first sentence, number of sentences, 128-bit hash) of the shortest runs that begin or end with each sentence.
 
-    Case and white space do not count. A run ends as soon as it has its words,
-    so equal passages give equal runs whatever stands around them.
+    Case and white space do not count. A run is no longer than its words need,
+    so equal passages give equal runs whatever stands around them, and these
+    reach from the first to the last sentence of the passage.
     """
     parts = sentences(text)
     norm = [" ".join(text[a:b].lower().split()) for a, b, _ in parts]
-    last, words = 0, 0
-    for first in range(len(parts)):
-        while last < len(parts) and (words < min_words or last - first < MIN_SENTENCES):
-            words += parts[last][2]
-            last += 1
-        if words < min_words or last - first < MIN_SENTENCES:
-            return
+
+    def run(first: int, last: int) -> tuple[int, int, bytes]:
         data = " ".join(norm[first:last]).encode("utf-8", "surrogatepass")
-        yield first, last - first, hashlib.blake2b(data, digest_size=16).digest()
-        words -= parts[first][2]
+        return first, last - first, hashlib.blake2b(data, digest_size=16).digest()
+
+    first, words = 0, 0
+    for last, part in enumerate(parts, 1):
+        words += part[2]
+        if first and (words < min_words or last - first < MIN_SENTENCES):
+            yield run(first - 1, last)  # no shortest run from any sentence ends here
+        while words >= min_words and last - first >= MIN_SENTENCES:
+            yield run(first, last)
+            words -= parts[first][2]
+            first += 1
 
 
 def _partition_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

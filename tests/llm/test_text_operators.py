@@ -84,7 +84,15 @@ def test_passage_inside_a_sentence_is_found_after_any_number_of_words(spark):
     edge = sentence_spans.LONG_SENTENCE
     for i, text in enumerate(texts[1:], 2):
         left = set(out[i].text.split())
-        assert not left & set(passage[edge:-edge - sentence_spans.MIN_WORDS]) and set(text.split()) - set(passage) <= left
+        assert not left & set(passage[edge:-edge]) and set(text.split()) - set(passage) <= left
+
+
+def test_repeated_passage_goes_up_to_its_last_sentence(spark):
+    passage = " ".join(" ".join(words(n, 300 + n)) + "." for n in (11, 10, 12, 9, 5))
+    own = [" ".join(words(8, 400 + k)) + "." for k in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]
+    out = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(table(spark, texts)).collect()}
+    assert out == {1: texts[0], 2: f"{own[2]} {own[3]}"}
 
 
 # ------------------------------------------------------------------ near copies
