@@ -25,8 +25,10 @@ from ledgerline.llm.common import read, written
 THRESHOLD = 0.3
 #: Most labelled rows that training reads; beyond it, those with the smallest hash of ``doc_id``.
 TRAINING_ROWS = 20_000
-#: A term must occur in this share of the toxic training texts, and in three at least.
-LEAST_SHARE = 0.02
+#: A term must occur in this many toxic training texts. No share of them is asked for, which rare languages would miss.
+LEAST_TEXTS = 3
+#: Largest chance that a word which says nothing about toxicity is in as many toxic texts as a term.
+CHANCE = 0.01
 #: Least log-odds of a term.
 LEAST_WEIGHT = 2.0
 #: Phrases in which a term is harmless.
@@ -119,7 +121,8 @@ def _folded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def learn(docs: DataFrame, labels: DataFrame, exceptions=EXCEPTIONS, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn a model from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    Terms are the words over-represented in toxic texts, by smoothed log-odds.
+    Terms are the words over-represented in toxic texts, by smoothed log-odds
+    and by Chernoff's bound on the chance of that.
     Equal texts count once. Without a toxic and a clean text the model has no
     terms and gives every text the share of toxic labels.
     """
@@ -132,10 +135,13 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions=EXCEPTIONS, rows: int =
     terms = {}
     if clean and toxic:
         odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (clean + 1))
+        share, t, c = toxic / (clean + toxic), F.col("t"), F.col("n") - F.col("t")
+        surprise = (t * F.log(t / (F.col("n") * share))
+                    + F.when(c > 0, c * F.log(c / (F.col("n") * (1 - share)))).otherwise(0.0))
         found = (sample.mapInArrow(_folded_words, "word string, toxic int").groupBy("word")
                  .agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
-                 .filter(F.col("t") >= max(3, LEAST_SHARE * toxic)).withColumn("w", odds)
-                 .filter(F.col("w") >= LEAST_WEIGHT))
+                 .filter(t >= LEAST_TEXTS).withColumn("w", odds)
+                 .filter((F.col("w") >= LEAST_WEIGHT) & (surprise >= -math.log(CHANCE))))
         terms = {r.word: r.w for r in found.collect()}
     model = ToxicityModel(terms, tuple(fold(e) for e in exceptions))
     scored = sample.select(F.lit(None).cast("long").alias("doc_id"), "text", "toxic")

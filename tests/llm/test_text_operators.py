@@ -225,3 +225,16 @@ def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     # insults in disguise, made up for the test
     test = table(spark, ["you 1D10T here", "such a сlown", "a clown fish swims", "clowning", "", None, "calm words"])
     assert [r.predicted for r in toxicity.toxicity_scores(test, model).orderBy("doc_id").collect()] == [1, 1, 0, 0, 0, 0, 0]
+
+
+def test_toxicity_learns_terms_of_a_rare_language(spark):
+    rows, rare = [], [f"grob{c}" for c in "abcd"]  # insults made up for the test
+    for i in range(1200):
+        text = words(12, i)
+        if i % 3 == 0:
+            text[3:5] = [rare[i // 60 % 4], rare[(i // 60 + 1) % 4]] if i % 60 == 0 else ["clown", "idiot"]
+        rows.append((i, " ".join(text), None, 0))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    model = toxicity.learn(spark.createDataFrame(rows, DOCS), labels.filter("doc_id % 60 <> 0 or doc_id < 720"))
+    test = table(spark, [f"{rare[0]} und {rare[1]} hier", "calm words"])
+    assert [r.predicted for r in toxicity.toxicity_scores(test, model).orderBy("doc_id").collect()] == [1, 0]
