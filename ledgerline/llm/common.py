@@ -24,6 +24,19 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_marked(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is ``kept`` in ``marks``, one of each key, without the key.
+
+    ``marks`` has ``key`` and ``kept`` once per row; keys are never null. Only
+    keys that are dropped or repeated are joined.
+    """
+    odd = written(marks.groupBy(key).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+                  .filter("not kept or n > 1").select(key, "kept"))
+    repeated = written(odd.filter("kept").select(key))  # mostly empty, so that its join needs no shuffle of ``rows``
+    return (rows.join(odd, key, "left_anti")
+            .unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key))
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node either has one link up and none down, or only links down."""
     ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))

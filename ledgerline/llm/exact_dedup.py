@@ -19,12 +19,13 @@ import hashlib
 import struct
 import tempfile
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read
+from ledgerline.llm.common import keep_marked, read
 
 FANOUT = 16
 MEMORY_LIMIT = 64 << 20
@@ -174,9 +175,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is kept, with all their columns; rows without ``doc_id`` stay."""
-    dropped = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each distinct text, with all its columns.
+
+    Rows are told apart by ``doc_id`` and text together, so an id that several
+    texts share loses none of them.
+    """
+    def key(sha: Column) -> Column:
+        return F.concat_ws(" ", F.col("doc_id").cast("long"), sha).alias("_row")
+
+    small = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return keep_marked(docs.select("*", key(F.sha2(small.cast("binary"), 256))),
+                       exact_duplicates(docs).select(key(F.col("text_sha256")), "kept"), "_row")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

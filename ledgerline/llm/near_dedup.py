@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import mix, occurrences, shingles, signatures, weighted
-from ledgerline.llm.common import connected_components, read, written
+from ledgerline.llm.common import connected_components, keep_marked, read, written
 
 THRESHOLD = 0.8
 #: 36 bands of 7 slots find a pair at the threshold with a probability of 99.98 %.
@@ -194,9 +194,19 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each class of ``docs``, with all its columns; rows without ``doc_id`` stay."""
-    dropped = near_duplicates(docs, threshold).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One document of each class of ``docs``, with all its columns.
+
+    Different texts that share a ``doc_id``, and texts without one, are
+    documents of their own; a hash of id and text stands for their id.
+    """
+    own = F.xxhash64("doc_id", F.col("text").cast("string"))
+    shared = written(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(own).alias("a"), F.max(own).alias("b"))
+                     .filter("a <> b").select("doc_id", F.lit(True).alias("_shared")))
+    rows = (docs.join(shared, "doc_id", "left")
+            .withColumn("_row", F.when(F.col("_shared") | F.col("doc_id").isNull(), own)
+                        .otherwise(F.col("doc_id").cast("long"))).select(*docs.columns, "_row"))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), threshold)
+    return keep_marked(rows, found.select(F.col("doc_id").alias("_row"), "kept"), "_row")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

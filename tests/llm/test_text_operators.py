@@ -50,6 +50,14 @@ def test_exact_odd_rows(spark):
     assert exact_dedup.drop_exact_duplicates(rows).columns == rows.columns
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates])
+def test_rows_that_share_an_id_are_told_apart_by_text(spark, drop):
+    a, b, c = (" ".join(words(30, 500 + k)) for k in range(3))
+    rows = [(5, a), (5, b), (7, a), (3, a), (9, c), (9, c), (None, "x y z"), (None, "x y z")]
+    out = drop(spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS))
+    assert sorted(r.text for r in out.collect()) == sorted([a, b, c, "x y z"]) and out.columns[0] == "doc_id"
+
+
 def test_grace_spills_and_ignores_hash_collisions():
     rng = random.Random(1)
     texts = [str(rng.randrange(300)).encode() * 20 for _ in range(3000)]
