@@ -82,3 +82,10 @@ def test_mixing_loses_no_document(spark):
     counts = {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()}
     assert out.columns == docs.columns and set(counts) == set(range(202))
     assert sum(counts[i] for i in range(0, 200, 5)) > 80
+
+
+def test_default_targets_repeat_little_of_a_mostly_good_corpus(spark):
+    docs = spark.createDataFrame([(i, "word and word. " * 9 if i % 10 else "X%% | Y%% | " * 9) for i in range(400)],
+                                 "doc_id long, text string")  # 13 % of the words are in low-quality texts
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    assert 400 < mixing.mix_documents(docs, labels).count() < 600
