@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import scratch_path
 
+#: Most 64-bit words in the bitmap that :func:`sieve` broadcasts.
+SIEVE_SLOTS = 1 << 20
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The raw table ``name`` under ``root``, with the schema its files declare."""
@@ -24,17 +27,34 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sieve(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``maybe`` added: false where ``key`` is surely not among the ``ids`` (same column), null ones included.
+
+    Spares rows a shuffle. The ids become a bitmap of eight bits each, or more
+    ids per bit from ``SIEVE_SLOTS`` words on, so that what is broadcast is
+    bounded; then more rows are a maybe, and none is lost.
+    """
+    slots = 1 << max(10, min(SIEVE_SLOTS.bit_length() - 1, (ids.count() // 8).bit_length()))
+    where = F.xxhash64(key)
+    slot, bit = F.pmod(where, F.lit(slots)).cast("int"), F.pmod(F.shiftright(where, 40), F.lit(64)).cast("int")
+    bitmap = written(ids.groupBy(slot.alias("slot"))
+                     .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")))
+    return (rows.withColumn("slot", slot).join(F.broadcast(bitmap), "slot", "left")  # at most SIEVE_SLOTS rows
+            .withColumn("maybe", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("slot", "bits"))
+
+
 def keep_marked(rows: DataFrame, marks: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is ``kept`` in ``marks``, one of each key, without the key.
 
     ``marks`` has ``key`` and ``kept`` once per row; keys are never null. Only
-    keys that are dropped or repeated are joined.
+    rows whose key may be dropped or repeated are shuffled.
     """
     odd = written(marks.groupBy(key).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
                   .filter("not kept or n > 1").select(key, "kept"))
-    repeated = written(odd.filter("kept").select(key))  # mostly empty, so that its join needs no shuffle of ``rows``
-    return (rows.join(odd, key, "left_anti")
-            .unionByName(rows.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key))
+    sieved = sieve(rows, odd, key)
+    joined = sieved.filter("maybe").join(odd, key, "left")
+    once = joined.filter("kept").dropDuplicates([key]).unionByName(joined.filter("kept is null")).drop("kept")
+    return sieved.filter("not maybe").unionByName(once).drop(key, "maybe")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -16,23 +16,25 @@ where no equal text has one.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import struct
 import tempfile
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import keep_marked, read
+from ledgerline.llm.common import read
 
 FANOUT = 16
 MEMORY_LIMIT = 64 << 20
 NO_ID = -(1 << 63)
-_HEAD = "<QqqI"  # hash, largest id, rows, length of the content
+_HEAD = "<QqqII"  # hash, largest id, rows, length of the content and of the row
 
-Record = tuple[int, bytes, int, int]  # hash, content, largest id, rows
+#: Hash, content, largest id, rows, and the row with that id where rows are wanted.
+Record = tuple[int, bytes, int, int, bytes]
 
 
 def content(text: str | None) -> bytes:
@@ -58,15 +60,16 @@ class ContentTable:
             at = (at + 1) & mask
         return at
 
-    def add(self, key: int, data: bytes, largest: int, rows: int) -> bool:
+    def add(self, key: int, data: bytes, largest: int, rows: int, row: bytes = b"") -> bool:
         """Merge a record; true when its content is new."""
         at = self._slot(key, data)
         held = self.slots[at]
         if held is not None:
-            held[2] = max(held[2], largest)
+            if largest > held[2]:
+                held[2], held[4] = largest, row
             held[3] += rows
             return False
-        self.slots[at] = [key, data, largest, rows]
+        self.slots[at] = [key, data, largest, rows, row]
         self.used += 1
         if self.used * 2 > len(self.slots):
             old, self.slots = self.slots, [None] * (2 * len(self.slots))
@@ -81,8 +84,8 @@ class ContentTable:
 def _replay(file) -> Iterator[Record]:
     file.seek(0)
     while head := file.read(struct.calcsize(_HEAD)):
-        key, largest, rows, size = struct.unpack(_HEAD, head)
-        yield key, file.read(size), largest, rows
+        key, largest, rows, size, more = struct.unpack(_HEAD, head)
+        yield key, file.read(size), largest, rows, file.read(more)
 
 
 def distinct_records(records: Iterable[Record], limit: int = MEMORY_LIMIT, level: int = 0) -> Iterator[Record]:
@@ -94,16 +97,17 @@ def distinct_records(records: Iterable[Record], limit: int = MEMORY_LIMIT, level
     """
     table, held, spilled = ContentTable(), 0, None
     try:
-        for key, data, largest, rows in records:
+        for key, data, largest, rows, row in records:
             if held < limit or level > 15 or table.slots[table._slot(key, data)] is not None:
-                if table.add(key, data, largest, rows):
-                    held += len(data) + 200
+                if table.add(key, data, largest, rows, row):
+                    held += len(data) + len(row) + 200
                 continue
             if spilled is None:
                 spilled = [tempfile.TemporaryFile() for _ in range(FANOUT)]
             part = spilled[key >> (60 - 4 * level) & (FANOUT - 1)]
-            part.write(struct.pack(_HEAD, key, largest, rows, len(data)))
+            part.write(struct.pack(_HEAD, key, largest, rows, len(data), len(row)))
             part.write(data)
+            part.write(row)
         yield from table
         del table
         for part in spilled or ():
@@ -132,9 +136,9 @@ def _combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 data, doc_id = content(text.as_py()), doc_id.as_py()
-                yield content_hash(data), data, NO_ID if doc_id is None else doc_id, 1
+                yield content_hash(data), data, NO_ID if doc_id is None else doc_id, 1, b""
 
-    signed = ((k - (1 << 64) if k >> 63 else k, d, i, n) for k, d, i, n in distinct_records(records()))
+    signed = ((k - (1 << 64) if k >> 63 else k, d, i, n) for k, d, i, n, _ in distinct_records(records()))
     yield from _batches(signed, ["key", "data", "largest", "copies"],
                         [pa.int64(), pa.binary(), pa.int64(), pa.int64()])
 
@@ -144,10 +148,10 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for batch in batches:
             keys, data, largest, copies = batch.columns
             for k, d, i, n in zip(keys.to_pylist(), data, largest.to_pylist(), copies.to_pylist()):
-                yield k & ((1 << 64) - 1), d.as_py(), i, n
+                yield k & ((1 << 64) - 1), d.as_py(), i, n, b""
 
     groups = ((hashlib.sha256(d).hexdigest().encode(), None if i == NO_ID else i, n)
-              for _, d, i, n in distinct_records(records()))
+              for _, d, i, n, _ in distinct_records(records()))
     yield from _batches(groups, ["text_sha256", "keep_id", "group_size"], [pa.string(), pa.int64(), pa.int64()])
 
 
@@ -174,18 +178,66 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                     "text_sha256"))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each distinct text, with all its columns.
+def _numbered(batch: pa.RecordBatch, places: tuple[int, int]) -> Iterator[tuple[bytes, int]]:
+    """Content and id of each row; ``places`` are the columns of id and text."""
+    for doc_id, text in zip(batch.column(places[0]).to_pylist(), batch.column(places[1])):
+        yield content(None if text.as_py() is None else str(text.as_py())), NO_ID if doc_id is None else int(doc_id)
 
-    Rows are told apart by ``doc_id`` and text together, so an id that several
-    texts share loses none of them.
+
+def drop_exact_duplicates(docs: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
+    """One row of ``docs`` for each distinct text, with all its columns: the one with the largest ``doc_id``.
+
+    Whole rows pass through the Grace step, so texts are shuffled once. Of rows
+    that agree in text and id any one stays.
     """
-    def key(sha: Column) -> Column:
-        return F.concat_ws(" ", F.col("doc_id").cast("long"), sha).alias("_row")
+    names = docs.columns
+    places = names.index("doc_id"), names.index("text")
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copies within about ``limit`` bytes of rows leave before the shuffle, which splits a very common text."""
+        held, size = [], 0
+
+        def survivors() -> Iterator[pa.RecordBatch]:
+            best: dict[bytes, tuple[int, int, int]] = {}
+            for b, batch in enumerate(held):
+                for r, (data, doc_id) in enumerate(_numbered(batch, places)):
+                    digest = hashlib.sha256(data).digest()
+                    if digest not in best or doc_id > best[digest][0]:
+                        best[digest] = doc_id, b, r
+            rows: list[list[int]] = [[] for _ in held]
+            for _, b, r in best.values():
+                rows[b].append(r)
+            yield from (batch.take(pa.array(chosen, pa.int32())) for batch, chosen in zip(held, rows) if chosen)
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= limit:
+                yield from survivors()
+                held, size = [], 0
+        yield from survivors()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds: list[pa.DataType] = []
+
+        def records() -> Iterator[Record]:
+            for batch in batches:
+                kinds[:] = batch.schema.types
+                for row, (data, doc_id) in zip(batch.to_pylist(), _numbered(batch, places)):
+                    yield content_hash(data), data, doc_id, 1, pickle.dumps(tuple(row.values()), protocol=5)
+
+        rows, size = [], 0
+        for *_, row in distinct_records(records(), limit):
+            rows.append(pickle.loads(row))
+            size += len(row)
+            if size >= 16 << 20:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     small = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
-    return keep_marked(docs.select("*", key(F.sha2(small.cast("binary"), 256))),
-                       exact_duplicates(docs).select(key(F.col("text_sha256")), "kept"), "_row")
+    return docs.mapInArrow(thin, docs.schema).repartition(F.xxhash64(small)).mapInArrow(merge, docs.schema)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

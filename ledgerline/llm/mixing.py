@@ -42,12 +42,17 @@ def label_domain(quality: Column) -> Column:
     return F.when(quality == 1, "high").when(quality == 0, "low")
 
 
-def learn_domains(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel:
-    """Learn domains from ``labels`` (``doc_id``, ``domain``); rows without a domain teach nothing."""
+def learn_domains(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
+    """Learn domains from ``labels`` (``doc_id``, ``domain``); rows without a domain teach nothing.
+
+    None when the labels mark no document, or all with one domain.
+    """
     chosen = (labels.filter("domain is not null and doc_id is not null").select("doc_id", "domain")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` short rows
                      .select("domain", word_shapes(F.col("text")).alias("_shapes")))
+    if sample.select("domain").distinct().count() < 2:
+        return None
     stages = [StringIndexer(inputCol="domain", outputCol="_label", stringOrderType="alphabetAsc"),
               HashingTF(inputCol="_shapes", outputCol="_counts", numFeatures=FEATURES),
               Normalizer(inputCol="_counts", outputCol="_features", p=1.0),
@@ -57,12 +62,11 @@ def learn_domains(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return Pipeline(stages=stages).fit(sample)
 
 
-def with_domains(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """``docs`` with ``n_tokens`` (words) and ``posterior`` (a probability per domain) added."""
-    scored = PipelineModel(model.stages[1:]).transform(docs.withColumn("_shapes", word_shapes(F.col("text"))))
-    return (scored.withColumn("n_tokens", F.size("_shapes").cast("long"))
-            .withColumn("posterior", vector_to_array("_probability"))
-            .drop("_shapes", "_counts", "_features", "_raw", "_probability", "_predicted"))
+def with_domains(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """``rows`` with ``n_tokens`` (words of their ``text``) and ``posterior`` (a probability per domain) added."""
+    scored = PipelineModel(model.stages[1:]).transform(rows.withColumn("_shapes", word_shapes(F.col("text"))))
+    return scored.select(*rows.columns, F.size("_shapes").cast("long").alias("n_tokens"),
+                         vector_to_array("_probability").alias("posterior"))
 
 
 def rate_after(steps: list[list[float]], least: float) -> Column:
@@ -109,13 +113,20 @@ def _domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", label_domain(F.col("quality")).alias("domain"))
 
 
-def document_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Rate, tokens and domain probabilities of every row of ``documents``."""
-    docs = read(spark, root, "documents")
+def document_rates(spark: SparkSession, root: str, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """Rate, tokens and domain probabilities (``p_...``) of every row of ``documents``.
+
+    Null texts have no tokens. Where the labels can't tell domains apart, every
+    rate is 1 and every probability null. Repeated rows are rated alike.
+    """
+    docs = read(spark, root, "documents").select("doc_id", F.col("text").cast("string"))
     model = learn_domains(docs, _domains(read(spark, root, "labels")))
+    if model is None:
+        return docs.select("doc_id", F.size(word_shapes(F.col("text"))).cast("long").alias("n_tokens"),
+                           *[F.lit(None).cast("double").alias(f"p_{n}") for n in sorted(targets)], F.lit(1.0).alias("rate"))
     names = model.stages[0].labels
-    scored = written(with_domains(docs.select("doc_id", "text"), model).select("doc_id", "n_tokens", "posterior"))
-    rate = fit_rates(scored, [TARGETS[n] for n in names])
+    scored = written(with_domains(docs, model).select("doc_id", "n_tokens", "posterior"))
+    rate = fit_rates(scored, [targets[n] for n in names])
     return scored.select("doc_id", "n_tokens", *[F.col("posterior")[k].alias(f"p_{n}") for k, n in enumerate(names)],
                          rate.alias("rate"))
 
@@ -124,16 +135,19 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     """``docs`` mixed to ``targets`` without losing a document: scarce domains are repeated until the weights fit.
 
     A document with rate r comes r times on average, and once at least; the
-    fraction is decided by a hash of its ``doc_id`` and text.
+    fraction is decided by a hash of its ``doc_id`` and text, so repeated rows
+    share it. Null and empty texts are kept like any other. Where the labels
+    can't tell domains apart, ``docs`` come back as they are.
     """
     model = learn_domains(docs, _domains(labels))
+    if model is None:
+        return docs
     names = model.stages[0].labels
-    scored = with_domains(docs, model)
+    scored = with_domains(docs.select(F.struct("*").alias("doc"), F.col("text").cast("string").alias("text")), model)
     narrow = written(scored.select("n_tokens", "posterior"))
     present = narrow.agg(*[F.sum(F.col("n_tokens") * F.col("posterior")[k]).alias(n) for k, n in enumerate(names)]).first()
     shares = [targets[n] for n in names]
     total = max((p or 0.0) / t * sum(shares) for p, t in zip(present, shares))
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    chance = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 20)) / float(1 << 20)
     copies = F.floor(fit_rates(narrow, shares, total, least=1.0) + chance).cast("int")
-    return (scored.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(copies, F.lit(1)))))
-            .select(*docs.columns))
+    return (scored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(copies, F.lit(1))))).select("doc.*"))

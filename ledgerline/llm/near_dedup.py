@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bag_minhash import mix, occurrences, shingles, signatures, weighted
-from ledgerline.llm.common import connected_components, keep_marked, read, written
+from ledgerline.llm.common import connected_components, keep_marked, read, sieve, written
 
 THRESHOLD = 0.8
 #: 36 bands of 7 slots find a pair at the threshold with a probability of 99.98 %.
@@ -32,7 +32,7 @@ SLACK = 4.0
 _CHUNK_WORDS = 1_000_000
 #: Texts on each side of one block of comparisons.
 BLOCK = 128
-_COMPARED = ("id", "part", "bands", "planes", "bag")
+_COMPARED = ("id", "part", "bands", "planes")
 _BLOCK_KEYS = ["band", "block_a", "block_b"]
 
 
@@ -102,7 +102,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bags(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """The word-run multiset (``bag``) of each text in ``ids``, as a set of numbers."""
-    return written(texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    ids = written(ids.select(F.col("id").alias("doc_id")).distinct())
+    return written(sieve(texts, ids, "doc_id").filter("maybe").join(ids, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"])
                    .select("doc_id", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
                    .mapInArrow(_occurrences, "id long, bag array<long>"))
@@ -114,6 +115,14 @@ def _overlaps(a: str, b: str, threshold: float) -> Column:
     return common >= threshold * (F.size(a) + F.size(b) - common)
 
 
+def _overlapping(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose texts have a similarity of ``threshold`` or more."""
+    bags = _bags(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
+    return written(pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
+                   .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
+                   .filter(_overlaps("bag_a", "bag_b", threshold)).drop("bag_a", "bag_b"))
+
+
 def _dealt(members: DataFrame, side: str, other: str) -> DataFrame:
     """Band members dealt to blocks of their own side, once for each block of the other side.
 
@@ -156,10 +165,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     near_centre = written(members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                           .distinct().join(planes, "a").join(others, "b")
                           .filter(_possible("pa", "pb", threshold)).select("a", "b"))
-    bags = _bags(near_centre.select(F.explode(F.array("a", "b")).alias("id")), texts)
-    links = written(near_centre.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a")
-                    .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b")
-                    .filter(_overlaps("bag_a", "bag_b", threshold)).select("a", "b"))
+    links = _overlapping(near_centre, texts, threshold)
     components = connected_components(links)
 
     # what is still apart in a group of three or more, except for its largest part, against the whole group
@@ -173,15 +179,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                     .filter("k > 1").drop("k"))
     rest = written(placed.join(apart, "band").filter("id <> centre")
                    .select("band", "id", "part", "largest", "blocks_a", "blocks_b"))
-    rest = (rest.join(known, "id").join(_bags(rest, texts), "id"))
+    rest = rest.join(known, "id")
     one = _dealt(rest.filter("part <> largest"), "a", "b").select(*_BLOCK_KEYS, *[F.col(c).alias(f"{c}_a") for c in _COMPARED])
     two = _dealt(rest, "b", "a").select(*_BLOCK_KEYS, "largest", *[F.col(c).alias(f"{c}_b") for c in _COMPARED])
     first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True).cast("int")
-    found = written(one.join(
+    possible = written(one.join(
         two, _BLOCK_KEYS).filter(
         (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
-        & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band"))
-        & _overlaps("bag_a", "bag_b", threshold)).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+        & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band")))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "part_a", "part_b"))
+    found = _overlapping(possible, texts, threshold).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
     merged = connected_components(found).toDF("part", "merged")
 
     classes = written(same.join(components, F.col("first") == F.col("node"), "left")
@@ -201,12 +208,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     """
     own = F.xxhash64("doc_id", F.col("text").cast("string"))
     shared = written(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(own).alias("a"), F.max(own).alias("b"))
-                     .filter("a <> b").select("doc_id", F.lit(True).alias("_shared")))
-    rows = (docs.join(shared, "doc_id", "left")
-            .withColumn("_row", F.when(F.col("_shared") | F.col("doc_id").isNull(), own)
-                        .otherwise(F.col("doc_id").cast("long"))).select(*docs.columns, "_row"))
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), threshold)
-    return keep_marked(rows, found.select(F.col("doc_id").alias("_row"), "kept"), "_row")
+                     .filter("a <> b").select("doc_id"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), own.alias("own"))
+    alone = F.col("maybe") | F.col("doc_id").isNull()
+    rows = sieve(packed, shared, "doc_id").select("doc", F.when(alone, F.col("own")).otherwise(F.col("doc_id")).alias("row"))
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), threshold)
+    return keep_marked(rows, found.select(F.col("doc_id").alias("row"), "kept"), "row").select("doc.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

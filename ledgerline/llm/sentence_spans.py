@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,23 +92,34 @@ def runs(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, byte
             first += 1
 
 
+def _text_key(text: str) -> int:
+    """Tells apart texts that share an id."""
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
+
+
 def _partition_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["span", "span_rest", "doc_id", "first", "length"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    ids, keys, counts, runs_held = [], [], [], []
 
-    def packed(rows):
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    def packed() -> pa.RecordBatch:
+        first, length, digests = zip(*runs_held)
+        halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(np.repeat(np.array(ids, np.int64), counts)),
+             pa.array(np.repeat(np.array(keys, np.int64), counts)), pa.array(first, pa.int32()),
+             pa.array(length, pa.int32())], ["span", "span_rest", "doc_id", "text_key", "first", "length"])
 
-    rows = []
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            key = doc_id.as_py()
-            rows += [(*struct.unpack("<qq", h), key, first, n) for first, n, h in runs(text.as_py() or "")]
-            if len(rows) > 100_000:
-                yield packed(rows)
-                rows = []
-    if rows:
-        yield packed(rows)
+            text, before = text.as_py() or "", len(runs_held)
+            runs_held += runs(text)
+            ids.append(doc_id.as_py())
+            keys.append(_text_key(text))
+            counts.append(len(runs_held) - before)
+            if len(runs_held) > 100_000:
+                yield packed()
+                ids, keys, counts, runs_held = [], [], [], []
+    if runs_held:
+        yield packed()
 
 
 def _without(text: str | None, spans: list[dict] | None) -> tuple[str | None, int, list[tuple[int, int]]]:
@@ -150,16 +162,17 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = written(rows.filter("doc_id is not null and text is not null")
-                    .mapInArrow(_partition_runs, "span long, span_rest long, doc_id long, first int, length int"))
+                    .mapInArrow(_partition_runs, "span long, span_rest long, doc_id long, text_key long, first int, length int"))
     # most runs occur once; counts of half the hash set them aside before whole rows are compared
     several = written(found.groupBy("span").count().filter("count > 1").select("span"))
     found = written(found.join(several, "span", "left_semi"))
-    span, place = ["span", "span_rest"], F.struct("doc_id", "first")
+    span, place = ["span", "span_rest"], F.struct("doc_id", "text_key", "first")
     repeated = written(found.groupBy(*span).agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                        .filter("origin <> latest").select(*span, "origin"))
-    covered = (found.join(repeated, span).filter(F.struct("doc_id", "first") != F.col("origin"))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("first", "length")).alias("spans")))
-    return (rows.join(covered, "doc_id", "left").select("doc_id", "text", "spans")
+    covered = (found.join(repeated, span).filter(place != F.col("origin"))
+               .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "length")).alias("spans")))
+    return (rows.withColumn("text_key", F.crc32(F.encode("text", "UTF-8"))).join(covered, ["doc_id", "text_key"], "left")
+            .select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, text string, removed int, places array<struct<start:int,end:int>>"))
 
 

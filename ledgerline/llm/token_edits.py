@@ -136,19 +136,33 @@ def apply_edits(text: str, tree: CountTree, edits: list[Edit], count: Callable[[
     return "".join([*pieces, text[at:]]), encoded
 
 
-#: What a release of the texts must not show, and what stands there instead.
+_DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
+#: What a release of the texts must not show besides e-mail addresses, and what stands there instead.
 REDACTIONS = (
-    (re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "[email]"),
     (re.compile(r"\b(?:\d{1,3}\.){3}\d{1,3}\b"), "[address]"),
     (re.compile(r"\+?\d[\d ()-]{7,}\d"), "[number]"),
     (re.compile(r"\b[0-9a-fA-F]{32,}\b"), "[key]"),
 )
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses, each from its at sign to both sides, in time that grows with the text only."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > free and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def redactions(text: str) -> list[Edit]:
     """Edits that mask e-mail addresses, IP addresses, long numbers and keys; of overlapping finds the first stays."""
-    patterns = REDACTIONS if "@" in text else REDACTIONS[1:]  # the first is slow and needs that sign
-    found = sorted((m.start(), m.end(), new) for pattern, new in patterns for m in pattern.finditer(text))
+    found = sorted([(a, b, "[email]") for a, b in _addresses(text)]
+                   + [(m.start(), m.end(), new) for pattern, new in REDACTIONS for m in pattern.finditer(text)])
     edits: list[Edit] = []
     for edit in found:
         if not edits or edit[0] >= edits[-1][1]:

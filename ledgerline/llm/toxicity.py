@@ -189,7 +189,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "hits"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a model learned from ``labels`` rejects; rows without ``doc_id`` stay."""
-    rejected = toxicity_scores(docs, learn(docs, labels)).filter("predicted = 1").select(F.col("doc_id").alias("_bad"))
-    return docs.join(rejected.distinct(), F.col("doc_id") == F.col("_bad"), "left_anti")
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text a model learned from ``labels`` rejects.
+
+    Each row is judged by its own text, whatever its ``doc_id``; repeated rows
+    share one fate. Null and empty texts stay unless toxic labels prevail.
+    """
+    model, place = learn(docs, labels), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = model.automaton()
+        for batch in batches:
+            found = np.array([model.density(str(t.as_py() or ""), automaton)[0] for t in batch.column(place)])
+            yield batch.filter(pa.array(model.probability(found) < threshold, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read
+from ledgerline.llm.common import read, written
 
 #: (verdict, host, path)
 DEFAULT_RULES = (
@@ -63,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     # a path is short, so the lengths that rules have are few whatever their number
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
 
-    judged = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
+    judged = pages.select(F.struct("*").alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -74,13 +74,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
                    .withColumn("_digest", _digest(F.concat_ws("\n", "suffix", "prefix"))))
     hits = (expressions.join(keyed, F.substring("_digest", 1, PREFIX_HEX) == F.col("_short"))
             .filter(F.col("_digest") == F.col("_full")))
-    best = hits.groupBy(F.col("host").alias("_host"), F.col("prefixes").alias("_prefixes")).agg(
-        F.max_by(F.struct("_rule", "_verdict"), F.struct(F.length("_rule"), "_rule")).alias("_best"))
-    return (judged.withColumn("_at", prefixes)
-            .join(best, (F.col("host") == F.col("_host")) & (F.col("_at") == F.col("_prefixes")), "left")
-            .withColumn("rule", F.col("_best._rule"))
-            .withColumn("verdict", F.coalesce("_best._verdict", F.lit(default)))
-            .drop("_host", "_prefixes", "_best", "_at"))
+    best = written(hits.groupBy("host", "prefixes").agg(  # as a table of its own, so that a common host can be split
+        F.max_by(F.struct("_rule", "_verdict"), F.struct(F.length("_rule"), "_rule")).alias("best")))
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("best._rule"),
+             "verdict": F.coalesce("best._verdict", F.lit(default))}
+    return (judged.withColumn("prefixes", prefixes).join(best, ["host", "prefixes"], "left")
+            .select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in added],
+                    *[value.alias(name) for name, value in added.items()]))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,19 @@ def test_default_targets_repeat_little_of_a_mostly_good_corpus(spark):
                                  "doc_id long, text string")  # 13 % of the words are in low-quality texts
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
     assert 400 < mixing.mix_documents(docs, labels).count() < 600
+
+
+def test_mixing_without_labels_and_with_clashing_names(spark):
+    kind = "doc_id long, text string, n_tokens int, posterior int, _shapes int, copy int"
+    docs = spark.createDataFrame([(i, "word and word. " * 9 if i % 5 else "X%% | Y%% | " * 9, i, -i, 3, 4) for i in range(100)], kind)
+    none = spark.createDataFrame([(1, None), (None, 1), (999, 0)], "doc_id long, quality int")
+    assert sorted(mixing.mix_documents(docs, none).collect()) == sorted(docs.collect())
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 5 == 0, 0).otherwise(1).alias("quality"))
+    assert mixing.mix_documents(docs.limit(0), labels).count() == 0
+    assert set(mixing.mix_documents(docs, labels).collect()) == set(docs.collect())
+
+
+def test_url_rules_keep_columns_of_any_name(spark):
+    pages = spark.createDataFrame([("http://a.net/", 1, 2, 3)], "url string, _at int, prefixes int, best int")
+    row = url_rules.judge_urls(pages, url_rules.rules_table(spark)).first()
+    assert (row._at, row.prefixes, row.best, row.verdict) == (1, 2, 3, "block")

@@ -61,12 +61,12 @@ def test_rows_that_share_an_id_are_told_apart_by_text(spark, drop):
 def test_grace_spills_and_ignores_hash_collisions():
     rng = random.Random(1)
     texts = [str(rng.randrange(300)).encode() * 20 for _ in range(3000)]
-    rows = [(exact_dedup.content_hash(t), t, i, 1) for i, t in enumerate(texts)]
-    found = {d: (i, n) for _, d, i, n in exact_dedup.distinct_records(iter(rows), limit=2000)}
+    rows = [(exact_dedup.content_hash(t), t, i, 1, b"") for i, t in enumerate(texts)]
+    found = {d: (i, n) for _, d, i, n, _ in exact_dedup.distinct_records(iter(rows), limit=2000)}
     last, count = {t: i for i, t in enumerate(texts)}, collections.Counter(texts)
     assert found == {t: (last[t], count[t]) for t in count}
-    same_hash = [(5, b"a", 1, 1), (5, b"b", 2, 1), (5, b"a", 3, 1)]
-    assert sorted(exact_dedup.distinct_records(iter(same_hash))) == [(5, b"a", 3, 2), (5, b"b", 2, 1)]
+    same_hash = [(5, b"a", 1, 1, b"x"), (5, b"b", 2, 1, b"y"), (5, b"a", 3, 1, b"z")]
+    assert sorted(exact_dedup.distinct_records(iter(same_hash))) == [(5, b"a", 3, 2, b"z"), (5, b"b", 2, 1, b"y")]
 
 
 # ------------------------------------------------------------------ repeated passages
@@ -246,3 +246,44 @@ def test_toxicity_learns_terms_of_a_rare_language(spark):
     model = toxicity.learn(spark.createDataFrame(rows, DOCS), labels.filter("doc_id % 60 <> 0 or doc_id < 720"))
     test = table(spark, [f"{rare[0]} und {rare[1]} hier", "calm words"])
     assert [r.predicted for r in toxicity.toxicity_scores(test, model).orderBy("doc_id").collect()] == [1, 0]
+
+
+# ------------------------------------------------------------------ odd rows in all stages
+
+def test_repeats_in_one_text_leave_another_with_the_same_id_alone(spark):
+    shared, own = (". ".join(" ".join(words(12, s + k)) for k in range(4)) + ". " for s in (900, 950))
+    docs = spark.createDataFrame([(1, shared), (5, shared), (5, own)], "doc_id long, text string")
+    out = sorted(r.text for r in sentence_spans.remove_repeated_spans(docs).collect())
+    assert out == sorted([shared, own, ""])
+
+
+def test_toxic_rows_go_by_their_own_text(spark):
+    rows = [(i, " ".join(words(20, i)) + (" clown" if i % 2 else ""), i) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    kind = "doc_id long, text string, density int"
+    docs = spark.createDataFrame(rows + [(1, "calm words", 7), (None, "a clown", 7), (None, None, 7)], kind)
+    out = toxicity.drop_toxic(docs, labels)
+    assert out.columns == docs.columns
+    assert sorted(r.density for r in out.collect()) == sorted([i for i in range(200) if i % 2 == 0] + [7, 7])
+
+
+def test_long_words_are_searched_for_addresses_in_linear_time():
+    text = "x" * 10 ** 6 + " b@c.org " + "z" * 10 ** 6 + "@"
+    assert token_edits.redactions(text) == [(10 ** 6 + 1, 10 ** 6 + 8, "[email]")]
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates])
+def test_deduplication_keeps_columns_of_any_name_and_empty_tables(spark, drop):
+    kind = "doc_id long, text string, _row int, kept string, maybe date, slot array<int>"
+    a, b = " ".join(words(30, 700)), " ".join(words(30, 701))
+    rows = spark.createDataFrame([(1, a, 4, "x", None, [1]), (2, b, 5, None, None, None), (3, a, 6, "y", None, [])], kind)
+    out = drop(rows)
+    assert out.columns == rows.columns and {r.text for r in out.collect()} == {a, b} and out.count() == 2
+    assert all((r._row, r.kept) in {(4, "x"), (5, None), (6, "y")} for r in out.collect())
+    assert drop(rows.limit(0)).count() == 0
+
+
+def test_one_row_survives_spilling(spark):
+    rows = [(i, f"text {i % 50} " + "x" * 500, None, i) for i in range(400)]
+    out = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, DOCS).repartition(3), limit=4000).collect()
+    assert sorted((r.doc_id, r.keep_id) for r in out) == [(i, i) for i in range(350, 400)]
