@@ -30,6 +30,8 @@ from ledgerline.llm.common import read
 
 FANOUT = 16
 MEMORY_LIMIT = 64 << 20
+#: The same where whole rows are held beside their contents.
+ROWS_LIMIT = 32 << 20
 NO_ID = -(1 << 63)
 _HEAD = "<QqqII"  # hash, largest id, rows, length of the content and of the row
 
@@ -184,7 +186,7 @@ def _numbered(batch: pa.RecordBatch, places: tuple[int, int]) -> Iterator[tuple[
         yield content(None if text.as_py() is None else str(text.as_py())), NO_ID if doc_id is None else int(doc_id)
 
 
-def drop_exact_duplicates(docs: DataFrame, limit: int = MEMORY_LIMIT) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, limit: int = ROWS_LIMIT) -> DataFrame:
     """One row of ``docs`` for each distinct text, with all its columns: the one with the largest ``doc_id``.
 
     Whole rows pass through the Grace step, so texts are shuffled once. Of rows
@@ -194,7 +196,7 @@ def drop_exact_duplicates(docs: DataFrame, limit: int = MEMORY_LIMIT) -> DataFra
     places = names.index("doc_id"), names.index("text")
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copies within about ``limit`` bytes of rows leave before the shuffle, which splits a very common text."""
+        """Copies within about half of ``limit`` bytes of rows leave before the shuffle, which splits a very common text."""
         held, size = [], 0
 
         def survivors() -> Iterator[pa.RecordBatch]:
@@ -212,7 +214,7 @@ def drop_exact_duplicates(docs: DataFrame, limit: int = MEMORY_LIMIT) -> DataFra
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size >= limit:
+            if size >= limit // 2:
                 yield from survivors()
                 held, size = [], 0
         yield from survivors()

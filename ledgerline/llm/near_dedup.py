@@ -29,7 +29,7 @@ SLOTS = BANDS * ROWS
 PLANES = 3
 #: Standard errors by which a signature may miss the threshold.
 SLACK = 4.0
-_CHUNK_WORDS = 1_000_000
+_CHUNK_WORDS = 250_000
 #: Texts on each side of one block of comparisons.
 BLOCK = 128
 _COMPARED = ("id", "part", "bands", "planes")
