@@ -266,7 +266,10 @@ def fit_sarima(y, order=(0, 1, 1), seasonal=(0, 1, 1), m: int = 12, h: int = 12)
                 v -= c * psi[j - lag]
         psi.append(v)
     se = np.sqrt(sigma2 * np.cumsum(np.square(psi)))
-    fitted = y.copy()
+    # a one-step error of the differenced series is one of the series itself; the first months have none
+    fitted = np.full(len(y), np.nan)
+    lost = len(y) - len(z)
+    fitted[lost + start:] = y[lost + start:] - e[start:]
     resid_sd = math.sqrt(sigma2)
     return {"model": f"sarima{order}{seasonal}{m}", "forecast": forecast, "se": se, "aic": aic,
             "resid_sd": resid_sd, "fitted": fitted}
@@ -371,6 +374,13 @@ def drift_forecast(y, h: int, window: int = 12):
     return np.maximum(0.0, y[-1] + slope * np.arange(1, h + 1))
 
 
+def drift_fitted(y, window: int = 12) -> np.ndarray:
+    """One-step values of the drift forecaster: the value before plus the slope of the last ``window`` points."""
+    y = np.asarray(y, dtype=float)
+    slope = float(np.polyfit(np.arange(len(y[-window:])), y[-window:], 1)[0]) if len(y) > 1 else 0.0
+    return np.concatenate([[np.nan], np.maximum(0.0, y[:-1] + slope)])
+
+
 def error_metrics(actual, forecast, train) -> dict:
     """RMSE, MAE, MAPE (zero actuals skipped), sMAPE (0/0 skipped), R2, MASE (lag 1 on train)."""
     a, f, tr = (np.asarray(v, dtype=float) for v in (actual, forecast, train))
@@ -503,24 +513,13 @@ def month_range(start: pd.Timestamp, count: int) -> list:
     return [(start + pd.DateOffset(months=i)).date() for i in range(count)]
 
 
-def residual_diagnostics(actual, fitted, lags: int = 12, last: int = 12) -> dict:
-    """Residuals over the last ``last`` periods, standardised, and their autocorrelations."""
-    a, f = np.asarray(actual, dtype=float), np.asarray(fitted, dtype=float)
-    r = (a - f)[-last:]
-    sd = np.std(r, ddof=1) if len(r) > 1 else float("nan")
-    z = (r - r.mean()) / sd if sd and sd > 0 else np.zeros_like(r)
-    acf = []
-    denom = float(np.sum((r - r.mean()) ** 2))
-    for k in range(1, min(lags, len(r) - 1) + 1):
-        acf.append(float(np.sum((r[k:] - r.mean()) * (r[:-k] - r.mean())) / denom) if denom > 0 else float("nan"))
-    return {"residuals": r.tolist(), "standardized": z.tolist(), "acf": acf}
-
-
-def forecast_summary(yhat, lower, upper, flat_pct: float = 2.0) -> dict:
-    """Mean, first, last, % trend (flat within +-flat_pct) and mean band width % of one forecast."""
-    y, lo, hi = (np.asarray(v, dtype=float) for v in (yhat, lower, upper))
-    trend = 100.0 * (y[-1] - y[0]) / y[0] if y[0] else float("nan")
-    label = "flat" if abs(trend) <= flat_pct else ("up" if trend > 0 else "down")
-    band = float(np.mean(np.where(y != 0, 100.0 * (hi - lo) / np.abs(y), np.nan)))
-    return {"mean": float(y.mean()), "first": float(y[0]), "last": float(y[-1]), "trend_pct": trend,
-            "trend": label, "band_width_pct": band}
+def backtest_composite(y, forecaster, folds: int = 3, test: int = 6, min_train: int = 24) -> float:
+    """Composite score of ``forecaster(train, h)`` over expanding folds; raises ``ValueError`` without a fold."""
+    y = np.asarray(y, dtype=float)
+    rows = [error_metrics(y[start:end], forecaster(y[:start], end - start), y[:start])
+            for start, end in expanding_folds(len(y), folds, test, min_train)]
+    if not rows:
+        raise ValueError("series too short for a fold")
+    finite = {k: [r[k] for r in rows if math.isfinite(r[k])] for k in rows[0]}
+    return composite_score({k: float(np.mean(v)) if v else float("nan") for k, v in finite.items()},
+                           float(np.std(y, ddof=1)))

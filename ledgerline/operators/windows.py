@@ -108,30 +108,50 @@ def _step_features(grid: DataFrame, keys: list[str], period: str, lags: int) ->
     return f
 
 
-def boosted_forecast(series: DataFrame, key: str, period: str, y: str, h: int, cutoffs=(None,), seed: int = 42,
+def _boosted_model(history: DataFrame, key: str, period: str, lags: int, max_iter: int, seed: int):
+    """The fitted trees, their feature assembler, and the rows they learned from."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+
+    asm = VectorAssembler(inputCols=["_lagv"] + FEATURE_COLS, outputCol="_f")
+    feats = lag_features(history, key, period, "_y", lags)
+    train = asm.transform(feats.withColumn("_lagv", array_to_vector("lags"))).cache()
+    return GBTRegressor(featuresCol="_f", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed).fit(train), asm, train
+
+
+def boosted_fitted(series: DataFrame, key: str, period: str, y: str, seed: int = 42, lags: int = 12,
+                   max_iter: int = 30) -> DataFrame:
+    """``key, period, fitted``: what the trees of :func:`boosted_forecast`, trained on all data, give for past periods.
+
+    The first periods of a series lack lags and have no row.
+    """
+    base = series.select(key, period, F.col(y).cast("double").alias("_y"))
+    model, _, train = _boosted_model(base, key, period, lags, max_iter, seed)
+    return model.transform(train).select(key, period, F.col("prediction").alias("fitted"))
+
+
+def boosted_forecast(series: DataFrame, key: str, period: str, y: str, h: int, held_out=(0,), seed: int = 42,
                      lags: int = 12, max_iter: int = 30) -> DataFrame:
     """Pooled gradient-boosted trees on lag/calendar/rolling features, forecast recursively.
 
-    For each cutoff (None = all data) one model is trained on every series'
-    periods before it; the recursions of all cutoffs run together, keyed by
-    (cutoff index, series). Each of the ``h`` steps appends one predicted period
-    per series and recomputes its features from actual + predicted values, so
-    rolling features do not freeze. Returns (origin, key, period, yhat, step).
+    For each number in ``held_out`` one model is trained on every series less
+    that many of its own last periods; the recursions of all of them run
+    together, keyed by (index in ``held_out``, series). Each of the ``h`` steps
+    appends one predicted period per series and recomputes its features from
+    actual + predicted values, so rolling features do not freeze. Returns
+    (origin, key, period, yhat, step).
     """
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
     from ledgerline.session import scratch_root
 
     scratch_root(series.sparkSession)
-    base = series.select(key, period, F.col(y).cast("double").alias("_y"))
-    asm = VectorAssembler(inputCols=["_lagv"] + FEATURE_COLS, outputCol="_f")
+    latest_first = Window.partitionBy(key).orderBy(F.col(period).desc())
+    base = series.select(key, period, F.col(y).cast("double").alias("_y"), F.row_number().over(latest_first).alias("_back"))
     models, parts = {}, []
-    for i, cut in enumerate(cutoffs):
-        hist = base if cut is None else base.filter(F.col(period) < F.lit(cut))
-        feats = lag_features(hist, key, period, "_y", lags)
-        train = asm.transform(feats.withColumn("_lagv", array_to_vector("lags"))).cache()
-        models[i] = GBTRegressor(featuresCol="_f", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed).fit(train)
+    for i, n in enumerate(held_out):
+        hist = base.filter(F.col("_back") > n).drop("_back")
+        models[i], asm, _ = _boosted_model(hist, key, period, lags, max_iter, seed)
         parts.append(hist.withColumn("origin", F.lit(i)))
     known = parts[0]
     for p in parts[1:]:

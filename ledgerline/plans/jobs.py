@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import ml
+from ledgerline.operators import ml, smoothing
 from ledgerline.plans import contact, credit, people, sales, waste
 from ledgerline.sources.store import TableStore, assign_ids, replace_by_key, update_by_key
 from ledgerline.sources.tables import read_table
@@ -241,16 +241,28 @@ def publish_customer_segments(spark: SparkSession, root: str, store: TableStore,
 
 def publish_overtime_forecast(spark: SparkSession, root: str, store: TableStore, run_ts=None,
                               boosted: bool = True) -> int:
-    """Append every candidate's backtest metrics with the run time, replace the forecast table and
-    write the per-department forecast summary."""
+    """Append every candidate's backtest metrics with the run time, and replace the forecast table, its
+    summary per department and the residuals of the chosen models."""
     scored = people.overtime_candidates(spark, root, boosted=boosted).checkpoint()
     metrics = scored.groupBy("department", "model").agg(
         *[F.first(c, ignorenulls=True).alias(c) for c in ("folds", "rmse", "mae", "mape", "smape", "mase", "composite")])
     store.append("overtime_model_metrics", metrics, run_ts or _now())
     forecast = people.choose_overtime_forecast(scored)
     path = store.replace("overtime_forecast", forecast)
-    store.replace("overtime_forecast_summary", people.forecast_summaries(spark.read.parquet(path)))
-    return spark.read.parquet(path).count()
+    written = spark.read.parquet(path)
+    store.replace("overtime_forecast_summary", people.forecast_summaries(written))
+    store.replace("overtime_residuals", people.overtime_residuals_of(people.overtime_monthly_series(spark, root), written))
+    return written.count()
+
+
+def publish_overtime_smoothing(spark: SparkSession, root: str, store: TableStore, h: int = 12) -> int:
+    """Replace the scores of all smoothing forms, and the selected ones refitted to whole series with their forecast."""
+    search = people.overtime_smoothing_search(spark, root)
+    scores = spark.read.parquet(store.replace("overtime_smoothing_forms", search))
+    refit = smoothing.refit_selected(people.overtime_monthly_series(spark, root), scores, "department", "month_start",
+                                     "cleaned", h)
+    store.replace("overtime_smoothing_forecast", refit)
+    return scores.count()
 
 
 def publish_staff_clusters(spark: SparkSession, root: str, store: TableStore, ks=range(2, 9), seed: int = 42) -> int:

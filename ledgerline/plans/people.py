@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import pct, safe_ratio
 from ledgerline.functions.calendar import month_start, week_start
-from ledgerline.operators import ml, text
+from ledgerline.operators import ml, smoothing, text
 from ledgerline.operators import timeseries as ts
 from ledgerline.operators import windows
 from ledgerline.operators.clean import trim_all
 from ledgerline.operators.joins import check_references
+from ledgerline.session import stored
 from ledgerline.sources.tables import Tables, read_table
 
 AS_OF = "2025-01-01"
@@ -221,42 +222,36 @@ def _pandas_candidates(series: DataFrame, h: int) -> DataFrame:
 
 
 def _boosted_candidate(series: DataFrame, h: int, folds: int = 3, test: int = 6, min_train: int = 24) -> DataFrame:
-    """Pooled boosted-tree candidate: expanding-window backtest per department, then a refit forecast.
+    """Pooled boosted-tree candidate, scored over each department's own folds like its rivals, then refitted.
 
-    One model per fold origin plus one on all data; their recursions run together.
+    One model per fold plus one on all data; their recursions run together.
     """
-    months = [r[0] for r in series.select("month_start").distinct().orderBy("month_start").collect()]
-    cuts = []
-    for f in range(1, folds + 1):
-        end = len(months) - test * (folds - f)
-        start = end - test
-        if start >= min_train and end <= len(months):
-            cuts.append((f, months[start], months[end - 1]))
-    origins = [c for _, c, _ in cuts] + [None]
-    fc = windows.boosted_forecast(series, "department", "month_start", "y", h, cutoffs=origins)
-    refit_origin = len(origins) - 1
-    out = fc.filter(F.col("origin") == refit_origin).select(
+    own = Window.partitionBy("department")
+    longest = series.groupBy("department").count().agg(F.max("count")).first()[0] or 0
+    held_out = [n for n in range(test * folds, 0, -test) if longest - n >= min_train]
+    fc = windows.boosted_forecast(series, "department", "month_start", "y", h, held_out=[*held_out, 0])
+    out = fc.filter(F.col("origin") == len(held_out)).select(
         "department", "month_start", "step", "yhat", F.lit("boosted_trees").alias("model"), F.lit("ok").alias("status"))
-    if not cuts:
-        return out.select("*", F.lit(0).alias("folds"), *[F.lit(None).cast("double").alias(c)
-                                                           for c in ("rmse", "mae", "mape", "smape", "mase")])
-    stops = {i: stop for i, (_, _, stop) in enumerate(cuts)}
-    in_test = None
-    for i, stop in stops.items():
-        cond = (F.col("origin") == i) & (F.col("month_start") <= F.lit(stop))
-        in_test = cond if in_test is None else in_test | cond
-    errs = fc.filter(in_test).join(series, ["department", "month_start"]).withColumnRenamed("origin", "fold")
-    err = F.col("y") - F.col("yhat")
-    per_fold = errs.groupBy("department", "fold").agg(
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-        (100 * F.avg(F.try_divide(F.abs(err), F.abs("y")))).alias("mape"),
-        (100 * F.avg(F.try_divide(2 * F.abs(err), F.abs("y") + F.abs("yhat")))).alias("smape"))
-    scale = series.withColumn("_d", F.abs(F.col("y") - F.lag("y").over(
-        Window.partitionBy("department").orderBy("month_start")))).groupBy("department").agg(F.avg("_d").alias("_s"))
-    m = per_fold.groupBy("department").agg(F.count(F.lit(1)).cast("int").alias("folds"),
-                                           *[F.avg(c).alias(c) for c in ("rmse", "mae", "mape", "smape")]) \
-        .join(scale, "department", "left").withColumn("mase", F.try_divide(F.col("mae"), F.col("_s"))).drop("_s")
-    return out.join(m, "department", "left")
+    measures = ("rmse", "mae", "mape", "smape", "mase")
+    if not held_out:
+        return out.select("*", F.lit(0).alias("folds"), *[F.lit(None).cast("double").alias(c) for c in measures])
+    change = F.abs(F.col("y") - F.lag("y").over(own.orderBy("month_start")))
+    origins = F.explode(F.array(*[F.struct(F.lit(i).alias("origin"), F.lit(n).alias("n")) for i, n in enumerate(held_out)]))
+    train = (series.select("department", change.alias("change"), F.count("*").over(own).alias("months"),
+                           F.row_number().over(own.orderBy(F.col("month_start").desc())).alias("back"))
+             .select("*", origins.alias("o"))  # after the windows, which would else run over the copies
+             .filter((F.col("back") > F.col("o.n")) & (F.col("months") - F.col("o.n") >= min_train))
+             .groupBy("department", "o.origin").agg(F.avg("change").alias("scale")))
+    err, size = F.abs(F.col("y") - F.col("yhat")), F.abs("y") + F.abs("yhat")
+    per_fold = (fc.filter((F.col("origin") < len(held_out)) & (F.col("step") <= test))
+                .join(series, ["department", "month_start"]).join(train, ["department", "origin"])
+                .groupBy("department", "origin").agg(
+                    F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("mae"),
+                    (100 * F.avg(F.try_divide(err, F.abs("y")))).alias("mape"),
+                    (100 * F.avg(F.try_divide(2 * err, size))).alias("smape"),
+                    F.try_divide(F.avg(err), F.first("scale")).alias("mase")))
+    scores = per_fold.groupBy("department").agg(F.count("*").cast("int").alias("folds"), *[F.avg(c).alias(c) for c in measures])
+    return out.join(scores, "department", "left")
 
 
 def overtime_candidates(spark: SparkSession, root: str, h: int = 12, boosted: bool = True) -> DataFrame:
@@ -309,16 +304,105 @@ def choose_overtime_forecast(scored: DataFrame) -> DataFrame:
                          "model", "composite", on_target.alias("on_target"), status.alias("status"))
 
 
-def forecast_summaries(forecast: DataFrame) -> DataFrame:
-    """Per department: mean, first, last, trend % (flat within +-2) and mean band width % of the forecast."""
-    first_last = forecast.groupBy("department", "model").agg(
-        F.avg("yhat").alias("mean"), F.min_by("yhat", "month_start").alias("first"),
-        F.max_by("yhat", "month_start").alias("last"),
-        F.avg(F.try_divide(100.0 * (F.col("upper") - F.col("lower")), F.abs("yhat"))).alias("band_width_pct"))
-    trend = F.try_divide(100.0 * (F.col("last") - F.col("first")), F.col("first"))
-    return first_last.withColumn("trend_pct", trend).withColumn(
-        "trend", F.when(F.abs(F.col("trend_pct")) <= 2, "flat").when(F.col("trend_pct") > 0, "up")
-        .when(F.col("trend_pct") < 0, "down"))
+def forecast_summaries(forecast: DataFrame, flat_pct: float = 2.0) -> DataFrame:
+    """One row per department of an overtime forecast: level, trend, uncertainty, first six months and model mix.
+
+    ``trend_pct`` compares the last month with the first and is 0 when that is
+    0; within ``flat_pct`` the trend is flat. ``model_departments`` and
+    ``model_share_pct`` say how many departments the same model was chosen for.
+    """
+    months = F.sort_array(F.collect_list(F.struct("month_start", "yhat")))  # one forecast, a dozen rows
+    own = forecast.groupBy("department", "model").agg(
+        F.avg("yhat").alias("mean_yhat"), F.min_by("yhat", "month_start").alias("first_yhat"),
+        F.max_by("yhat", "month_start").alias("last_yhat"), F.avg(F.col("upper") - F.col("lower")).alias("width"),
+        F.slice(F.transform(months, lambda m: m["yhat"]), 1, 6).alias("first_six"))
+    trend = F.coalesce(F.try_divide(100 * (F.col("last_yhat") - F.col("first_yhat")), "first_yhat"), F.lit(0.0))
+    mix = own.groupBy("model").agg(F.count("*").alias("model_departments"))
+    everyone = mix.agg(F.sum("model_departments")).scalar()
+    return own.join(mix, "model").withColumn("trend_pct", trend).select(
+        "department", "model", "mean_yhat", "first_yhat", "last_yhat", "trend_pct",
+        F.when(F.col("trend_pct") > flat_pct, "up").when(F.col("trend_pct") < -flat_pct, "down").otherwise("flat").alias("trend"),
+        F.coalesce(F.try_divide(100 * F.col("width"), "mean_yhat"), F.lit(0.0)).alias("band_width_pct"),
+        "first_six", "model_departments", (F.lit(100.0) * F.col("model_departments") / everyone).alias("model_share_pct"))
+
+
+def overtime_forecast_summary(spark: SparkSession, root: str, boosted: bool = True) -> DataFrame:
+    """Summary of the twelve-month overtime forecast of each department."""
+    return forecast_summaries(stored(overtime_forecast(spark, root, boosted=boosted)))
+
+
+def overtime_smoothing_search(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest score of all fifteen exponential-smoothing forms for each department, with the best one selected."""
+    return smoothing.smoothing_search(monthly_series_of(Tables(spark, root)), "department", "month_start", "cleaned")
+
+
+_FITTED = {"holt_winters": lambda y: ts.fit_smoothing(y, 12)["fitted"],
+           "sarima": lambda y: ts.auto_sarima(y, 12)["fitted"],
+           "trend_seasonal": lambda y: ts.fit_trend_seasonal(y, np.arange(len(y)) % 12 + 1)["fitted"],
+           "drift": ts.drift_fitted}
+
+
+def fitted_overtime(series: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``department, month_start, fitted``: one-step values of the model that ``chosen`` names for each department.
+
+    ``series`` has ``department``, ``month_start`` and ``y`` without nulls.
+    Months for which a model has no value have a null or no row.
+    """
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("month_start")
+        try:
+            values = np.asarray(_FITTED[rows["model"].iloc[0]](rows["y"].to_numpy(dtype=float)), dtype=float)
+        except (ValueError, np.linalg.LinAlgError):
+            values = np.full(len(rows), np.nan)
+        fitted = pd.Series(values, index=rows.index).astype(object)
+        return rows[["department", "month_start"]].assign(fitted=fitted.where(np.isfinite(values), None))
+
+    rows = series.join(chosen, "department")
+    kept = "department string, month_start date, fitted double"
+    found = rows.filter(F.col("model").isin(*_FITTED)).groupBy("department").applyInPandas(fit, kept)
+    boosted = chosen.filter(F.col("model") == "boosted_trees")
+    if boosted.isEmpty():
+        return found
+    trees = windows.boosted_fitted(series, "department", "month_start", "y")
+    return found.unionByName(trees.join(boosted.select("department"), "department", "left_semi"))
+
+
+def residual_rows(series: DataFrame, fitted: DataFrame, chosen: DataFrame, last: int = 12) -> DataFrame:
+    """Residuals of each department's ``last`` months and their autocorrelation at every lag."""
+    latest = Window.partitionBy("department").orderBy(F.col("month_start").desc())
+    rows = (series.withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") <= last)
+            .join(chosen, "department").join(fitted, ["department", "month_start"], "left")
+            .select("department", "month_start", "model", F.col("y").alias("actual"), "fitted",
+                    (F.col("y") - F.col("fitted")).alias("residual")))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("residual").isNotNull(), F.struct("month_start", "residual"))))
+
+    def total(values):
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    def lagged(lag):
+        return total(F.zip_with(F.slice("e", lag + 1, F.col("n") - lag), F.slice("e", 1, F.col("n") - lag),
+                                lambda a, b: a * b)) / F.col("power")
+
+    own = (rows.groupBy("department").agg(F.transform(in_order, lambda r: r["residual"]).alias("r"))  # ``last`` values
+           .withColumn("n", F.size("r")).withColumn("mean", F.try_divide(total(F.col("r")), "n"))
+           .withColumn("e", F.transform("r", lambda x: x - F.col("mean")))
+           .withColumn("power", total(F.transform("e", lambda x: x * x)))
+           .select("department", F.when((F.col("n") > 1) & (F.col("power") > 0), F.transform(
+               F.sequence(F.lit(1), F.greatest(F.col("n") - 1, F.lit(1))), lagged)).alias("autocorrelation")))
+    return rows.join(own, "department")
+
+
+def overtime_residuals_of(series: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Residual diagnostics of the models that ``forecast`` chose; ``series`` is the cleaned monthly one."""
+    known = _series_groups(series).filter(F.col("y").isNotNull())
+    chosen = forecast.select("department", "model").distinct()
+    return residual_rows(known, fitted_overtime(known, chosen), chosen)
+
+
+def overtime_residual_diagnostics(spark: SparkSession, root: str, boosted: bool = True) -> DataFrame:
+    """Residuals of each department's chosen forecaster over its last twelve months, with their autocorrelation."""
+    return overtime_residuals_of(stored(monthly_series_of(Tables(spark, root))),
+                                 stored(overtime_forecast(spark, root, boosted=boosted)))
 
 
 # ----------------------------------------------------------------- surveys

@@ -73,7 +73,8 @@ def _register(spark, root):
 
 
 def _tons(c: str = "Cantidad") -> F.Column:
-    return F.sum(c) / F.lit(1000.0)
+    """Exact sum, so that equal tonnages are equal whatever the order of summing."""
+    return F.sum(F.col(c).cast("decimal(28,9)")).cast("double") / F.lit(1000.0)
 
 
 def waste_register_kpis(spark: SparkSession, root: str) -> DataFrame:

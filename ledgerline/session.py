@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,3 +66,10 @@ def scratch_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segs.append(uuid.uuid4().hex[:12])
     return os.path.join(scratch_root(spark), *segs)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once under :func:`scratch_root` and read back, for results that several steps share."""
+    path = scratch_path(df.sparkSession, "stored", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
