@@ -116,31 +116,76 @@ def kmeans_fit(df: DataFrame, cols: list[str], k: int, seed: int = 42):
     return assign_nearest(df, cols, centers), centers, cost
 
 
-def choose_k_by_cost_ratio(df: DataFrame, cols: list[str], ks=range(2, 11), seed: int = 42,
-                           rule: str = "ratio"):
-    """Fit each k (all refined together); pick the elbow.
+def elbow(costs: dict[int, float], ks: list[int], rule: str = "ratio") -> tuple[int, dict[int, float]]:
+    """The best of ``ks`` and all their scores, from the cost of each k, that of 1 included.
 
-    ``ratio``: smallest cost(k)/cost(k-1) (cost(1) = total sum of squares);
-    ``drops``: largest ratio of successive cost drops. Returns
-    (best_k, assigned rows, centres, [(k, cost, score, chosen)]).
+    ``ratio``: smallest cost(k)/cost(k-1); ``drops``: largest ratio of
+    successive cost drops, for which the cost of one k beyond ``ks`` is needed.
     """
-    ks = list(ks)
-    moments = df.agg(*[F.var_pop(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
-    cost1 = sum((moments[c] or 0.0) for c in cols) * moments["_n"]
-    fits = lloyd_many(df, cols, kmeans_starts(df, cols, ks, seed))
-    costs = {1: cost1, **{k: fits[k][1] for k in ks}}
     if rule == "drops":
         drops = {k: costs[k - 1] - costs[k] for k in costs if k - 1 in costs}
         scores = {k: (drops[k] / drops[k + 1] if drops.get(k + 1) else -math.inf) for k in ks if k in drops}
-        best = max(ks, key=lambda k: (scores.get(k, -math.inf), -k))
-    else:
-        scores = {k: (costs[k] / costs[k - 1] if costs[k - 1] else math.inf) for k in ks}
-        best = min(ks, key=lambda k: (scores[k], k))
+        return max(ks, key=lambda k: (scores.get(k, -math.inf), -k)), scores
+    scores = {k: (costs[k] / costs[k - 1] if costs[k - 1] else math.inf) for k in ks}
+    return min(ks, key=lambda k: (scores[k], k)), scores
+
+
+def fit_each_k(df: DataFrame, cols: list[str], ks: list[int], seed: int = 42) -> tuple[dict, dict[int, float]]:
+    """k-means for every k, refined together: ``{k: (centres, cost)}`` and the costs with that of k = 1."""
+    moments = df.agg(*[F.var_pop(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_n")).first()
+    fits = lloyd_many(df, cols, kmeans_starts(df, cols, ks, seed))
+    return fits, {1: sum((moments[c] or 0.0) for c in cols) * moments["_n"], **{k: fits[k][1] for k in ks}}
+
+
+def choose_k_by_cost_ratio(df: DataFrame, cols: list[str], ks=range(2, 11), seed: int = 42,
+                           rule: str = "ratio"):
+    """Fit each k (all refined together) and pick the :func:`elbow`.
+
+    Returns (best_k, assigned rows, centres, [(k, cost, score, chosen)]).
+    """
+    ks = list(ks)
+    fits, costs = fit_each_k(df, cols, ks + [ks[-1] + 1] if rule == "drops" else ks, seed)
+    best, scores = elbow(costs, ks, rule)
     centers = fits[best][0]
     table = [(k, float(costs[k]), float(scores[k]) if k in scores else None, k == best) for k in ks]
     return len(centers), assign_nearest(df, cols, centers), centers, table
 
 
+def quality_of_each_k(df: DataFrame, cols: list[str], centers: dict[int, list[list[float]]]) -> dict[int, tuple[float, float]]:
+    """Silhouette (squared Euclidean distances) and Davies-Bouldin score of several clusterings in two passes.
+
+    A row's mean squared distance to a cluster follows from the cluster's size,
+    mean and mean square, so no pairs of rows are needed and the silhouette is
+    exact. It is 0 for a lone member.
+    """
+    square = sum(F.col(c) * F.col(c) for c in cols)
+    entries = F.array(*[F.struct(F.lit(k).alias("k"), _nearest(cols, c).alias("near")) for k, c in centers.items()])
+    found = (df.select(*cols, square.alias("_square"), F.explode(entries).alias("e"))
+             .groupBy("e.k", F.col("e.near.k").alias("c"))
+             .agg(F.count("*").alias("_n"), F.avg("_square").alias("_square"), F.avg(F.sqrt("e.near.d")).alias("_spread"),
+                  *[F.avg(c).alias(c) for c in cols]).collect())  # one row per k and cluster
+    entries, scores = [], {}
+    for k, own_centers in centers.items():
+        clusters = {r["c"]: r for r in found if r["k"] == k}
+        means = {c: [r[name] for name in cols] for c, r in clusters.items()}
+        ratios = [max(((a["_spread"] + b["_spread"]) / gap if (gap := math.dist(means[i], means[j])) else math.inf
+                       for j, b in clusters.items() if i != j), default=0.0) for i, a in clusters.items()]
+        scores[k] = sum(ratios) / len(ratios) if ratios else math.nan
+        distances = [square - 2 * sum(F.col(name) * F.lit(m) for name, m in zip(cols, means[c])) + F.lit(clusters[c]["_square"])
+                     if c in clusters else F.lit(None).cast("double") for c in range(len(own_centers))]
+        sizes = [F.lit(clusters[c]["_n"] if c in clusters else 0).cast("double") for c in range(len(own_centers))]
+        entries.append(F.struct(F.lit(k).alias("k"), _nearest(cols, own_centers)["k"].alias("near"),
+                                F.array(*distances).alias("d"), F.array(*sizes).alias("n")))
+    size = F.get("n", "near")
+    others = F.array_min(F.transform("d", lambda d, c: F.when(c != F.col("near"), d)))
+    rows = (df.select(F.inline(F.array(*entries)))
+            .select("k", size.alias("size"), (F.get("d", "near") * size / F.greatest(size - 1, F.lit(1.0))).alias("a"), others.alias("b")))
+    silhouette = F.when((F.col("size") == 1) | (F.col("a") == F.col("b")), 0.0).otherwise(
+        (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    means = {r.k: r.s for r in rows.groupBy("k").agg(F.avg(silhouette).alias("s")).collect()}
+    return {k: (means.get(k), scores[k]) for k in centers}
+
+
 def confusion_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """tp/fp/tn/fn, accuracy, precision, recall, f1, specificity, npv (0 on empty denominators)."""
     y, p = F.col(label), F.col(prediction)

@@ -184,7 +184,8 @@ def fit_sarima(y, order=(0, 1, 1), seasonal=(0, 1, 1), m: int = 12, h: int = 12)
     y = np.asarray(y, dtype=float)
     p, d, q = order
     P, D, Q = seasonal
-    z = _difference(y, d, D, m)
+    centre = float(y.mean()) if d + D == 0 else 0.0  # only a series that is not differenced has a mean to return to
+    z = _difference(y, d, D, m) - centre
     if len(z) < max(p + q + P + Q + 3, 6):
         raise ValueError("series too short")
     k = p + q + P + Q
@@ -217,7 +218,7 @@ def fit_sarima(y, order=(0, 1, 1), seasonal=(0, 1, 1), m: int = 12, h: int = 12)
         pred += sum(c * ef[t - lag] for lag, c in ma.items() if t - lag >= 0)
         zf.append(pred)
         ef.append(0.0)
-    dz = np.array(zf[len(z):])
+    dz = np.array(zf[len(z):]) + centre
     # integrate: build full series of the differenced-level chain
     levels = [y.copy()]
     for _ in range(D):
@@ -275,25 +276,38 @@ def fit_sarima(y, order=(0, 1, 1), seasonal=(0, 1, 1), m: int = 12, h: int = 12)
             "resid_sd": resid_sd, "fitted": fitted}
 
 
+#: Orders that are tried, as ((p, d, q), (P, D, Q)).
+SARIMA_ORDERS = (((0, 1, 1), (0, 1, 1)), ((1, 1, 0), (0, 1, 1)), ((1, 0, 0), (0, 1, 1)), ((0, 1, 1), (1, 0, 0)),
+                 ((0, 1, 1), (0, 0, 0)), ((1, 1, 1), (0, 0, 0)), ((1, 0, 0), (0, 0, 0)), ((1, 0, 1), (0, 0, 0)),
+                 ((1, 0, 0), (1, 0, 0)), ((0, 0, 0), (0, 0, 0)))
+
+
 def auto_sarima(y, m: int = 12, h: int = 12):
-    """Small stepwise-like search over seasonal ARIMA orders by AIC with a fixed fallback."""
+    """The seasonal ARIMA model of ``SARIMA_ORDERS`` with the least AIC.
+
+    One-step errors of differently differenced series are all errors of ``y``
+    itself, so models are compared by those of the months for which every model
+    has one. Falls back on (0,1,1)(0,0,0) when nothing can be fitted.
+    """
     y = np.asarray(y, dtype=float)
-    D = 1 if len(y) >= 2 * m + 6 else 0
-    candidates = [((0, 1, 1), (0, D, 1)), ((1, 1, 0), (1, D, 0)), ((1, 1, 1), (0, D, 1)),
-                  ((0, 1, 1), (1, D, 0)), ((2, 1, 0), (0, D, 1)), ((0, 1, 2), (0, D, 1))]
-    best = None
-    for order, seas in candidates:
-        if D == 0:
-            seas = (0, 0, 0)
+    fits = []
+    for order, seasonal in SARIMA_ORDERS:
+        if seasonal[1] and len(y) < 2 * m + 6:
+            continue
         try:
-            res = fit_sarima(y, order, seas, m, h)
+            fits.append((sum(order) + sum(seasonal) - order[1] - seasonal[1] + (order[1] + seasonal[1] == 0),
+                         fit_sarima(y, order, seasonal, m, h)))
         except (ValueError, FloatingPointError, OverflowError):
             continue
-        if best is None or res["aic"] < best["aic"]:
-            best = res
-    if best is None:
-        best = fit_sarima(y, (0, 1, 1), (0, 0, 0), m, h)
-    return best
+    if not fits:
+        return fit_sarima(y, (0, 1, 1), (0, 0, 0), m, h)
+    errors = np.array([y - fit["fitted"] for _, fit in fits])
+    shared = np.isfinite(errors).all(axis=0)
+    if not shared.any():
+        return fits[0][1]
+    n, power = int(shared.sum()), np.square(errors[:, shared]).mean(axis=1)
+    scores = [n * math.log(max(p, 1e-300)) + 2 * (k + 1) for p, (k, _) in zip(power, fits)]
+    return fits[int(np.argmin(scores))][1]
 
 
 # --------------------------------------------------------------------------- regression

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,20 +100,31 @@ def credit_rule_check(spark: SparkSession, root: str) -> DataFrame:
     return ml.confusion_metrics(scored, "y", "p")
 
 
+#: Band column of each reported dimension.
+BAND_COLUMNS = {"edad": "banda_edad", "puntaje": "banda_puntaje", "ingresos": "banda_ingresos",
+                "puntaje_ingresos": "banda_puntaje_ingresos"}
+
+
+def with_bands(apps: DataFrame) -> DataFrame:
+    """``apps`` with its age, score and income bands, and the latter two crossed; null where a value has no band."""
+    banded = (apps.withColumn("banda_edad", _banded("edad", AGE_BANDS))
+              .withColumn("banda_puntaje", _banded("puntaje_crediticio", SCORE_BANDS))
+              .withColumn("banda_ingresos", _banded("ingresos_anuales", INCOME_BANDS)))
+    both = F.col("banda_puntaje").isNotNull() & F.col("banda_ingresos").isNotNull()
+    return banded.withColumn("banda_puntaje_ingresos", F.when(both, F.concat_ws(" | ", "banda_puntaje", "banda_ingresos")))
+
+
+def per_band(banded: DataFrame, columns: dict[str, str], *measures: F.Column) -> DataFrame:
+    """``measures`` per ``dimension`` and ``band``; ``columns`` maps dimensions to band columns."""
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("band")) for d, c in columns.items()])
+    return banded.select("*", F.inline(entries)).filter(F.col("band").isNotNull()).groupBy("dimension", "band").agg(*measures)
+
+
 def credit_band_rates(spark: SparkSession, root: str) -> DataFrame:
-    reviewed = applications(spark, root).filter(F.col("solicitud_credito").isNotNull())
-    b = reviewed.select(
-        F.col("solicitud_credito").alias("d"),
-        _banded("edad", AGE_BANDS).alias("edad"),
-        _banded("puntaje_crediticio", SCORE_BANDS).alias("puntaje"),
-        _banded("ingresos_anuales", INCOME_BANDS).alias("ingresos"))
-    b = b.withColumn("puntaje_ingresos", F.when(F.col("puntaje").isNotNull() & F.col("ingresos").isNotNull(),
-                                                F.concat_ws(" | ", "puntaje", "ingresos")))
-    long = b.select("d", F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("band"))
-                                            for c in ("edad", "puntaje", "ingresos", "puntaje_ingresos")])))
-    agg = long.filter(F.col("band").isNotNull()).groupBy("dimension", "band").agg(
-        F.count(F.lit(1)).alias("revisadas"), F.count_if(F.col("d") == 1).alias("aprobadas"))
-    return agg.withColumn("tasa_aprobacion", pct("aprobadas", "revisadas"))
+    reviewed = with_bands(applications(spark, root).filter(F.col("solicitud_credito").isNotNull()))
+    return per_band(reviewed, BAND_COLUMNS, F.count("*").alias("revisadas"),
+                    F.count_if(F.col("solicitud_credito") == 1).alias("aprobadas")) \
+        .withColumn("tasa_aprobacion", pct("aprobadas", "revisadas"))
 
 
 def credit_income_bins(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
@@ -241,17 +250,6 @@ def credit_logistic_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(k, float(v)) for k, v in rows], "metric string, value double")
 
 
-def publish_logistic_model(spark: SparkSession, root: str, store, model_dir: str, run_ts=None):
-    """Fit, save the pipeline (scaler inside), append metrics, write ROC/PR curve tables."""
-    model, threshold, rows, scored = train_logistic(spark, root)
-    model.write().overwrite().save(model_dir)
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    store.append("credit_model_metrics", spark.createDataFrame(rows, "metric string, value double"), run_ts)
-    curve = ml.roc_points(scored.withColumn("p_bin", F.round("p", 4)), "label", "p_bin")
-    store.replace("credit_model_roc", curve)
-    return model, threshold
-
-
 def score_pending(prepared: DataFrame, model, threshold: float) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
     pending = prepared.filter(F.col("solicitud_credito").isNull()).withColumn("class_weight", F.lit(1.0))
@@ -263,11 +261,6 @@ def score_pending(prepared: DataFrame, model, threshold: float) -> DataFrame:
                       F.when(pred == 1, F.col("_p")).when(pred == 0, 1 - F.col("_p")).alias("probabilidad_prediccion"))
 
 
-def credit_score_pending(spark: SparkSession, root: str) -> DataFrame:
-    model, threshold, _, _ = train_logistic(spark, root)
-    return score_pending(credit_prepare(spark, root), model, threshold)
-
-
 def predicted_summary(scored: DataFrame, prepared: DataFrame) -> DataFrame:
     """Predicted approvals, rejections and rate among pending rows, overall and by week."""
     pend = scored.filter(F.col("estado") == "pending").join(prepared.select("id_cliente", "inicio_semana"), "id_cliente")
@@ -276,15 +269,17 @@ def predicted_summary(scored: DataFrame, prepared: DataFrame) -> DataFrame:
     return agg.withColumn("tasa_aprobacion", pct("aprobadas", F.col("aprobadas") + F.col("rechazadas")))
 
 
-def credit_clusters(spark: SparkSession, root: str, ks=range(2, 11), seed: int = 42) -> DataFrame:
-    apps = applications(spark, root)
+def scaled_applicants(apps: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``apps`` with their numeric features as z-scores (missing income as the mean), and the new columns' names."""
     mean_income = apps.agg(F.avg("ingresos_anuales")).first()[0]
-    feats = apps.select("id_cliente", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]) \
+    feats = apps.select("id_cliente", "solicitud_credito", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]) \
         .withColumn("ingresos_anuales", F.coalesce("ingresos_anuales", F.lit(mean_income)))
-    scaled, _ = ml.standardize(feats, NUMERIC_FEATURES, "_z")
-    zcols = [c + "_z" for c in NUMERIC_FEATURES]
-    scaled = scaled.select("id_cliente", *zcols).withColumn("_rid", F.col("id_cliente")).cache()
-    k, assigned, _, _ = ml.choose_k_by_cost_ratio(scaled, zcols, ks, seed)
+    return ml.standardize(feats, NUMERIC_FEATURES, "_z")[0], [c + "_z" for c in NUMERIC_FEATURES]
+
+
+def credit_clusters(spark: SparkSession, root: str, ks=range(2, 11), seed: int = 42) -> DataFrame:
+    scaled, zcols = scaled_applicants(applications(spark, root))
+    k, assigned, _, _ = ml.choose_k_by_cost_ratio(scaled.select("id_cliente", *zcols).cache(), zcols, ks, seed)
     return assigned.select("id_cliente", F.col("cluster").cast("int"), F.lit(k).alias("k"))
 
 
@@ -314,10 +309,3 @@ def approval_rate_forecast(spark: SparkSession, root: str, h: int = 12) -> DataF
     hist = summary.select("fecha_mes", F.lit("historico").alias("origen"), "value",
                           F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
     return hist.unionByName(fc)
-
-
-def credit_predicted_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted approvals/rejections/rate among pending applications, by week and overall (NULL week)."""
-    model, threshold, _, _ = train_logistic(spark, root)
-    prepared = credit_prepare(spark, root)
-    return predicted_summary(score_pending(prepared, model, threshold), prepared)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import ml, smoothing
-from ledgerline.plans import contact, credit, people, sales, waste
+from ledgerline.plans import contact, credit, credit_master, people, sales, waste
+from ledgerline.sources.models import ModelStore
 from ledgerline.sources.store import TableStore, assign_ids, replace_by_key, update_by_key
 from ledgerline.sources.tables import read_table
 
@@ -69,33 +70,34 @@ def publish_credit_master(spark: SparkSession, root: str, store: TableStore, run
     return counts
 
 
-def publish_credit_scores(spark: SparkSession, root: str, store: TableStore, model_dir: str, run_ts=None) -> dict:
-    """Fit and save the approval model, score pending rows, upsert predictions, write summaries."""
-    model, threshold = credit.publish_logistic_model(spark, root, store, model_dir, run_ts)
-    prepared = credit.credit_prepare(spark, root)
-    scored = credit.score_pending(prepared, model, threshold)
+def publish_approval_model(spark: SparkSession, root: str, store: TableStore, models: ModelStore, run_ts=None) -> int:
+    """Train and save the approval model, append its hold-out metrics and replace its ROC table; returns the version."""
+    version, metrics, scored = credit_master.save_approval_model(spark, root, models)
+    rows = spark.createDataFrame([(k, float(v)) for k, v in metrics], "metric string, value double")
+    store.append("credit_model_metrics", rows.withColumn("version", F.lit(version)), run_ts or _now())
+    store.replace("credit_model_roc", ml.roc_points(scored.withColumn("p", F.round("p", 4)), "label", "p"))
+    return version
+
+
+def publish_credit_scores(spark: SparkSession, root: str, store: TableStore, models: ModelStore) -> dict:
+    """Score pending applications with the saved model; upsert predictions, replace summary, bands and master."""
+    scored = credit_master.credit_score_pending(spark, root, models)
     replace_by_key(store, "credit_predictions", flat_columns_only(scored), "id_cliente")
-    summary = credit.predicted_summary(scored, prepared)
-    store.replace("credit_predicted_summary", summary)
-    return {"threshold": threshold, "scored": scored.filter(F.col("predicted").isNotNull()).count()}
-
-
-def publish_credit_clusters(spark: SparkSession, root: str, store: TableStore, ks=range(2, 11), seed: int = 42) -> int:
-    """Cost, silhouette and Davies-Bouldin per k; cluster sizes, means and approval rate; assignments."""
-    apps = credit.applications(spark, root)
-    mean_income = apps.agg(F.avg("ingresos_anuales")).first()[0]
-    feats = apps.select("id_cliente", "solicitud_credito",
-                        *[F.col(c).cast("double").alias(c) for c in credit.NUMERIC_FEATURES]) \
-        .withColumn("ingresos_anuales", F.coalesce("ingresos_anuales", F.lit(mean_income)))
-    scaled, _ = ml.standardize(feats, credit.NUMERIC_FEATURES, "_z")
-    zcols = [c + "_z" for c in credit.NUMERIC_FEATURES]
-    scaled = scaled.withColumn("_rid", F.col("id_cliente")).cache()
-    k, assigned, centers, table = ml.choose_k_by_cost_ratio(scaled, zcols, ks, seed)
-    quality = ml.cluster_quality(assigned, zcols)
-    rows = [(kk, cost, score, chosen, quality["silhouette"] if chosen else None,
-             quality["davies_bouldin"] if chosen else None) for kk, cost, score, chosen in table]
-    store.replace("credit_cluster_costs", spark.createDataFrame(
-        rows, "k int, cost double, cost_ratio double, chosen boolean, silhouette double, davies_bouldin double"))
+    store.replace("credit_predicted_summary", credit.predicted_summary(scored, credit.credit_prepare(spark, root)))
+    master = spark.read.parquet(store.replace("credit_scored_master", credit_master.credit_scored_master(spark, root, models)))
+    store.replace("credit_predicted_bands", credit_master.predicted_bands(master))
+    return {"applications": master.count(), "scored": master.filter(F.col("predicted").isNotNull()).count()}
+
+
+def publish_credit_clusters(spark: SparkSession, root: str, store: TableStore, ks=range(2, 11), seed: int = 42,
+                            run_ts=None) -> int:
+    """Append quality per k with the training time; replace cluster profiles and assignments."""
+    scaled, zcols = credit.scaled_applicants(credit.applications(spark, root))
+    scaled = scaled.cache()
+    fits, costs = ml.fit_each_k(scaled, zcols, list(ks), seed)
+    store.append("credit_cluster_quality", credit_master.segment_quality(scaled, zcols, fits, costs), run_ts or _now())
+    k, _ = ml.elbow(costs, list(ks))
+    assigned = ml.assign_nearest(scaled, zcols, fits[k][0])
     store.replace("credit_cluster_profiles", ml.cluster_profile(assigned, "cluster", credit.NUMERIC_FEATURES,
                                                                 label="solicitud_credito"))
     path = store.replace("credit_clusters", assigned.select("id_cliente", F.col("cluster").cast("int"),
@@ -103,6 +105,11 @@ def publish_credit_clusters(spark: SparkSession, root: str, store: TableStore, k
     return spark.read.parquet(path).count()
 
 
+def publish_credit_demand(spark: SparkSession, root: str, store: TableStore) -> int:
+    """Replace the table of demand history and forecast; returns its rows."""
+    return spark.read.parquet(store.replace("credit_demand", credit_master.credit_demand_forecast(spark, root))).count()
+
+
 def publish_waste_register(spark: SparkSession, root: str, store: TableStore, stamp=None) -> dict:
     """Apply the change log to the stored register: add missing columns, insert unseen IDs,
     update allow-listed columns of edited ones, report both counts and the rejected edits."""
@@ -222,11 +229,12 @@ def publish_customer_segments(spark: SparkSession, root: str, store: TableStore,
     scaled, scaler = ml.standardize(feats, cols, "_z")
     zcols = [c + "_z" for c in cols]
     scaled = scaled.withColumn("_rid", F.col("cliente_id")).cache()
-    k, assigned, centers, table = ml.choose_k_by_cost_ratio(scaled, zcols, ks, seed)
-    quality = ml.cluster_quality(assigned, zcols)
+    fits, costs = ml.fit_each_k(scaled, zcols, list(ks), seed)
+    k, ratios = ml.elbow(costs, list(ks))
+    centers, quality = fits[k][0], ml.quality_of_each_k(scaled, zcols, {kk: fit[0] for kk, fit in fits.items()})
+    assigned = ml.assign_nearest(scaled, zcols, centers)
     store.replace("segment_costs", spark.createDataFrame(
-        [(kk, cost, score, chosen, quality["silhouette"] if chosen else None,
-          quality["davies_bouldin"] if chosen else None) for kk, cost, score, chosen in table],
+        [(kk, float(costs[kk]), float(ratios[kk]), kk == k, *quality[kk]) for kk in ks],
         "k int, cost double, cost_ratio double, chosen boolean, silhouette double, davies_bouldin double"))
     store.replace("segment_scaler", spark.createDataFrame([(c, m, s) for c, (m, s) in scaler.items()],
                                                           "feature string, mean double, sd double"))

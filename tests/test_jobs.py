@@ -41,9 +41,10 @@ def test_register_jobs_are_idempotent(spark, small_dir):
 def test_credit_cluster_job_writes_quality_and_profiles(spark, small_dir):
     store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-"))
     n = jobs.publish_credit_clusters(spark, small_dir, store, ks=range(2, 5))
-    costs = store.read("credit_cluster_costs").collect()
-    chosen = [r for r in costs if r.chosen]
-    assert n > 0 and len(chosen) == 1 and chosen[0].davies_bouldin is not None
+    quality = store.read_log("credit_cluster_quality").collect()
+    chosen = [r for r in quality if r.elegido]
+    assert n > 0 and len(chosen) == 1 and sorted(r.k for r in quality) == [2, 3, 4]
+    assert all(-1 <= r.silhouette <= 1 and r.davies_bouldin > 0 and r.run_ts for r in quality)
     assert store.read("credit_cluster_profiles").count() == chosen[0].k
 
 
