@@ -18,7 +18,7 @@ from ledgerline.functions.calendar import month_start, week_start
 from ledgerline.operators import graph, stats, text
 from ledgerline.operators.clean import quality_report, trim_all
 from ledgerline.operators.ordering import global_rank
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import Tables, read_table
 
 MEASURES = ["csat_rating_received", "sentiment_rate", "resolution_time_day", "aht", "talk_time",
             "hold_time", "wrap_up_time", "total_groups"]
@@ -419,28 +419,29 @@ def parse_number(c) -> F.Column:
     return s.try_cast("double")
 
 
-def interval_report_csat(report: DataFrame, date_fmt: str = "dd/MM/yyyy") -> DataFrame:
-    """Typed half-hourly interval report with interval CSAT.
+def interval_report_csat(report: DataFrame) -> DataFrame:
+    """Typed half-hourly interval report of the queues with interval CSAT.
 
-    ``report`` carries text columns as exported by the contact-centre tool:
-    Fecha, Intervalo (HH:mm), Inflow, Cierres, % SLA, AHT (Min), % Reopen and
-    survey counts (Enviadas, Respondidas, Positivas, Neutras, Negativas).
-    Numbers take a decimal comma and may end in '%'; they are rounded to 2 dp.
+    ``report`` has ``reporte_id`` and the text columns of the contact-centre
+    tool: ``Fecha`` (yyyy-MM-dd), ``Intervalo`` (HH:mm:ss), ``Cola``, survey
+    counts ``Enc_...``, ``SLA``, ``AHT_Min`` and ``AWT``. Numbers take a decimal
+    comma and may end in '%'. What can't be read is NULL; undated rows stay.
     interval_csat = 100 x (positive + neutral) / answered surveys, 1 dp; 0 without surveys.
     """
-    fecha = F.try_to_date(trim_all("Fecha"), date_fmt)
-    stamp = F.try_to_timestamp(F.concat_ws(" ", F.date_format(fecha, "yyyy-MM-dd"), trim_all("Intervalo")),
-                               F.lit("yyyy-MM-dd HH:mm"))
-    typed = report.select(
-        fecha.alias("fecha"), stamp.alias("interval_start"),
-        F.round(parse_number("Inflow"), 2).alias("inflow"), F.round(parse_number("Cierres"), 2).alias("closed"),
-        F.round(parse_number("% SLA"), 2).alias("sla_pct"), F.round(parse_number("AHT (Min)"), 2).alias("aht_min"),
-        F.round(parse_number("% Reopen"), 2).alias("reopen_pct"),
-        parse_number("Enviadas").cast("long").alias("surveys_sent"),
-        parse_number("Respondidas").cast("long").alias("surveys_answered"),
-        parse_number("Positivas").cast("long").alias("positive"), parse_number("Neutras").cast("long").alias("neutral"),
-        parse_number("Negativas").cast("long").alias("negative"))
-    csat = F.when(F.coalesce(F.col("surveys_answered"), F.lit(0)) > 0,
-                  F.round(F.lit(100.0) * (F.coalesce("positive", F.lit(0)) + F.coalesce("neutral", F.lit(0)))
-                          / F.col("surveys_answered"), 1)).otherwise(F.lit(0.0))
+    fecha = F.try_to_date(trim_all("Fecha"), "yyyy-MM-dd")
+    stamp = F.try_to_timestamp(F.concat(F.date_format(fecha, "yyyy-MM-dd"), F.lit(" "), trim_all("Intervalo")),
+                               F.lit("yyyy-MM-dd HH:mm:ss"))
+    counts = {"Enc_Enviadas": "surveys_sent", "Enc_Realizadas": "surveys_answered", "Enc_Positivas": "positive",
+              "Enc_Neutras": "neutral", "Enc_Negativas": "negative"}
+    measures = {"SLA": "sla_pct", "AHT_Min": "aht_min", "AWT": "awt_min"}
+    typed = report.select("reporte_id", fecha.alias("fecha"), stamp.alias("interval_start"), trim_all("Cola").alias("cola"),
+                          *[parse_number(c).cast("long").alias(to) for c, to in counts.items()],
+                          *[F.round(parse_number(c), 2).alias(to) for c, to in measures.items()])
+    content = F.coalesce("positive", F.lit(0)) + F.coalesce("neutral", F.lit(0))
+    csat = F.when(F.col("surveys_answered") > 0, F.round(F.lit(100.0) * content / F.col("surveys_answered"), 1)).otherwise(0.0)
     return typed.withColumn("interval_csat", csat)
+
+
+def interval_csat_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The interval report with typed measures and the CSAT of each half hour and queue."""
+    return interval_report_csat(read_table(spark, root, "interval_report"))

@@ -230,12 +230,12 @@ def resolve_keys(batch: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> tu
     """Natural names -> dimension ids before insert.
 
     ``dims`` maps a batch name column to (dimension table with ID and Nombre, id column to fill).
-    Names match trimmed and case-blind; a NULL name gives a NULL id. Returns (resolved rows with
+    Names match trimmed and case-blind, the smallest ID where several rows share a name; a NULL name gives a NULL id. Returns (resolved rows with
     ids, rows with a name that matches no dimension row, listing the failing columns).
     """
     out = batch.withColumn("_missing", F.array().cast("array<string>"))
     for name_col, (dim, id_col) in dims.items():
-        d = dim.select(F.col("ID").alias(id_col), F.lower(trim_all("Nombre")).alias("_k_" + name_col))
+        d = dim.groupBy(F.lower(trim_all("Nombre")).alias("_k_" + name_col)).agg(F.min("ID").alias(id_col))
         out = out.withColumn("_n_" + name_col, F.lower(trim_all(name_col))).join(
             d, F.col("_n_" + name_col) == F.col("_k_" + name_col), "left")
         out = out.withColumn("_missing", F.when(F.col(id_col).isNull() & F.col(name_col).isNotNull(),
@@ -290,3 +290,15 @@ def waste_hazard_share(spark: SparkSession, root: str) -> DataFrame:
     types = (read_table(spark, root, "waste_dimensions").filter(F.col("Dimension") == "Residuo")
              .select(F.col("Clave").alias("ID"), F.col("TipoResiduo").alias("GradoPeligrosidad")))
     return hazard_share(waste_register_current(spark, root), types)
+
+
+def waste_resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+    """New register entries with the keys of all their dimensions; ``unresolved`` lists names that no dimension has.
+
+    Entries with such a name are to be mended before the register takes them.
+    """
+    names = read_table(spark, root, "waste_dimensions")
+    dims = {d: (names.filter(F.col("Dimension") == d).select(F.col("Clave").cast("int").alias("ID"), "Nombre"), f"{d}ID")
+            for d in DIMENSIONS}
+    ok, bad = resolve_keys(read_table(spark, root, "waste_entries"), dims)
+    return ok.withColumn("unresolved", F.lit(None).cast("string")).unionByName(bad)
