@@ -32,7 +32,7 @@ SLACK = 4.0
 _CHUNK_WORDS = 250_000
 #: Texts on each side of one block of comparisons.
 BLOCK = 128
-_COMPARED = ("id", "part", "bands", "planes")
+_COMPARED = ("id", "part", "bands", "planes", "bag")
 _BLOCK_KEYS = ["band", "block_a", "block_b"]
 
 
@@ -179,16 +179,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                     .filter("k > 1").drop("k"))
     rest = written(placed.join(apart, "band").filter("id <> centre")
                    .select("band", "id", "part", "largest", "blocks_a", "blocks_b"))
-    rest = rest.join(known, "id")
+    # bags travel with the texts here: a pair is settled in its block, since a group can have very many possible pairs
+    rest = rest.join(known, "id").join(_bags(rest, texts), "id")
     one = _dealt(rest.filter("part <> largest"), "a", "b").select(*_BLOCK_KEYS, *[F.col(c).alias(f"{c}_a") for c in _COMPARED])
     two = _dealt(rest, "b", "a").select(*_BLOCK_KEYS, "largest", *[F.col(c).alias(f"{c}_b") for c in _COMPARED])
     first_common = F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True).cast("int")
-    possible = written(one.join(
+    found = written(one.join(
         two, _BLOCK_KEYS).filter(
         (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("largest")) | (F.col("id_a") < F.col("id_b")))
-        & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band")))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "part_a", "part_b"))
-    found = _overlapping(possible, texts, threshold).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+        & _possible("planes_a", "planes_b", threshold) & (F.element_at("bands_a", first_common) == F.col("band"))
+        & _overlaps("bag_a", "bag_b", threshold)).select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
     merged = connected_components(found).toDF("part", "merged")
 
     classes = written(same.join(components, F.col("first") == F.col("node"), "left")
