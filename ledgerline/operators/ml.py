@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import safe_ratio
-from ledgerline.operators.ordering import global_rank
+from ledgerline.operators.ordering import global_rank, running_totals
 
 
 def hash_unit(key: F.Column, seed: int) -> F.Column:
@@ -205,20 +205,17 @@ def confusion_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
 def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     """Per distinct score t (predict 1 when score >= t): counts, tpr, fpr, precision and AUC.
 
-    Scores are first counted per distinct value; the cumulative sums run over
-    that (small) table. AUC counts ties as one half.
+    Scores are counted per distinct value and the counts summed range by range,
+    so there may be as many scores as rows. AUC counts ties as one half.
     """
     per = df.groupBy(F.col(score).alias("threshold")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
-    desc = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy()
-    out = per.select("threshold", "_pos", "_neg",
-                     F.sum("_pos").over(desc).alias("tp"), F.sum("_neg").over(desc).alias("fp"),
-                     F.sum("_pos").over(whole).alias("_P"), F.sum("_neg").over(whole).alias("_N"))
-    out = out.withColumn("tn", F.col("_N") - F.col("fp")).withColumn("fn", F.col("_P") - F.col("tp"))
-    below_neg = F.col("_N") - F.col("fp")  # negatives strictly below t
-    pair_wins = F.sum(F.col("_pos") * (below_neg + 0.5 * F.col("_neg"))).over(whole)
-    auc = safe_ratio(pair_wins, F.col("_P") * F.col("_N"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    out = running_totals(per, [F.col("threshold").desc()], ["pos", "neg"]).select(
+        "threshold", "pos", "neg", F.col("upto_pos").alias("tp"), F.col("upto_neg").alias("fp"),
+        (F.col("all_neg") - F.col("upto_neg")).alias("tn"), (F.col("all_pos") - F.col("upto_pos")).alias("fn"))
+    # a positive wins against every negative below its score; tn counts those
+    auc = F.lit(out.agg(F.try_divide(F.sum(F.col("pos") * (F.col("tn") + 0.5 * F.col("neg"))),
+                                     F.sum("pos").cast("double") * F.sum("neg"))).first()[0]).cast("double")
     return out.select("threshold", "tp", "fp", "tn", "fn",
                       safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("tpr"),
                       safe_ratio(F.col("fp"), F.col("fp") + F.col("tn")).alias("fpr"),

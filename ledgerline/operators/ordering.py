@@ -38,3 +38,28 @@ def global_rank(df: DataFrame, order_cols: list[str], by: str | None = None,
     return (numbered.join(F.broadcast(offsets), group_cols, "inner")
             .withColumn(rank_col, F.col("_off") + F.col("_local"))
             .drop("_pid", "_local", "_off"))
+
+
+def running_totals(df: DataFrame, order: list, sums: list[str], by: tuple[str, ...] = (),
+                   needed: F.Column | None = None) -> DataFrame:
+    """Add ``upto_<c>`` and ``all_<c>`` for each column in ``sums``: its total up to and with the row, and in its group.
+
+    Rows are taken in ``order`` (names or sort columns) within ``by``. Each range
+    of rows is summed on its own and then raised by the total of the ranges
+    before it, so no task holds a group. ``needed`` may leave out whole ranges;
+    it can use ``before_<c>``, ``here_<c>`` and ``all_<c>`` of a range.
+    """
+    scratch_root(df.sparkSession)
+    ranged = (df.repartitionByRange(*by, *order)
+              .withColumn("_range", F.struct(F.spark_partition_id().alias("at"), *by)).checkpoint())
+    group = [F.col(f"_range.{c}") for c in by]
+    earlier = Window.partitionBy(*group).orderBy("_range.at").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"here_{c}") for c in sums])
+    ranges = ranges.select("*", *[F.coalesce(F.sum(f"here_{c}").over(earlier), F.lit(0)).alias(f"before_{c}") for c in sums],
+                           *[F.sum(f"here_{c}").over(Window.partitionBy(*group)).alias(f"all_{c}") for c in sums])
+    if needed is not None:
+        ranges = ranges.filter(needed)
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(ranges, "_range").select(
+        *df.columns, *[(F.col(f"before_{c}") + F.sum(c).over(inside)).alias(f"upto_{c}") for c in sums],
+        *[f"all_{c}" for c in sums])

@@ -218,8 +218,8 @@ def case_describe(spark: SparkSession, root: str) -> DataFrame:
 
 def case_box_stats(spark: SparkSession, root: str, value: str = "aht", by: str = "channel") -> DataFrame:
     cases = _cases(spark, root).filter(F.col(value).isNotNull())
-    q = cases.groupBy(by).agg(stats.exact_quantiles(value, [0.25, 0.5, 0.75]).alias("_q"),
-                              F.avg(value).alias("mean"))
+    quartiles = stats.quantiles(cases, value, [0.25, 0.5, 0.75], (by,)).withColumnRenamed("quantiles", "_q")
+    q = cases.groupBy(by).agg(F.avg(value).alias("mean")).join(quartiles, by)
     q = q.select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3"), "mean")
     fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -279,8 +279,8 @@ def csat_drivers(spark: SparkSession, root: str, target: str = "csat_rating_rece
 def csat_target_ranges(spark: SparkSession, root: str) -> DataFrame:
     met = _cases(spark, root).filter(F.col("classification") == "PROMOTER")
     long = stats.to_long(met, OPERATING_MEASURES, name="feature")
-    agg = long.groupBy("feature").agg(stats.exact_quantiles("value", [0.05, 0.25, 0.75, 0.95]).alias("_q"),
-                                      F.count(F.lit(1)).alias("rows"))
+    limits = stats.quantiles(long, "value", [0.05, 0.25, 0.75, 0.95], ("feature",)).withColumnRenamed("quantiles", "_q")
+    agg = long.groupBy("feature").agg(F.count(F.lit(1)).alias("rows")).join(limits, "feature")
     return agg.select("feature", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p25"),
                       F.col("_q")[2].alias("p75"), F.col("_q")[3].alias("p95"),
                       ((F.col("_q")[1] + F.col("_q")[2]) / 2).alias("midpoint"), "rows")

@@ -238,7 +238,7 @@ def train_logistic(spark: SparkSession, root: str, seed: int = 42):
     threshold = ml.best_f1_threshold(scored, "label", "p")
     pred = scored.withColumn("pred", (F.col("p") >= threshold).cast("int"))
     m = ml.confusion_metrics(pred, "label", "pred").first()
-    auc = ml.binary_auc(scored.withColumn("p_bin", F.round("p", 4)), "label", "p_bin")
+    auc = ml.binary_auc(scored, "label", "p")
     rows = [("auc", auc), ("accuracy", m["accuracy"]), ("precision", m["precision"]), ("recall", m["recall"]),
             ("f1", m["f1"]), ("specificity", m["specificity"]), ("npv", m["npv"]), ("threshold", threshold),
             ("rows_train", float(train.count())), ("rows_test", float(test.count()))]

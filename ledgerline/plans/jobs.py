@@ -75,7 +75,7 @@ def publish_approval_model(spark: SparkSession, root: str, store: TableStore, mo
     version, metrics, scored = credit_master.save_approval_model(spark, root, models)
     rows = spark.createDataFrame([(k, float(v)) for k, v in metrics], "metric string, value double")
     store.append("credit_model_metrics", rows.withColumn("version", F.lit(version)), run_ts or _now())
-    store.replace("credit_model_roc", ml.roc_points(scored.withColumn("p", F.round("p", 4)), "label", "p"))
+    store.replace("credit_model_roc", ml.roc_points(scored, "label", "p"))
     return version
 
 

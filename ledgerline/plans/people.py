@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import pct, safe_ratio
 from ledgerline.functions.calendar import month_start, week_start
-from ledgerline.operators import ml, smoothing, text
+from ledgerline.operators import ml, smoothing, stats, text
 from ledgerline.operators import timeseries as ts
 from ledgerline.operators import windows
 from ledgerline.operators.clean import trim_all
@@ -494,7 +494,7 @@ def staff_cluster_model(spark: SparkSession, root: str, ks=range(2, 9), seed: in
     f = employee_features(t)
     num = ["age", "salary", "performance_score", "tenure_years", "avg_hours_worked", "avg_overtime_hours",
            "avg_satisfaction_score"]
-    meds = f.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in num]).first()
+    meds = stats.medians(f, num)
     for c in num:
         f = f.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(meds[c])))
     depts = [r[0] for r in f.select("department").distinct().orderBy("department").collect()]
@@ -536,7 +536,7 @@ def train_attrition(spark: SparkSession, root: str, as_of: str = AS_OF, seed: in
     from pyspark.ml.functions import vector_to_array
     t = Tables(spark, root)
     f = employee_features(t, as_of)
-    med_sat = f.agg(F.percentile("avg_satisfaction_score", 0.5)).first()[0]
+    med_sat = stats.medians(f, ["avg_satisfaction_score"])["avg_satisfaction_score"]
     long_tenure = F.col("tenure_years") > F.lit(1 / 365.25)
     f = (f.withColumn("avg_hours_worked", F.coalesce("avg_hours_worked", F.when(long_tenure, 8.0).otherwise(0.0)))
          .withColumn("avg_overtime_hours", F.coalesce("avg_overtime_hours", F.when(long_tenure, 8.0).otherwise(0.0)))
@@ -558,7 +558,7 @@ def train_attrition(spark: SparkSession, root: str, as_of: str = AS_OF, seed: in
     threshold = ml.best_f1_threshold(hold, "turnover", "p", grid=[round(0.05 * i, 2) for i in range(1, 20)],
                                      min_recall=0.85)
     m = ml.confusion_metrics(hold.withColumn("pred", (F.col("p") >= threshold).cast("int")), "turnover", "pred").first()
-    auc = ml.binary_auc(hold.withColumn("p4", F.round("p", 4)), "turnover", "p4")
+    auc = ml.binary_auc(hold, "turnover", "p")
     metrics = {"auc": auc, "recall": m["recall"], "f1": m["f1"], "precision": m["precision"],
                "accuracy": m["accuracy"], "threshold": threshold}
     scored = model.transform(f).select("employee_id", "turnover", vector_to_array("probability")[1].alias("probability"))
