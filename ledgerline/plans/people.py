@@ -36,7 +36,8 @@ def entries_of_known(t: Tables) -> DataFrame:
     return entries.join(t.employees.select("employee_id"), "employee_id", "left_semi")
 
 
-def headcount_of(t: Tables) -> DataFrame:
+def headcount_of(t: Tables, columns: tuple[str, ...] = ("department", "status")) -> DataFrame:
+    """Every employee with the given ``columns``, leaving flag, means and row counts; ``columns`` must hold the status."""
     entries = entries_of_known(t).groupBy("employee_id").agg(
         F.round(F.avg("hours_worked").cast("double"), 2).alias("avg_hours_worked"),
         F.round(F.avg("overtime_hours").cast("double"), 2).alias("avg_overtime_hours"),
@@ -44,10 +45,10 @@ def headcount_of(t: Tables) -> DataFrame:
     surveys = t.staff_surveys.groupBy("employee_id").agg(
         F.round(F.avg(F.col("satisfaction_score").cast("double")), 2).alias("avg_satisfaction_score"),
         F.count(F.lit(1)).alias("surveys"))
-    emp = t.employees.select("employee_id", "department", "status")
+    emp = t.employees.select("employee_id", *columns)
     out = emp.join(entries, "employee_id", "left").join(surveys, "employee_id", "left")
     turnover = F.when(F.lower(trim_all("status")) == "terminated", 1).otherwise(0)
-    return out.select("employee_id", "department", "status", turnover.alias("turnover"),
+    return out.select("employee_id", *columns, turnover.alias("turnover"),
                       "avg_hours_worked", "avg_overtime_hours", "avg_satisfaction_score",
                       F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
                       F.coalesce("surveys", F.lit(0)).cast("long").alias("surveys"))
