@@ -35,6 +35,13 @@ def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float
     return marked.filter("_train").drop("_train"), marked.filter(~F.col("_train")).drop("_train")
 
 
+def stratified_folds(df: DataFrame, key: str, label: str, folds: int, seed: int = 42) -> DataFrame:
+    """``df`` with ``fold`` from 0 to ``folds`` - 1; the folds' shares of each class differ by one row at most."""
+    with_u = df.withColumn("_u", hash_unit(F.concat_ws(":", F.lit("fold"), F.col(key).cast("string")), seed))
+    ranked = global_rank(with_u, ["_u", key], by=label, rank_col="_r")
+    return ranked.withColumn("fold", F.pmod(F.col("_r") - 1, F.lit(folds)).cast("int")).select(*df.columns, "fold")
+
+
 def standardize(df: DataFrame, cols: list[str], suffix: str = "") -> tuple[DataFrame, dict]:
     """Z-scores with population sd (a constant column becomes 0); returns the scaler stats."""
     row = df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
@@ -345,16 +352,35 @@ def grade_forecast(r2: float, smape: float) -> str:
     return "poor"
 
 
-def select_features(df: DataFrame, label: str, features: list[str], keep: int = 8, seed: int = 42) -> list[str]:
-    """Backward elimination: refit a forest and drop the least important feature until ``keep`` remain."""
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import VectorAssembler
-    current = list(features)
-    data = df.select(label, *features).cache()
-    while len(current) > keep:
-        vec = VectorAssembler(inputCols=current, outputCol="_f", handleInvalid="keep").transform(data)
-        model = RandomForestClassifier(labelCol=label, featuresCol="_f", numTrees=30, seed=seed).fit(vec)
-        imp = list(model.featureImportances.toArray())
-        current.pop(int(min(range(len(imp)), key=lambda i: (imp[i], -i))))
-    data.unpersist()
-    return current
+def select_features(rows: DataFrame, features: str, estimator, keep: int = 8) -> list[int]:
+    """Positions in the vector column ``features`` that matter most to a tree ``estimator``.
+
+    Recursive elimination: fit on what is left and drop the less important half,
+    until ``keep`` remain. Ties keep the earlier position.
+    """
+    from pyspark.ml.feature import VectorSlicer
+    first = rows.select(features).first()
+    left = list(range(first[0].size)) if first else []
+    while len(left) > keep:
+        sliced = VectorSlicer(inputCol=features, outputCol="_left", indices=left).transform(rows)
+        weight = estimator.copy({estimator.featuresCol: "_left"}).fit(sliced).featureImportances.toArray()
+        best = sorted(range(len(left)), key=lambda i: (-weight[i], i))[:max(keep, len(left) // 2)]
+        left = sorted(left[i] for i in best)
+    return left
+
+
+def tune_on_f1(rows: DataFrame, estimator, grid: dict[str, list], folds: int, fold: str, weight: str, parallelism: int = 4):
+    """``estimator`` fitted on all ``rows`` with the settings of ``grid`` that have the best mean F1 of class 1.
+
+    ``fold`` numbers the fold of each row. Rows of ``weight`` 0, such as
+    synthetic ones, are trained on but don't count when a fold is judged.
+    """
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    settings = ParamGridBuilder()
+    for name, values in grid.items():
+        settings.addGrid(estimator.getParam(name), values)
+    judge = MulticlassClassificationEvaluator(labelCol=estimator.getLabelCol(), metricName="fMeasureByLabel",
+                                              metricLabel=1.0, weightCol=weight)
+    return CrossValidator(estimator=estimator, estimatorParamMaps=settings.build(), evaluator=judge, numFolds=folds,
+                          foldCol=fold, parallelism=parallelism).fit(rows).bestModel

@@ -21,6 +21,11 @@ from ledgerline.sources.tables import Tables, read_table
 
 AS_OF = "2025-01-01"
 
+#: Cross-validation of the attrition model, the settings it tries, and the features kept.
+FOLDS = 5
+ATTRITION_GRID = {"maxDepth": [2, 4], "maxIter": [10, 30]}
+FEATURES_KEPT = 8
+
 # Workplace issue keywords, in priority order for ties.
 STAFF_ISSUE_KEYWORDS = [
     ("workload", ["overtime", "workload", "exhausting", "horarios"]),
@@ -530,10 +535,15 @@ def staff_sentiment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 
 
 def train_attrition(spark: SparkSession, root: str, as_of: str = AS_OF, seed: int = 42):
-    """Fit the attrition model; returns (model, threshold, hold-out metrics, every employee scored)."""
-    from pyspark.ml import Pipeline
+    """Fit the attrition model; returns (model, threshold, hold-out metrics, every employee scored).
+
+    The settings are tuned by cross-validation on F1 and the strongest features
+    kept. Synthetic leavers lie between two leavers of one fold, so a fold is
+    judged by a model that saw nothing of it.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
     from pyspark.ml.functions import vector_to_array
     t = Tables(spark, root)
     f = employee_features(t, as_of)
@@ -548,13 +558,21 @@ def train_attrition(spark: SparkSession, root: str, as_of: str = AS_OF, seed: in
            "avg_satisfaction_score"]
     f = f.withColumn("label", F.col("turnover").cast("double"))
     train, test = ml.stratified_split(f, "employee_id", "turnover", 0.8, seed)
-    train = smote(train, num, "turnover", seed=seed)
-    stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
-    stages += [OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_o" for c in cats],
-                             handleInvalid="keep"),
-               VectorAssembler(inputCols=num + [c + "_o" for c in cats], outputCol="features", handleInvalid="keep"),
-               GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)]
-    model = Pipeline(stages=stages).fit(train)
+    leavers, stayers = (train.filter(F.col("turnover") == y).count() for y in (1, 0))
+    folds = max(1, min(FOLDS, leavers, stayers))
+    train = ml.stratified_folds(train, "employee_id", "turnover", folds, seed)
+    train = smote(train, num, "turnover", seed=seed, within="fold", mark="made")
+    encoder = Pipeline(stages=[StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats] + [
+        OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_o" for c in cats], handleInvalid="keep"),
+        VectorAssembler(inputCols=num + [c + "_o" for c in cats], outputCol="all_features", handleInvalid="keep")]).fit(train)
+    rows = stored(encoder.transform(train).select(
+        "label", "all_features", "fold", F.when(F.col("made"), 0.0).otherwise(1.0).alias("real")))
+    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed)
+    chosen = VectorSlicer(inputCol="all_features", outputCol="features",
+                          indices=ml.select_features(rows, "all_features", trees, FEATURES_KEPT))
+    rows = chosen.transform(rows)
+    best = ml.tune_on_f1(rows, trees, ATTRITION_GRID, folds, "fold", "real") if folds > 1 else trees.fit(rows)
+    model = PipelineModel([*encoder.stages, chosen, best])
     hold = model.transform(test).withColumn("p", vector_to_array("probability")[1]).cache()
     threshold = ml.best_f1_threshold(hold, "turnover", "p", grid=[round(0.05 * i, 2) for i in range(1, 20)],
                                      min_recall=0.85)
@@ -610,39 +628,46 @@ def impute_performance(df: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def smote(df: DataFrame, cols: list[str], label: str, k: int = 5, seed: int = 42, projections: int = 3,
-          block: int = 1000) -> DataFrame:
+          block: int = 1000, within: str | None = None, mark: str | None = None) -> DataFrame:
     """Synthetic minority rows between near neighbours (Chawla et al. 2002) until classes balance.
 
     Neighbour candidates are bounded per row: minority rows (standardised) are
     projected on a few seeded random directions, each projection is ordered with
-    a range-partitioned rank, and the ``k`` rows on either side inside blocks of
-    ``block`` consecutive ranks become candidates. The ``k`` nearest candidates
+    a range-partitioned rank, and the ``k`` rows on either side become candidates;
+    a task orders about ``block`` of them. The ``k`` nearest candidates
     by Euclidean distance are the neighbours; new rows interpolate at a seeded
-    fraction between a row and one of its neighbours.
+    fraction between a row and one of its neighbours. ``within`` names a column
+    that neighbours must share; a row alone there gets no new ones. ``mark``
+    names a boolean column to add, true for new rows.
     """
     from ledgerline.operators.ordering import global_rank
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    group = [within] if within else []
+    given = df.withColumn(mark, F.lit(False)) if mark else df
     if len(counts) < 2:
-        return df
+        return given
     (_, big), (mino, small) = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
     need = big - small
     if need <= 0 or small < 2:
-        return df
+        return given
     minority = df.filter(F.col(label) == mino).withColumn("_mid", F.monotonically_increasing_id())
     minority = minority.fillna({c: 0.0 for c in cols}).checkpoint()
-    z, _ = ml.standardize(minority.select("_mid", *cols), cols, "_z")
+    z, _ = ml.standardize(minority.select("_mid", *group, *cols), cols, "_z")
     zcols = [c + "_z" for c in cols]
-    z = z.select("_mid", *zcols).cache()
+    z = z.select("_mid", *group, *zcols).cache()
     cands = None
     for p_i in range(projections):
         direction = np.random.default_rng(seed + p_i).normal(size=len(zcols))
         proj = sum((F.col(c) * F.lit(float(direction[i])) for i, c in enumerate(zcols)), F.lit(0.0))
-        ranked = global_rank(z.select("_mid", proj.alias("_proj")), ["_proj", "_mid"], rank_col="_r")
-        ranked = ranked.withColumn("_blk", F.floor((F.col("_r") - 1) / block))
-        w = Window.partitionBy("_blk").orderBy("_r")
+        ranked = global_rank(z.select("_mid", *group, proj.alias("_proj")), ["_proj", "_mid"], by=within, rank_col="_r")
+        # the last k rows before a block and the first k after it are in it too, as neighbours only
+        own = F.floor((F.col("_r") - 1) / block)
+        ranked = ranked.withColumn("_blk", F.explode(F.sequence(F.floor((F.col("_r") - 1 - k) / block),
+                                                                F.floor((F.col("_r") - 1 + k) / block))))
+        w = Window.partitionBy(*group, "_blk").orderBy("_r")
         near = F.array(*[F.lag("_mid", j).over(w) for j in range(1, k + 1)],
                        *[F.lead("_mid", j).over(w) for j in range(1, k + 1)])
-        part = ranked.select("_mid", near.alias("_near")) \
+        part = ranked.select("_mid", near.alias("_near"), (F.col("_blk") == own).alias("_own")).filter("_own") \
             .select("_mid", F.explode("_near").alias("_other")).filter(F.col("_other").isNotNull())
         cands = part if cands is None else cands.unionByName(part)
     a = z.select("_mid", *[F.col(c).alias("a_" + c) for c in zcols])
@@ -651,18 +676,19 @@ def smote(df: DataFrame, cols: list[str], label: str, k: int = 5, seed: int = 42
     pairs = cands.distinct().join(a, "_mid").join(b, "_other").withColumn("_d", dist)
     nearest = pairs.withColumn("_nr", F.row_number().over(Window.partitionBy("_mid").orderBy("_d", "_other"))) \
         .filter(F.col("_nr") <= k).select("_mid", "_other", "_nr")
-    per_row = int(math.ceil(need / small))
+    # every row gets need // small new ones, and as many rows as are still missing get one more
+    places = global_rank(minority.select("_mid", ml.hash_unit(F.col("_mid"), seed).alias("_u")), ["_u", "_mid"], rank_col="_place")
+    share = F.lit(need // small) + F.when(F.col("_place") <= need % small, 1).otherwise(0)
     raw_a = minority.select("_mid", *[F.col(c).alias("va_" + c) for c in cols], *[c for c in df.columns if c not in cols])
     raw_b = minority.select(F.col("_mid").alias("_other"), *[F.col(c).alias("vb_" + c) for c in cols])
     # sample s of a row uses its ((s mod neighbours) + 1)-th nearest neighbour with its own random gap
     have = nearest.groupBy("_mid").agg(F.max("_nr").alias("_kk"))
-    samples = have.select("_mid", "_kk", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_s")) \
+    samples = have.join(places, "_mid").withColumn("_share", share).filter("_share > 0") \
+        .select("_mid", "_kk", F.explode(F.sequence(F.lit(0), F.col("_share") - 1)).alias("_s")) \
         .withColumn("_nr", (F.pmod(F.col("_s"), F.col("_kk")) + 1).cast("int"))
     chosen = samples.join(nearest, ["_mid", "_nr"]).join(raw_a, "_mid").join(raw_b, "_other") \
         .withColumn("_g", ml.hash_unit(F.concat_ws(":", F.col("_mid").cast("string"), F.col("_other").cast("string"),
                                                    F.col("_s").cast("string")), seed))
-    # exactly ``need`` synthetic rows, chosen by a seeded order
-    chosen = chosen.orderBy("_g", "_mid", "_s").limit(need)
     new_cols = {c: F.col("va_" + c) + F.col("_g") * (F.col("vb_" + c) - F.col("va_" + c)) for c in cols}
     rows = chosen.select(*[new_cols[c].alias(c) if c in cols else F.col(c) for c in df.columns])
-    return df.unionByName(rows)
+    return given.unionByName(rows.withColumn(mark, F.lit(True)) if mark else rows)
