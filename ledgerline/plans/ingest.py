@@ -71,7 +71,7 @@ def load_sales(spark: SparkSession, batch: DataFrame, products: DataFrame, store
     run_ts = run_ts or _now()
     valid, rejected = sales_rejects(batch, products)
     rejected = rejected.withColumn("run_ts", F.lit(run_ts))
-    store.append("sales_quarantine", rejected)
+    store.append_unseen("sales_quarantine", rejected)
     # the curated table is partitioned by sale month, which a sale never changes, so the
     # "already stored?" check reads only the months present in this delivery
     lines = sale_lines(valid).withColumn("sale_month", F.trunc("fecha", "month"))
@@ -113,7 +113,7 @@ def load_people(spark: SparkSession, batches: dict[str, DataFrame], store: Table
         child = batches[name]
         key = KEYS[name]
         kept, orphans = check_references(first_per_key(child, key), parents, "employee_id")
-        store.append(f"{name}_orphans", orphans.withColumn("run_ts", F.lit(run_ts)))
+        store.append_unseen(f"{name}_orphans", orphans.withColumn("run_ts", F.lit(run_ts)))
         new = insert_new(store, name, kept, key)
         c = child.agg(F.count(F.lit(1)).alias("r"), F.count_distinct(key).alias("k")).first()
         rows.append((name, c["r"], c["r"] - c["k"], orphans.count(), new.count()))

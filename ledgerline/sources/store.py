@@ -95,6 +95,18 @@ class TableStore:
             df = df.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
         df.write.mode("append").parquet(f"{self.table_dir(name)}/log")
 
+    def append_unseen(self, name: str, df: DataFrame, but: tuple[str, ...] = ("run_ts",)) -> None:
+        """Append the rows that the run-history table doesn't hold yet, so a rerun adds nothing.
+
+        Rows agree when all columns except ``but`` do, NULLs included.
+        """
+        known = self.read_log(name)
+        if known is not None:
+            known = known.select(*[F.col(c).alias("_known_" + c) for c in df.columns if c not in but])
+            same = [F.col(c).eqNullSafe(F.col("_known_" + c)) for c in df.columns if c not in but]
+            df = df.join(known, same, "left_anti")
+        self.append(name, df)
+
     def read_log(self, name: str) -> DataFrame | None:
         path = f"{self.table_dir(name)}/log"
         if not self._list(path):

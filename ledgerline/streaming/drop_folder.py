@@ -7,7 +7,8 @@ master. The master keeps, per customer, the first accepted row in (file date,
 file name, row) order. Because that is a minimum over all rows ever seen, the
 result does not depend on how files are split into micro-batches, a replayed
 file changes nothing, and a restart from the checkpoint inserts no customer
-twice. ``trigger(availableNow=True)`` processes what is there and stops, the
+twice. The master lies in buckets by customer, and a batch rewrites only those
+it touches. ``trigger(availableNow=True)`` processes what is there and stops, the
 streaming form of a daily poll.
 """
 
@@ -18,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.keyed import KeyedTable
 from ledgerline.sources.store import TableStore
 
 FEED_SCHEMA = ("cliente_id bigint, nombre string, email string, edad int, genero string, ciudad string, "
@@ -32,6 +34,13 @@ def _with_file_date(df: DataFrame) -> DataFrame:
     return df.withColumn("file_date", F.when(raw != "", F.try_to_date(raw, "yyyy-MM-dd")))
 
 
+def first_rows(rows: DataFrame) -> DataFrame:
+    """Each customer's first row in (file date, file name, row) order."""
+    cols = [c for c in MASTER_COLUMNS if c != "cliente_id"] + ["file_date", "row_in_file"]
+    first = F.min_by(F.struct(*cols), F.struct("file_date", "file_name", "row_in_file"))
+    return rows.groupBy("cliente_id").agg(first.alias("_r")).select("cliente_id", *[F.col("_r." + c).alias(c) for c in cols])
+
+
 def merge_batch(batch: DataFrame, store: TableStore, batch_id: int, master: str = "customer_master") -> dict:
     """Merge one micro-batch into the master; returns (read, inserted, skipped, quarantined) counts."""
     missing = [c for c in REQUIRED if c not in batch.columns]
@@ -39,27 +48,15 @@ def merge_batch(batch: DataFrame, store: TableStore, batch_id: int, master: str
         raise ValueError(f"feed batch {batch_id} lacks required columns {missing}")
     dated = _with_file_date(batch).cache()
     bad = dated.filter(F.col("file_date").isNull())
-    store.append(f"{master}_quarantine", bad.drop("file_date").withColumn("batch_id", F.lit(batch_id)))
-    good = dated.filter(F.col("file_date").isNotNull())
-    order = F.struct("file_date", "file_name", "row_in_file")
-    cols = [c for c in MASTER_COLUMNS if c != "cliente_id"] + ["file_date", "row_in_file"]
-    firsts = good.groupBy("cliente_id").agg(F.min_by(F.struct(*cols), order).alias("_r")) \
-        .select("cliente_id", *[F.col("_r." + c).alias(c) for c in cols])
-    stored = store.read(master)
-    if stored is None:
-        merged = firsts
-        inserted = firsts
-    else:
-        both = stored.select(*firsts.columns).unionByName(firsts)
-        merged = both.groupBy("cliente_id").agg(
-            F.min_by(F.struct(*cols), F.struct("file_date", "file_name", "row_in_file")).alias("_r")) \
-            .select("cliente_id", *[F.col("_r." + c).alias(c) for c in cols])
-        inserted = firsts.join(stored.select("cliente_id"), "cliente_id", "left_anti")
-    merged = merged.checkpoint()
-    counts = {"batch_id": batch_id, "rows_read": dated.count(), "inserted": inserted.count(),
-              "quarantined": bad.count()}
+    store.append_unseen(f"{master}_quarantine", bad.drop("file_date").withColumn("batch_id", F.lit(batch_id)), but=("batch_id",))
+    firsts = first_rows(dated.filter(F.col("file_date").isNotNull()))
+    table = KeyedTable(store, master, "cliente_id")
+    touched = table.buckets_of(firsts)
+    stored = table.read(touched)
+    inserted = firsts if stored is None else firsts.join(stored.select("cliente_id"), "cliente_id", "left_anti")
+    counts = {"batch_id": batch_id, "rows_read": dated.count(), "inserted": inserted.count(), "quarantined": bad.count()}
     counts["skipped"] = counts["rows_read"] - counts["quarantined"] - counts["inserted"]
-    store.replace(master, merged)
+    table.replace(firsts if stored is None else first_rows(stored.select(*firsts.columns).unionByName(firsts)), touched)
     store.append(f"{master}_batches", batch.sparkSession.createDataFrame([counts]))
     dated.unpersist()
     return counts
@@ -85,7 +82,7 @@ def ingest_drop_folder(spark: SparkSession, folder: str, store: TableStore, chec
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    out = store.read(master)
+    out = KeyedTable(store, master, "cliente_id").read()
     if out is None:
         return spark.createDataFrame([], ", ".join(FEED_SCHEMA.split(", ")[:-1]))
     return out.select(*MASTER_COLUMNS)
