@@ -7,6 +7,8 @@ aggregate of consecutive pairs; graph algorithms then iterate joins over the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def betweenness(edges: DataFrame, length: F.Column | None = None, max_rounds: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, length: F.Column | None = None, max_rounds: int | None = None,
+                sources: int | None = None, seed: int = 42) -> DataFrame:
     """Directed betweenness centrality (Brandes' definition) by iterated joins.
 
     ``edges`` has (src, dst, weight). ``length`` is the edge length column
@@ -54,6 +57,12 @@ def betweenness(edges: DataFrame, length: F.Column | None = None, max_rounds: in
     shortest distances (Bellman-Ford relaxation), path counts along the
     shortest-path DAG, and dependency accumulation. Result: (node, betweenness)
     normalised by (n - 1)(n - 2).
+
+    The exact result takes a row per pair of connected nodes. For a large graph,
+    ``sources`` starts paths at that many nodes only, drawn by a hash, and scales
+    the result up. ``std_error`` then estimates each node's error; it is too small
+    for minor nodes, which few of the drawn starts have paths through.
+    ``error_bound`` holds for any node with a confidence of 95 % (Hoeffding).
     """
     length = F.col("weight").cast("double") if length is None else length
     e = (edges.filter(F.col("src") != F.col("dst"))
@@ -66,7 +75,9 @@ def betweenness(edges: DataFrame, length: F.Column | None = None, max_rounds: in
     eps = 1e-9
 
     # Phase 1: distances d(s, v).
-    dist = nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(0.0).alias("d"))
+    sampled = sources is not None and 1 < sources < n
+    starts = nodes.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(sources) if sampled else nodes
+    dist = starts.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(0.0).alias("d"))
     dist = _checkpointed(dist)
     for _ in range(rounds):
         cand = (dist.join(e.withColumnRenamed("src", "v"), "v")
@@ -121,10 +132,17 @@ def betweenness(edges: DataFrame, length: F.Column | None = None, max_rounds: in
 
     scale = float((n - 1) * (n - 2)) if n >= 3 else None
     score = (delta.filter(F.col("s") != F.col("v")).groupBy(F.col("v").alias("node"))
-             .agg(F.sum("delta").alias("_b")))
-    out = nodes.join(score, "node", "left")
-    value = F.coalesce(F.col("_b"), F.lit(0.0)) / F.lit(scale) if scale else F.lit(0.0)
-    return out.select("node", value.cast("double").alias("betweenness"))
+             .agg(F.sum("delta").alias("_b"), F.sum(F.col("delta") * F.col("delta")).alias("_b2")))
+    out = nodes.join(score, "node", "left").fillna(0.0, ["_b", "_b2"])
+    drawn = sources if sampled else n
+    value = F.col("_b") * F.lit(n / drawn / scale) if scale else F.lit(0.0)
+    if sources is None:
+        return out.select("node", value.cast("double").alias("betweenness"))
+    spread = F.greatest(F.col("_b2") - F.col("_b") * F.col("_b") / drawn, F.lit(0.0)) / max(drawn - 1, 1)
+    error = F.sqrt(spread / drawn * (1 - drawn / n)) * F.lit(n / scale) if scale else F.lit(0.0)
+    bound = math.sqrt(math.log(2 / 0.05) / (2 * drawn)) * n / (n - 1) if sampled else 0.0
+    return out.select("node", value.cast("double").alias("betweenness"), error.cast("double").alias("std_error"),
+                      F.lit(bound).alias("error_bound"))
 
 
 def cooccurrence(df: DataFrame, items: str) -> DataFrame:
@@ -147,70 +165,86 @@ def cooccurrence(df: DataFrame, items: str) -> DataFrame:
     return w.join(strength, "group_a")
 
 
-def louvain(edges: DataFrame, max_levels: int = 10, max_moves: int = 20) -> DataFrame:
+def _moved(comm: DataFrame, moves: DataFrame) -> DataFrame:
+    return _checkpointed(comm.join(moves.select("node", "best"), "node", "left")
+                         .select("node", F.coalesce("best", "comm").alias("comm")))
+
+
+def _level_modularity(graph: DataFrame, strength: DataFrame, comm: DataFrame, m2: float) -> float:
+    """Modularity of ``comm`` on one level's graph, which lists each edge from both ends."""
+    ends = graph.join(comm.select(F.col("node").alias("u"), F.col("comm").alias("cu")), "u") \
+        .join(comm.select(F.col("node").alias("v"), F.col("comm").alias("cv")), "v")
+    inside = ends.filter(F.col("cu") == F.col("cv")).agg(F.sum("w")).first()[0] or 0.0
+    totals = comm.join(strength, "node").groupBy("comm").agg(F.sum("k").alias("t"))
+    return inside / m2 - (totals.agg(F.sum(F.col("t") * F.col("t"))).first()[0] or 0.0) / m2 ** 2
+
+
+def _local_moves(graph: DataFrame, m2: float) -> tuple[DataFrame, bool]:
+    """(communities, whether any node moved) once no node of this level gains by moving.
+
+    Many nodes move at once, chosen by a hash. If that doesn't raise the
+    modularity, because neighbours swapped places, fewer move, in the end only
+    the one that gains most. So every round raises it, and the rounds end.
+    """
+    comm = _checkpointed(graph.select(F.col("u").alias("node")).distinct().withColumn("comm", F.col("node")))
+    k = _checkpointed(graph.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k")))
+    quality, moved, turn = _level_modularity(graph, k, comm, m2), False, 0
+    while True:
+        cur = comm.join(k, "node")
+        tot = cur.groupBy("comm").agg(F.sum("k").alias("tot"))
+        nb = (graph.filter(F.col("u") != F.col("v"))
+              .join(comm.select(F.col("node").alias("v"), F.col("comm").alias("c")), "v")
+              .groupBy(F.col("u").alias("node"), "c").agg(F.sum("w").alias("k_in")))
+        own = nb.join(cur, "node").filter(F.col("c") == F.col("comm")).select("node", F.col("k_in").alias("k_own"))
+        gain = (F.col("k_in") - F.coalesce(F.col("k_own"), F.lit(0.0))
+                - F.col("k") * (F.col("tot") - (F.col("tot_own") - F.col("k"))) / F.lit(m2))
+        cand = (nb.join(cur, "node").filter(F.col("c") != F.col("comm"))
+                .join(tot.withColumnRenamed("comm", "c"), "c")
+                .join(tot.withColumnRenamed("tot", "tot_own"), "comm")
+                .join(own, "node", "left").withColumn("gain", gain))
+        best = _checkpointed(cand.filter(F.col("gain") > 1e-12).groupBy("node").agg(
+            F.max_by("c", F.struct("gain", "c")).alias("best"), F.max("gain").alias("gain")))
+        if best.isEmpty():
+            return comm, moved
+        for share in (2, 8, 32, None):
+            turn += 1
+            some = best.orderBy(F.desc("gain"), "node").limit(1) if share is None else \
+                best.filter(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(share)) == 0)
+            trial = _moved(comm, some)
+            reached = _level_modularity(graph, k, trial, m2)
+            if reached > quality + 1e-13:
+                comm, quality, moved = trial, reached, True
+                break
+        else:
+            return comm, moved  # what is left to gain is rounding noise
+
+
+def louvain(edges: DataFrame) -> DataFrame:
     """Community membership of an undirected weighted graph by modularity (Louvain).
 
     ``edges`` has (src, dst, weight); directions are merged by summing weights.
-    Each local-moving round is a set of joins: every node computes the
-    modularity gain of joining each neighbouring community and the best
-    positive gain wins. To avoid two neighbours swapping forever, only nodes
-    whose id hashes to the round's parity move in a round. When no node
-    moves, communities are contracted to nodes and the next level starts.
-    Returns (node, community) with community labels being node names.
+    Nodes move to the neighbouring community with the greatest gain until none
+    gains; then communities become the nodes of the next level, until nothing
+    moves there. Returns (node, community) with community labels being node names.
     """
     und = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight")
     und = und.groupBy("a", "b").agg(F.sum("weight").cast("double").alias("w"))
     loop = F.when(F.col("a") == F.col("b"), 2.0).otherwise(1.0)  # both ends of a self-loop are at its node
-    sym = und.select(F.col("a").alias("u"), F.col("b").alias("v"), (F.col("w") * loop).alias("w")) \
-        .union(und.filter(F.col("a") != F.col("b")).select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
-    sym = _checkpointed(sym)
-    m2 = sym.agg(F.sum("w")).first()[0] or 0.0  # = 2m counting both ends of every edge
-    membership = _checkpointed(sym.select(F.col("u").alias("node")).distinct()
-                               .withColumn("comm", F.col("node")))
-    level_graph = sym
-    level_nodes = membership.select("node", F.col("node").alias("super"))
-    if m2 == 0:
-        return membership.select("node", F.col("comm").alias("community"))
-    for _level in range(max_levels):
-        comm = _checkpointed(level_graph.select(F.col("u").alias("node")).distinct()
-                             .withColumn("comm", F.col("node")))
-        k = _checkpointed(level_graph.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k")))
-        moved_any = False
-        for rnd in range(max_moves):
-            tot = comm.join(k, "node").groupBy("comm").agg(F.sum("k").alias("tot"))
-            nb = (level_graph.filter(F.col("u") != F.col("v"))
-                  .join(comm.withColumnRenamed("node", "v").withColumnRenamed("comm", "c"), "v")
-                  .groupBy(F.col("u").alias("node"), "c").agg(F.sum("w").alias("k_in")))
-            cur = comm.join(k, "node")
-            own = nb.join(cur, "node").filter(F.col("c") == F.col("comm")) \
-                .select("node", F.col("k_in").alias("k_own"))
-            cand = (nb.join(cur, "node").filter(F.col("c") != F.col("comm"))
-                    .join(tot.withColumnRenamed("comm", "c"), "c")
-                    .join(tot.withColumnRenamed("comm", "comm").withColumnRenamed("tot", "tot_own"), "comm")
-                    .join(own, "node", "left")
-                    .withColumn("gain",
-                                (F.col("k_in") - F.coalesce(F.col("k_own"), F.lit(0.0)))
-                                - F.col("k") * (F.col("tot") - (F.col("tot_own") - F.col("k"))) / F.lit(m2)))
-            best = cand.filter(F.col("gain") > 1e-12).groupBy("node").agg(
-                F.max_by("c", F.struct("gain", F.col("c"))).alias("best")).checkpoint()
-            if best.limit(1).count() == 0:
-                break  # no node gains by moving: a local optimum of this level
-            # move a seeded random half per round so two neighbours do not swap back and forth
-            half = best.filter(F.pmod(F.xxhash64("node", F.lit(rnd)), F.lit(2)) == 0)
-            moving = half if half.limit(1).count() > 0 else best
-            moved_any = True
-            comm = _checkpointed(comm.join(moving, "node", "left")
-                                 .select("node", F.coalesce("best", "comm").alias("comm")))
-        if not moved_any:
+    graph = _checkpointed(
+        und.select(F.col("a").alias("u"), F.col("b").alias("v"), (F.col("w") * loop).alias("w"))
+        .union(und.filter(F.col("a") != F.col("b")).select(F.col("b").alias("u"), F.col("a").alias("v"), "w")))
+    m2 = graph.agg(F.sum("w")).first()[0] or 0.0  # = 2m counting both ends of every edge
+    member = _checkpointed(graph.select(F.col("u").alias("node")).distinct().withColumn("super", F.col("node")))
+    while m2:
+        comm, moved = _local_moves(graph, m2)
+        if not moved:
             break
-        level_nodes = _checkpointed(level_nodes.join(comm.withColumnRenamed("node", "super"), "super")
-                                    .select("node", F.col("comm").alias("super")))
-        cu = comm.withColumnRenamed("node", "u").withColumnRenamed("comm", "cu")
-        cv = comm.withColumnRenamed("node", "v").withColumnRenamed("comm", "cv")
-        level_graph = _checkpointed(level_graph.join(cu, "u").join(cv, "v")
-                                    .groupBy(F.col("cu").alias("u"), F.col("cv").alias("v"))
-                                    .agg(F.sum("w").alias("w")))
-    return level_nodes.select("node", F.col("super").alias("community"))
+        member = _checkpointed(member.join(comm.withColumnRenamed("node", "super"), "super")
+                               .select("node", F.col("comm").alias("super")))
+        cu, cv = (comm.select(F.col("node").alias(end), F.col("comm").alias(f"c{end}")) for end in "uv")
+        graph = _checkpointed(graph.join(cu, "u").join(cv, "v")
+                              .groupBy(F.col("cu").alias("u"), F.col("cv").alias("v")).agg(F.sum("w").alias("w")))
+    return member.select("node", F.col("super").alias("community"))
 
 
 def modularity(edges: DataFrame, membership: DataFrame) -> float:
