@@ -327,8 +327,12 @@ def design(t, months, n_changepoints: int, t_cuts, fourier_order: int, regs=None
 
 def fit_trend_seasonal(y, months, regs=None, future_months=None, future_regs=None,
                        fourier_order: int = 3, n_changepoints: int = 5, ridge: float = 1.0,
-                       multiplicative: bool = False):
-    """Piecewise-linear trend + yearly Fourier terms + regressors, ridge least squares."""
+                       multiplicative: bool = False, at=None, future_at=None):
+    """Piecewise-linear trend + yearly Fourier terms + regressors, ridge least squares.
+
+    ``at`` and ``future_at`` number the periods of ``y`` and of the forecast on one
+    scale, so that gaps count; without them both follow each other without a gap.
+    """
     y = np.asarray(y, dtype=float)
     n = len(y)
     if multiplicative and np.all(y > 0):
@@ -336,7 +340,9 @@ def fit_trend_seasonal(y, months, regs=None, future_months=None, future_regs=Non
     else:
         multiplicative = False
         target = y
-    t = np.arange(n, dtype=float) / max(n - 1, 1)
+    at = np.arange(n, dtype=float) if at is None else np.asarray(at, dtype=float)
+    span = max(at[-1] - at[0], 1.0)
+    t = (at - at[0]) / span
     cuts = list(np.quantile(t[: max(int(0.8 * n), 2)], np.linspace(0.1, 0.9, n_changepoints)))
     reg_mu = reg_sd = None
     if regs is not None:
@@ -355,14 +361,14 @@ def fit_trend_seasonal(y, months, regs=None, future_months=None, future_regs=Non
            "resid_sd": float(np.std(resid, ddof=1)) if n > 1 else 0.0, "multiplicative": multiplicative}
     if future_months is not None:
         hf = len(future_months)
-        tf = (n + np.arange(hf, dtype=float)) / max(n - 1, 1)
+        ahead = np.arange(1, hf + 1, dtype=float) if future_at is None else np.asarray(future_at, dtype=float) - at[-1]
+        tf = (at[-1] + ahead - at[0]) / span
         fr = None
         if regs is not None and future_regs is not None:
             fr = (np.asarray(future_regs, dtype=float) - reg_mu) / reg_sd
         Xf = design(tf, np.asarray(future_months, float), n_changepoints, cuts, fourier_order, fr)
         pred = Xf @ beta
-        steps = np.arange(1, hf + 1)
-        se = out["resid_sd"] * np.sqrt(1 + steps / max(n, 1))
+        se = out["resid_sd"] * np.sqrt(1 + np.maximum(ahead, 0.0) / max(n, 1))
         if multiplicative:
             out["forecast"] = np.exp(pred)
             out["lower"] = np.exp(pred - Z95 * se)

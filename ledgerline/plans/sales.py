@@ -493,6 +493,7 @@ def volume_forecast_of(hist: DataFrame, scenarios: DataFrame, min_months: int =
         regs = hpdf[["price", "disc"]].to_numpy(dtype=float)
         regs = np.where(np.isnan(regs), np.nanmean(regs, axis=0) if np.isfinite(np.nanmean(regs)) else 0.0, regs)
         regs = np.nan_to_num(regs)
+        number = lambda dates: (pd.to_datetime(dates).dt.year * 12 + pd.to_datetime(dates).dt.month).to_numpy()
         months = pd.to_datetime(hpdf["mes"]).dt.month.to_numpy()
         if len(y) < min_months or fpdf.empty:
             return pd.DataFrame({"serie": [serie], "mes": [None], "origen": [None], "m3": [None], "lower": [None],
@@ -502,7 +503,7 @@ def volume_forecast_of(hist: DataFrame, scenarios: DataFrame, min_months: int =
             fm = pd.to_datetime(part["mes"]).dt.month.to_numpy()
             fr = np.nan_to_num(part[["avg_precio_lista", "avg_desc_porcentaje"]].to_numpy(dtype=float))
             try:
-                res = ts.fit_trend_seasonal(y, months, regs, fm, fr)
+                res = ts.fit_trend_seasonal(y, months, regs, fm, fr, at=number(hpdf["mes"]), future_at=number(part["mes"]))
                 fc = np.maximum(res["forecast"], 0.0)
                 lo = np.minimum(np.maximum(res["lower"], 0.0), fc)
                 hi = np.maximum(res["upper"], fc)

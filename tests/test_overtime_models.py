@@ -128,3 +128,9 @@ def test_smoothing_job_writes_scores_and_refits(spark, small_dir, tmp_path):
     refitted = store.read("overtime_smoothing_forecast").filter("forecast is not null").groupBy("department").count()
     assert {(r.department, r["count"]) for r in refitted.collect()} == {
         (r.department, 12) for r in forms.filter("selected").collect()}
+
+
+def test_trend_counts_missing_months():
+    at = np.r_[0:12, 24:36]  # a year is missing
+    found = ts.fit_trend_seasonal(5 + 2.0 * at, at % 12 + 1, future_months=[5, 6], at=at, future_at=[40, 41])
+    assert np.allclose(found["forecast"], [85, 87])

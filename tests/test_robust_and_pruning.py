@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgerline.operators import pruning, robust
-from ledgerline.plans.contact_models import csat_tree_rules, robust_outliers
+from ledgerline.plans.contact_models import csat_tree_rules, ols, robust_outliers
 
 
 def test_a_cluster_of_outliers_does_not_hide_itself(spark):
@@ -82,3 +82,12 @@ def test_rules_cover_every_labelled_case_once(spark, small_dir):
         parts = [p + "'" if p.startswith("channel = ") else p.replace(", ", "', '").replace(")", "')") if p.startswith("channel IN") else p
                  for p in quoted.split(" AND ")]
         assert cases.filter(" AND ".join(parts)).count() == r.support
+
+
+def test_least_squares_keeps_features_of_any_unit(spark):
+    rng = np.random.default_rng(2)
+    rows = [(float(a) * 1e-6, float(b) * 1e6, float(b) * 2e6, float(3 * a - b)) for a, b in rng.normal(size=(200, 2)).tolist()]
+    found = {r.term: r for r in ols(spark.createDataFrame(rows, "small double, large double, twice double, y double"), "y",
+                                    ["small", "large", "twice"]).collect()}
+    assert set(found) == {"intercept", "small", "large", "_r2"}  # the doubled column adds nothing
+    assert found["small"].coefficient == pytest.approx(3e6) and found["large"].coefficient == pytest.approx(-1e-6)
