@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +197,28 @@ def test_kmeans_assignment_is_a_fixed_point(spark):
         assert all(d_own <= (r.x - c[0]) ** 2 + (r.y - c[1]) ** 2 + 1e-9 for c in cent.values())
 
 
+def _six_columns(spark):
+    rnd = random.Random(5)
+    cols = list("abcdef")
+    return spark.createDataFrame([[rnd.gauss(3.0 * (i % 4), 1.0) for _ in cols] for i in range(200)], cols), cols
+
+
+def test_rounds_for_many_k_compile_no_large_expressions(spark):
+    table, cols = _six_columns(spark)
+    first = [list(r) for r in table.limit(10).collect()]
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        fits = ml.lloyd_many(table, cols, {k: first[:k] for k in range(2, 11)})
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    x = np.array(table.collect())
+    for centers, cost in fits.values():
+        far = ((x[:, None] - np.array(centers)) ** 2).sum(axis=2)
+        own = far.argmin(axis=1)
+        assert np.allclose(centers, [x[own == c].mean(axis=0) for c in range(len(centers))])
+        assert math.isclose(cost, far.min(axis=1).sum())
+
+
 def test_roc_auc_counts_ties_as_half(spark):
     df = spark.createDataFrame([(1, 3), (1, 2), (0, 2), (0, 1)], "y int, s int")
     pts = ml.roc_points(df, "y", "s").collect()
