@@ -219,6 +219,24 @@ def test_rounds_for_many_k_compile_no_large_expressions(spark):
         assert math.isclose(cost, far.min(axis=1).sum())
 
 
+def test_quality_of_many_k_compiles_no_large_expressions(spark):
+    table, cols = _six_columns(spark)
+    first = [list(r) for r in table.limit(10).collect()]
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        found = ml.quality_of_each_k(table, cols, {k: first[:k] for k in range(2, 11)})
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    x = np.array(table.collect())
+    own = ((x[:, None] - np.array(first[:3])) ** 2).sum(axis=2).argmin(axis=1)
+    pairs, scores = ((x[:, None] - x) ** 2).sum(axis=2), []
+    for i, c in enumerate(own):
+        a = pairs[i, own == c].sum() / max(1, (own == c).sum() - 1)
+        b = min(pairs[i, own == o].mean() for o in range(3) if o != c)
+        scores.append((b - a) / max(a, b) if (own == c).sum() > 1 else 0.0)
+    assert math.isclose(found[3][0], np.mean(scores), rel_tol=1e-9)
+
+
 def test_roc_auc_counts_ties_as_half(spark):
     df = spark.createDataFrame([(1, 3), (1, 2), (0, 2), (0, 1)], "y int, s int")
     pts = ml.roc_points(df, "y", "s").collect()
