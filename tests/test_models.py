@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import tokens
 from ledgerline.operators import text
 from ledgerline.operators import timeseries as ts
+from ledgerline.plans import contact_models
 from ledgerline.sources.store import TableStore, insert_new, replace_by_key
 
 
@@ -128,3 +129,15 @@ def test_smote_balances_with_interpolated_rows(spark):
     lo = min(r[0] for r in rows if r[2] == 1)
     hi = max(r[0] for r in rows if r[2] == 1)
     assert lo - 1e-9 <= minority[0] and minority[1] <= hi + 1e-9
+
+
+def test_topic_counts_share_one_set_of_term_vectors(spark, monkeypatch):
+    from pyspark.ml.feature import CountVectorizer
+    words = ["slow reply agent", "refund late invoice", "agent polite reply", "invoice wrong refund"]
+    docs = spark.createDataFrame([(str(i), words[i % 4].split()) for i in range(40)], "case_id string, tokens array<string>")
+    fits, fit = [], CountVectorizer.fit
+    monkeypatch.setattr(contact_models, "case_tokens", lambda *_: docs)
+    monkeypatch.setattr(CountVectorizer, "fit", lambda self, *a: fits.append(1) or fit(self, *a))
+    rows = contact_models.topic_count_choice(spark, "", ks=range(2, 5)).collect()
+    assert [r.k for r in rows] == [2, 3, 4] and sum(r.chosen for r in rows) == 1
+    assert len(fits) == 1
