@@ -141,3 +141,12 @@ def test_topic_counts_share_one_set_of_term_vectors(spark, monkeypatch):
     rows = contact_models.topic_count_choice(spark, "", ks=range(2, 5)).collect()
     assert [r.k for r in rows] == [2, 3, 4] and sum(r.chosen for r in rows) == 1
     assert len(fits) == 1
+
+
+def test_partners_of_every_repeat_are_a_permutation_of_their_own(spark):
+    from ledgerline.plans.contact_models import partners
+    rows = spark.range(60).selectExpr("id as _rid", "id * 3 as x")
+    found = partners(rows, ["x"], 1, 2, repeats=3).collect()
+    orders = [[r.p_x for r in sorted(found, key=lambda r: r._rid) if r._rep == rep] for rep in range(3)]
+    assert all(sorted(order) == [3 * i for i in range(60)] for order in orders)
+    assert len(set(map(tuple, orders))) == 3
