@@ -225,10 +225,13 @@ def _with_balanced_weights(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("class_weight", w)
 
 
-def train_logistic(spark: SparkSession, root: str, seed: int = 42):
-    """Fit the approval model; returns (model, threshold, metrics rows, hold-out scored frame)."""
+def train_logistic(spark: SparkSession, root: str, seed: int = 42, apps: DataFrame | None = None):
+    """Fit the approval model; returns (model, threshold, metrics rows, hold-out scored frame).
+
+    ``apps`` are the :func:`applications`, where they are at hand.
+    """
     from pyspark.ml.functions import vector_to_array
-    reviewed = applications(spark, root).filter(F.col("solicitud_credito").isNotNull()) \
+    reviewed = (apps or applications(spark, root)).filter(F.col("solicitud_credito").isNotNull()) \
         .withColumn("label", F.col("solicitud_credito").cast("int"))
     train, test = ml.stratified_split(reviewed, "id_cliente", "label", 0.7, seed)
     train = _with_balanced_weights(train, "label")

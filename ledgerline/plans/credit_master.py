@@ -25,12 +25,12 @@ DEMAND_MEASURES = (("total_solicitudes", False, None), ("solicitudes_aprobadas",
 
 # ----------------------------------------------------------------- stored approval model
 
-def save_approval_model(spark: SparkSession, root: str, models: ModelStore, seed: int = 42):
+def save_approval_model(spark: SparkSession, root: str, models: ModelStore, seed: int = 42, apps: DataFrame | None = None):
     """Train the approval model on the reviewed applications and save it with its threshold.
 
     Returns the version, the hold-out metrics and the scored hold-out rows.
     """
-    model, threshold, metrics, scored = credit.train_logistic(spark, root, seed)
+    model, threshold, metrics, scored = credit.train_logistic(spark, root, seed, apps)
     return models.save(APPROVAL_MODEL, model, {"threshold": threshold, "metrics": dict(metrics)}), metrics, scored
 
 
@@ -38,11 +38,11 @@ def _default_models(spark: SparkSession, root: str) -> ModelStore:
     return ModelStore(spark, scratch_path(spark, "models", hashlib.sha256(root.encode()).hexdigest()[:12]))
 
 
-def load_approval_model(spark: SparkSession, root: str, models: ModelStore | None = None):
+def load_approval_model(spark: SparkSession, root: str, models: ModelStore | None = None, apps: DataFrame | None = None):
     """The latest saved approval model and its threshold; trains and saves one only where none was saved yet."""
     models = models or _default_models(spark, root)
     if not models.versions(APPROVAL_MODEL):
-        save_approval_model(spark, root, models)
+        save_approval_model(spark, root, models, apps=apps)
     model, settings = models.load(APPROVAL_MODEL)
     return model, settings["threshold"]
 
@@ -61,9 +61,10 @@ def credit_predicted_summary(spark: SparkSession, root: str, models: ModelStore
 
 def credit_scored_master(spark: SparkSession, root: str, models: ModelStore | None = None) -> DataFrame:
     """Every application with its state, the saved model's prediction if pending, and its segment."""
-    scores = credit_score_pending(spark, root, models)
+    apps = stored(credit.applications(spark, root))  # for the model, the scores and the master
+    scores = credit.score_pending(credit.master(apps), *load_approval_model(spark, root, models, apps))
     segments = credit.credit_clusters(spark, root).select("id_cliente", "cluster")
-    return (credit.applications(spark, root).join(scores, "id_cliente", "left").join(segments, "id_cliente", "left"))
+    return apps.join(scores, "id_cliente", "left").join(segments, "id_cliente", "left")
 
 
 def predicted_bands(master: DataFrame) -> DataFrame:

@@ -114,3 +114,12 @@ def test_demand_of_the_small_data_set(spark, small_dir):
     out = credit_master.credit_demand_forecast(spark, small_dir)
     assert out.filter("tipo_dato = 'Pronóstico'").count() == 6
     assert out.count() == 6 + credit.approval_summary(spark, small_dir).count()
+
+
+def test_scored_master_prepares_applications_once_besides_the_segments(spark, small_dir, models, monkeypatch):
+    prepared, calls = credit.applications, []
+    segments = {r.id_cliente: r.cluster for r in credit.credit_clusters(spark, small_dir).collect()}
+    monkeypatch.setattr(credit, "applications", lambda *given: calls.append(given) or prepared(*given))
+    rows = credit_master.credit_scored_master(spark, small_dir, models).collect()
+    assert len(calls) == 2 and len(rows) == len(segments)
+    assert {r.id_cliente: r.cluster for r in rows} == segments
