@@ -40,3 +40,7 @@ def test_columns_of_the_record_are_as_read(spark, small_dir, store):
     assert found.select("employee_id", *staff_master.RECORD).exceptAll(
         employees.select("employee_id", *staff_master.RECORD)).isEmpty()
     assert dict(found.dtypes)["salary"] == "decimal(10,2)" and dict(found.dtypes)["cluster"] == "int"
+
+
+def test_means_broadcast_no_table_that_grows_with_the_staff(spark, small_dir):
+    assert "Broadcast" not in people.headcount(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
