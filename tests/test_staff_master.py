@@ -42,5 +42,6 @@ def test_columns_of_the_record_are_as_read(spark, small_dir, store):
     assert dict(found.dtypes)["salary"] == "decimal(10,2)" and dict(found.dtypes)["cluster"] == "int"
 
 
-def test_means_broadcast_no_table_that_grows_with_the_staff(spark, small_dir):
-    assert "Broadcast" not in people.headcount(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def test_means_and_weekly_sums_broadcast_no_table_that_grows_with_the_staff(spark, small_dir):
+    for rows in (people.headcount(spark, small_dir), people.weekly_overtime(spark, small_dir)):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
