@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import safe_ratio
+from ledgerline.session import stored
 
 
 def fill_periods(df: DataFrame, key: str, period: str, value: str, step: str = "month",
@@ -109,14 +110,18 @@ def _step_features(grid: DataFrame, keys: list[str], period: str, lags: int) ->
 
 
 def _boosted_model(history: DataFrame, key: str, period: str, lags: int, max_iter: int, seed: int):
-    """The fitted trees, their feature assembler, and the rows they learned from."""
+    """The fitted trees, their feature assembler, and the rows they learned from.
+
+    The rows are stored in as few files as their size is worth: every level of every
+    tree runs a task for each.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import GBTRegressor
 
     asm = VectorAssembler(inputCols=["_lagv"] + FEATURE_COLS, outputCol="_f")
     feats = lag_features(history, key, period, "_y", lags)
-    train = asm.transform(feats.withColumn("_lagv", array_to_vector("lags"))).cache()
+    train = stored(asm.transform(feats.withColumn("_lagv", array_to_vector("lags"))).hint("rebalance"))
     return GBTRegressor(featuresCol="_f", labelCol="_y", maxIter=max_iter, maxDepth=4, seed=seed).fit(train), asm, train
 
 
