@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import windows
-from ledgerline.plans import people
+from ledgerline.operators import ml, windows
+from ledgerline.plans import people, sales
 
 
 class Seen(Exception):
@@ -44,3 +44,8 @@ def test_pooled_trees_learn_from_few_files(spark, many_partitions):
 def test_overtime_forecasters_share_one_stored_series(spark, small_dir, many_partitions, monkeypatch):
     series = rows_given_to(monkeypatch, people, "_pandas_candidates", lambda: people.overtime_candidates(spark, small_dir))
     assert series.rdd.getNumPartitions() <= 2 and series.filter(F.col("y").isNull()).isEmpty()
+
+
+def test_segments_price_all_sales_once(spark, small_dir, monkeypatch):
+    features = rows_given_to(monkeypatch, ml, "standardize", lambda: sales.customer_segments(spark, small_dir))
+    assert not any("drink_sales" in f for f in features.inputFiles())
