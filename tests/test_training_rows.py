@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,8 @@ def test_overtime_forecasters_share_one_stored_series(spark, small_dir, many_par
 def test_segments_price_all_sales_once(spark, small_dir, monkeypatch):
     features = rows_given_to(monkeypatch, ml, "standardize", lambda: sales.customer_segments(spark, small_dir))
     assert not any("drink_sales" in f for f in features.inputFiles())
+
+
+def test_attrition_rows_are_balanced_once(spark, small_dir, monkeypatch):
+    rows = rows_given_to(monkeypatch, Pipeline, "fit", lambda: people.train_attrition(spark, small_dir))
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString() and not rows.isEmpty()
