@@ -19,7 +19,6 @@ from ledgerline.functions.arith import ratio_if_positive, safe_ratio
 from ledgerline.functions.calendar import month_diff, month_start
 from ledgerline.operators.clean import earliest_copy, latest_by_order, trim_all
 from ledgerline.operators.joins import asof_join, interval_days
-from ledgerline.session import stored
 from ledgerline.sources.tables import KEYS, Tables
 
 DEFAULT_BRAND = "Norvale"
@@ -551,8 +550,8 @@ def customer_segments(spark: SparkSession, root: str, ks=range(2, 9), seed: int
     """k-means on the standardised purchase profile; k by the smallest cost ratio."""
     from ledgerline.operators import ml
     prof = customer_profile(spark, root)
-    # stored, as means, scaling and clustering would each price all sales anew
-    feats = stored(prof.select("cliente_id", *[F.col(c).cast("double").alias(c) for c in PROFILE_FEATURES]))
+    # kept, as means, scaling and clustering would each price all sales anew
+    feats = prof.select("cliente_id", *[F.col(c).cast("double").alias(c) for c in PROFILE_FEATURES]).cache()
     means = feats.agg(*[F.avg(c).alias(c) for c in PROFILE_FEATURES]).first()
     feats = feats.fillna({c: means[c] for c in PROFILE_FEATURES if means[c] is not None})
     scaled, _ = ml.standardize(feats, PROFILE_FEATURES, "_z")
