@@ -1,4 +1,4 @@
-"""Steps that pass over their rows many times get them stored once, in few files however many partitions shuffles have."""
+"""Steps that pass over their rows many times get them computed once, in few files however many partitions shuffles have."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ml, windows
-from ledgerline.plans import people, sales
+from ledgerline.plans import contact_models, people, sales
 
 
 class Seen(Exception):
@@ -55,3 +55,8 @@ def test_segments_price_all_sales_once(spark, small_dir, monkeypatch):
 def test_attrition_rows_are_balanced_once(spark, small_dir, monkeypatch):
     rows = rows_given_to(monkeypatch, Pipeline, "fit", lambda: people.train_attrition(spark, small_dir))
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString() and not rows.isEmpty()
+
+
+def test_sentiment_split_shuffles_no_other_case_columns(spark, small_dir, monkeypatch):
+    rows = rows_given_to(monkeypatch, ml, "stratified_split", lambda: contact_models.comment_sentiment_model(spark, small_dir))
+    assert rows.columns == ["case_id", "tokens", "y"] and not rows.isEmpty()
