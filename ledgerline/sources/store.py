@@ -104,7 +104,7 @@ class TableStore:
         if known is not None:
             known = known.select(*[F.col(c).alias("_known_" + c) for c in df.columns if c not in but])
             same = [F.col(c).eqNullSafe(F.col("_known_" + c)) for c in df.columns if c not in but]
-            df = df.join(known, same, "left_anti")
+            df = df.join(known.hint("merge"), same, "left_anti")  # the log grows, so it is never broadcast
         self.append(name, df)
 
     def read_log(self, name: str) -> DataFrame | None:

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import listing_by_cores
 from ledgerline.sources.keyed import KeyedTable
 from ledgerline.sources.store import TableStore
 
@@ -53,7 +54,8 @@ def merge_batch(batch: DataFrame, store: TableStore, batch_id: int, master: str
     table = KeyedTable(store, master, "cliente_id")
     touched = table.buckets_of(firsts)
     stored = table.read(touched)
-    inserted = firsts if stored is None else firsts.join(stored.select("cliente_id"), "cliente_id", "left_anti")
+    # merged, as a broadcast would bring the stored keys to the driver with every batch
+    inserted = firsts if stored is None else firsts.join(stored.select("cliente_id").hint("merge"), "cliente_id", "left_anti")
     counts = {"batch_id": batch_id, "rows_read": dated.count(), "inserted": inserted.count(), "quarantined": bad.count()}
     counts["skipped"] = counts["rows_read"] - counts["quarantined"] - counts["inserted"]
     table.replace(firsts if stored is None else first_rows(stored.select(*firsts.columns).unionByName(firsts)), touched)
@@ -75,14 +77,15 @@ def ingest_drop_folder(spark: SparkSession, folder: str, store: TableStore, chec
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = reader.parquet(folder)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: merge_batch(df, store, bid, master))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    out = KeyedTable(store, master, "cliente_id").read()
+    with listing_by_cores(spark):
+        stream = reader.parquet(folder)
+        query = (stream.writeStream
+                 .foreachBatch(lambda df, bid: merge_batch(df, store, bid, master))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+        out = KeyedTable(store, master, "cliente_id").read()
     if out is None:
         return spark.createDataFrame([], ", ".join(FEED_SCHEMA.split(", ")[:-1]))
     return out.select(*MASTER_COLUMNS)
